@@ -6,6 +6,7 @@ from lakesync.functions.columns import (
     money,
     normalized_text,
     ntz_epoch_micros,
+    ntz_literal,
     ntz_millis_between,
     text_to_timestamp,
     timestamp_text,
@@ -17,6 +18,7 @@ __all__ = [
     "money",
     "normalized_text",
     "ntz_epoch_micros",
+    "ntz_literal",
     "ntz_millis_between",
     "text_to_timestamp",
     "timestamp_text",

@@ -6,6 +6,7 @@ normalisation and is an Arrow-batched pandas UDF meant to run on distinct values
 
 from __future__ import annotations
 
+import datetime as dt
 import re
 import unicodedata
 
@@ -71,6 +72,14 @@ def text_to_timestamp(text: str | Column) -> Column:
     return F.to_timestamp_ntz(_col(text), F.lit(TIMESTAMP_TEXT_FORMAT))
 
 
+def ntz_literal(value: dt.datetime | None) -> Column:
+    """A ``timestamp_ntz`` literal of a naive datetime, built from text so that no time zone (of
+    the Python process or of the session) can shift it."""
+    if value is None:
+        return F.lit(None).cast("timestamp_ntz")
+    return F.lit(value.strftime("%Y-%m-%d %H:%M:%S.%f")).cast("timestamp_ntz")
+
+
 def ntz_millis_between(start: str | Column, end: str | Column) -> Column:
     """Whole milliseconds from ``start`` to ``end``, both zone-free."""
     return F.timestamp_diff("MILLISECOND", _col(start), _col(end))
