@@ -166,6 +166,7 @@ def incremental_run(spark: SparkSession, lake: Lake, source, mode: str = MERGE_O
         log.error("no committed watermark: run a full load first")
         return SyncOutcome(exit_code=2)
     run = plan_run(spark, lake, src, bookmark.lower, upper, ledger)
+    leftovers(spark, lake, bookmark.run_id, run.run_id)
     if run.rows_read == 0:
         lake.commit_run(spark, run.run_id, "incremental", started, upper)
         return SyncOutcome(0, run.run_id, 0, 0, upper, None)
@@ -180,6 +181,24 @@ def incremental_run(spark: SparkSession, lake: Lake, source, mode: str = MERGE_O
     return SyncOutcome(3 if status == "MISMATCH" else 0, run.run_id, rows, deletes, upper, status)
 
 
+def leftovers(spark: SparkSession, lake: Lake, last_committed: int, run_id: int) -> set[int]:
+    """Deal with what a stopped attempt left behind before this run writes anything.
+
+    Staged data under this run's id (an attempt that stopped before its ledger commit gets the same
+    id again) is discarded: it is never published, and this run stages afresh. Pending batches newer
+    than the last committed run were published without a commit; they stay, because this run reads
+    the same window again and merging a version twice changes nothing. Returns those batch ids.
+    """
+    lake.discard_staging(spark, run_id)
+    uncommitted = _collect_values(
+        lake.read_pending(spark).where(F.col(lake.spec.batch) > last_committed), lake.spec.batch
+    )
+    if uncommitted:
+        log.warning("pending batches %s were published without a ledger commit; they merge idempotently",
+                    sorted(uncommitted))
+    return uncommitted
+
+
 @dataclass(frozen=True)
 class PlannedRun:
     run_id: int
