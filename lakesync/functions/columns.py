@@ -61,7 +61,7 @@ def timestamp_text(ts: str | Column) -> Column:
     kept and the fraction is padded to six digits.
     """
     s = _col(ts).cast("string")
-    frac = F.coalesce(F.element_at(F.split(s, r"\."), 2), F.lit(""))
+    frac = F.coalesce(F.try_element_at(F.split(s, r"\."), F.lit(2)), F.lit(""))
     return F.when(
         s.isNotNull(), F.concat(F.substring(s, 1, 19), F.lit("."), F.rpad(frac, 6, "0"))
     )
