@@ -5,7 +5,7 @@
                       with a ``batch_id`` column (compaction keeps it to a few batches)
 ``root/ledger``       one row per committed run (append only)
 ``root/validations``  validation result of each run (append only)
-``root/_staging``     per-run staging of merged partitions before they are published
+``root/_staging``     per-run staging of the extracted window (a JDBC read is not repeatable)
 
 Reading the lake "as of now" merges the base with every pending batch (``snapshot``). Every read
 declares its schema, so ``order_date`` stays a string and an emptied table still reads.
@@ -14,10 +14,11 @@ declares its schema, so ``order_date`` stays a string and an emptied table still
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -45,6 +46,20 @@ VALIDATION_SCHEMA = T.StructType(
 )
 
 
+def _observed_days(seen: Observation, rows: DataFrame) -> set[str]:
+    """Partition values an observed write produced.
+
+    When the rows are empty at planning time Spark writes nothing and never fills the
+    observation; that is accepted only after checking that the rows are indeed empty.
+    """
+    try:
+        return set(seen.get.get("days") or [])
+    except Exception as e:
+        if rows.isEmpty():
+            return set()
+        raise RuntimeError("could not observe which partitions were written") from e
+
+
 class MissingLake(RuntimeError):
     """The lake has not been created by a full load."""
 
@@ -167,13 +182,21 @@ class Lake:
         write_partitioned(staged.select(*BASE_SCHEMA.fieldNames()), self.base_path, self.spec.partition,
                           compression=self.compression)
 
-    def publish_base_partitions(self, spark: SparkSession, staged: DataFrame, touched: set[str]) -> set[str]:
-        """Replace the ``touched`` base partitions by the staged rows; partitions of ``touched``
-        without staged rows are emptied. Returns the emptied partitions."""
-        present = {r[0] for r in staged.select(self.spec.partition).distinct().collect()}
-        if present:
-            write_partitioned(staged.select(*BASE_SCHEMA.fieldNames()), self.base_path, self.spec.partition,
-                              dynamic=True, compression=self.compression)
+    def publish_base_partitions(self, spark: SparkSession, rows: DataFrame, touched: set[str]) -> set[str]:
+        """Replace the ``touched`` base partitions by ``rows``; partitions of ``touched`` that get
+        no row are emptied. Returns the emptied partitions.
+
+        One dynamic partition overwrite does the staging: Spark writes the new partitions to a
+        job staging folder and swaps them in at job commit, after every read of the old ones has
+        finished, so ``rows`` may be computed from the partitions it replaces. Partitions not in
+        ``rows`` keep their files. The written partition values are observed during the write.
+        """
+        seen = Observation(f"publish_{uuid.uuid4().hex[:8]}")
+        observed = rows.select(*BASE_SCHEMA.fieldNames()).observe(
+            seen, F.collect_set(self.spec.partition).alias("days")
+        )
+        write_partitioned(observed, self.base_path, self.spec.partition, dynamic=True, compression=self.compression)
+        present = _observed_days(seen, rows)
         emptied = set(touched) - present
         clear_partitions(spark, self.base_path, BASE_SCHEMA, self.spec.partition, emptied)
         return emptied

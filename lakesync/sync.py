@@ -130,8 +130,7 @@ def fold_into_base(spark: SparkSession, lake: Lake, incoming: DataFrame, run_id:
         return set()
     stored = base.where(F.col(lake.spec.partition).isin(sorted(touched)))
     merged = merge_into(stored, incoming, lake.spec)
-    staged = lake.stage(merged, run_id, "base", lake.spec.partition)
-    emptied = lake.publish_base_partitions(spark, staged, touched)
+    emptied = lake.publish_base_partitions(spark, merged, touched)
     log.info("run %s rewrote %s partitions, emptied %s", run_id, len(touched), len(emptied))
     return touched
 
@@ -284,9 +283,9 @@ def repair_from_source(spark: SparkSession, lake: Lake, source: DataFrame,
     touched = stored_days | _collect_values(replacement, spec.partition)
     if touched:
         kept = base.where(F.col(spec.partition).isin(sorted(touched))).join(keys, spec.key, "left_anti")
-        staged = lake.stage(kept.select(*LAKE_COLUMNS).unionByName(replacement.select(*LAKE_COLUMNS)),
-                            run_id, "base", spec.partition)
-        lake.publish_base_partitions(spark, staged, touched)
+        lake.publish_base_partitions(
+            spark, kept.select(*LAKE_COLUMNS).unionByName(replacement.select(*LAKE_COLUMNS)), touched
+        )
     if not pending.join(keys, spec.key, "left_semi").isEmpty():
         lake.replace_pending(lake.stage(pending.join(keys, spec.key, "left_anti"), run_id, "pending"))
     lake.commit_run(spark, run_id, "repair", started, bookmark.watermark)
@@ -306,29 +305,21 @@ def file_listing(spark: SparkSession, lake: Lake) -> DataFrame:
     )
 
 
-def consolidate(spark: SparkSession, lake: Lake, run_id: int | None = None) -> DataFrame:
+def consolidate(spark: SparkSession, lake: Lake) -> DataFrame:
     """Rewrite fragmented base partitions into files of at most ``max_file_bytes``.
 
     The plan comes from the base's own file listing. Flagged partitions are read without a
     shuffle: Spark packs small files into input splits of at most ``spark.sql.files.maxPartitionBytes``
     (128 MiB by default, the target size) and each split is written back as one file per
-    partition, first to staging and then over the flagged partitions only. Returns the plan.
+    partition by a dynamic partition overwrite, which swaps in only the flagged partitions at job
+    commit. Returns the plan.
     """
     spec = lake.spec
     plan = consolidation_plan(file_listing(spark, lake), spec)
     flagged = sorted(r.partition_value for r in plan.where("rewrite").select("partition_value").collect())
     if flagged:
-        run_id = run_id if run_id is not None else next_run_id(lake.read_ledger(spark))
-        path = f"{lake.staging_path(run_id)}/consolidate"
-        _copy_partitions(lake.read_base(spark).where(F.col(spec.partition).isin(flagged)), path, lake, dynamic=False)
-        _copy_partitions(spark.read.schema(BASE_SCHEMA).parquet(path), lake.base_path, lake, dynamic=True)
-        lake.discard_staging(spark, run_id)
+        rows = lake.read_base(spark).where(F.col(spec.partition).isin(flagged))
+        (rows.select(*BASE_SCHEMA.fieldNames()).write.mode("overwrite")
+         .option("partitionOverwriteMode", "dynamic").option("compression", lake.compression)
+         .partitionBy(spec.partition).parquet(lake.base_path))
     return plan
-
-
-def _copy_partitions(rows: DataFrame, path: str, lake: Lake, dynamic: bool) -> None:
-    """Write rows partitioned by day without a shuffle, so files follow the input splits."""
-    writer = rows.select(*BASE_SCHEMA.fieldNames()).write.mode("overwrite").option("compression", lake.compression)
-    if dynamic:
-        writer = writer.option("partitionOverwriteMode", "dynamic")
-    writer.partitionBy(lake.spec.partition).parquet(path)
