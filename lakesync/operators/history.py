@@ -12,7 +12,7 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from lakesync.functions import day_partition, is_soft_deleted
+from lakesync.functions import is_soft_deleted
 from lakesync.operators.versions import (
     base_versions,
     change_versions,
@@ -45,15 +45,14 @@ def batch_metrics(changes: DataFrame) -> DataFrame:
 def partitions_touched(changes: DataFrame) -> DataFrame:
     """Per batch: distinct day partitions, the first and last of them, and orders carried.
 
-    A batch's day set bounds the partitions a pruned merge rewrites.
+    A batch's day set bounds the partitions a pruned merge rewrites. Days are aggregated as
+    dates (fixed-width values that hash-aggregate) and formatted last.
     """
-    per_order = changes.groupBy("batch_id", "order_id").agg(
-        F.min(day_partition("created_at")).alias("day")
-    )
+    per_order = changes.groupBy("batch_id", "order_id").agg(F.min(F.col("created_at").cast("date")).alias("day"))
     return per_order.groupBy("batch_id").agg(
         F.countDistinct("day").alias("partitions"),
-        F.min("day").alias("min_date"),
-        F.max("day").alias("max_date"),
+        F.min("day").cast("string").alias("min_date"),
+        F.max("day").cast("string").alias("max_date"),
         F.count(F.lit(1)).alias("rows"),
     )
 
@@ -84,10 +83,13 @@ def first_capture(base: DataFrame, changes: DataFrame) -> DataFrame:
     """
     keys = ["order_id", "updated_at"]
     base_pairs = base.select(*keys, F.lit(BASE_BATCH).cast("long").alias("batch_id"), F.lit(False).alias("_change"))
-    change_pairs = one_image_per_batch(changes.select(*keys, "batch_id")).withColumn("_change", F.lit(True))
+    change_pairs = changes.select(*keys, "batch_id", F.lit(True).alias("_change"))
     first = F.min("batch_id").over(Window.partitionBy(*keys))
+    # One shuffle on the version serves both the removal of copies and the window.
     return (
         base_pairs.unionByName(change_pairs)
+        .repartition(*keys)
+        .dropDuplicates(["order_id", "updated_at", "batch_id", "_change"])
         .withColumn("first_batch", first)
         .where(F.col("_change"))
         .drop("_change")
@@ -126,9 +128,11 @@ def deleted_then_revived(changes: DataFrame) -> DataFrame:
     """Orders whose images show a soft delete followed later by a live image.
 
     For each image the first later live image is found with a running frame over the reversed
-    order; the order's first delete that has one gives ``deleted_at`` and ``revived_at``.
+    order; the order's first delete that has one gives ``deleted_at`` and ``revived_at``. Exact
+    copies need no removal: a copy neither adds a live image after a delete nor changes the
+    first delete.
     """
-    images = one_image_per_batch(changes).select(
+    images = changes.select(
         "order_id", "batch_id", "updated_at", is_soft_deleted("is_deleted").alias("deleted")
     )
     later_first = Window.partitionBy("order_id").orderBy(F.col("updated_at").desc(), F.col("batch_id").desc())
@@ -276,7 +280,8 @@ def live_rows_after_each_batch(base: DataFrame, changes: DataFrame) -> DataFrame
     deltas (one row per batch) gives the state after every batch.
     """
     b = base_versions(base, ["amount"], with_partition=False).withColumn("_change", F.lit(False))
-    c = change_versions(one_image_per_batch(changes), ["amount"], with_partition=False).withColumn(
+    # Exact copies need no removal: the second copy never beats the first, so adds no delta.
+    c = change_versions(changes, ["amount"], with_partition=False).withColumn(
         "_change", F.lit(True)
     )
     live = ~is_soft_deleted("is_deleted")
@@ -368,7 +373,7 @@ def change_types(base: DataFrame, changes: DataFrame) -> DataFrame:
     order with Spark's ``aggregate`` higher-order function, in the JVM. Only orders that have
     change rows take part; their version lists hold at most one entry per batch.
     """
-    imgs = one_image_per_batch(changes)
+    imgs = changes
     keys = imgs.select("order_id").distinct()
     payload = F.struct(*[F.col(c) for c in PAYLOAD_COLUMNS])
     stored = base.join(keys, "order_id", "left_semi").select(
@@ -380,7 +385,9 @@ def change_types(base: DataFrame, changes: DataFrame) -> DataFrame:
         is_soft_deleted("is_deleted").alias("deleted"), payload.alias("payload"),
     )
     per_order = stored.unionByName(incoming).groupBy("order_id").agg(
-        F.array_sort(F.collect_list(F.struct("seq", "batch_id", "updated_at", "deleted", "payload"))).alias("versions")
+        # Exact copies are equal structs; array_distinct keeps one per batch.
+        F.array_sort(F.array_distinct(F.collect_list(F.struct("seq", "batch_id", "updated_at", "deleted", "payload"))))
+        .alias("versions")
     )
     payload_type = per_order.schema["versions"].dataType.elementType["payload"].dataType.simpleString()
     kinds = per_order.select(F.explode(F.expr(_KINDS_FOLD.format(payload=payload_type))).alias("k"))
