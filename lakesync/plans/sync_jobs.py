@@ -38,6 +38,14 @@ def source(spark: SparkSession, tables_dir: str) -> TableSource:
     return TableSource(read_table(spark, tables_dir, "source_orders"))
 
 
+# Columns of a synced lake row as jobs return them: source columns, day partition, ingestion time.
+SYNCED_COLUMNS = SOURCE_COLUMNS + ("order_date", "ingested_at")
+
+
+def synced_rows(df: DataFrame) -> DataFrame:
+    return df.select(*SYNCED_COLUMNS)
+
+
 def _succeeded(outcome: sync.SyncOutcome) -> sync.SyncOutcome:
     if outcome.exit_code == 2:
         raise RuntimeError("the run found no committed watermark (or no lake) and wrote nothing")
@@ -48,14 +56,14 @@ def full_sync(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Full load of every live source order into a day-partitioned lake; returns the lake."""
     lake = take_over_lake(spark, tables_dir, "full-sync", with_rows=False)
     sync.full_load(spark, lake, source(spark, tables_dir))
-    return lake.read_base(spark)
+    return synced_rows(lake.read_base(spark))
 
 
 def incremental_sync(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One incremental run merged on write; returns the lake after it."""
     lake = take_over_lake(spark, tables_dir, "incremental-sync")
     _succeeded(sync.incremental_run(spark, lake, source(spark, tables_dir), mode=sync.MERGE_ON_WRITE))
-    return lake.read_snapshot(spark)
+    return synced_rows(lake.read_snapshot(spark))
 
 
 def incremental_sync_merge_on_read(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -63,7 +71,7 @@ def incremental_sync_merge_on_read(spark: SparkSession, tables_dir: str) -> Data
     snapshot a reader sees after it."""
     lake = take_over_lake(spark, tables_dir, "incremental-sync-mor")
     _succeeded(sync.incremental_run(spark, lake, source(spark, tables_dir), mode=sync.MERGE_ON_READ))
-    return lake.read_snapshot(spark)
+    return synced_rows(lake.read_snapshot(spark))
 
 
 def sync_run_outcome(spark: SparkSession, tables_dir: str) -> DataFrame:
