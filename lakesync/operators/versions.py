@@ -94,3 +94,35 @@ def current_lake(base: DataFrame, changes: DataFrame, columns: Iterable[str] | N
 def lake_projection(df: DataFrame, spec: TableSpec = ORDERS) -> DataFrame:
     """Source columns followed by the day partition, as the lake stores them."""
     return df.select(*SOURCE_COLUMNS, spec.partition)
+
+
+def kept_in_days(base: DataFrame, changes: DataFrame, first_day: str, last_day: str,
+                 columns: Iterable[str] | None = None, spec: TableSpec = ORDERS) -> DataFrame:
+    """Kept rows whose day partition lies in ``[first_day, last_day]`` (``yyyy-MM-dd``, inclusive).
+
+    Base partitions in the range are read in full (a partition filter). A key changed in the range
+    whose stored row sits under another day (a misfiled row) is located by scanning only the key
+    and partition columns outside the range; the few partitions found are then read by a partition
+    filter built from their values. Change rows are taken for every candidate key, so a key that
+    moved out of the range is judged by its newest version.
+    """
+    day = F.col(spec.partition)
+    in_range = day.between(first_day, last_day)
+    base_in = base.where(in_range)
+    lo = F.lit(first_day).cast("timestamp_ntz")
+    hi = F.date_add(F.lit(last_day).cast("date"), 1).cast("timestamp_ntz")
+    created = F.col(spec.partition_source)
+    changed_keys = changes.where((created >= lo) & (created < hi)).select(spec.key).distinct()
+    outside_keys = changed_keys.join(base_in.select(spec.key), spec.key, "left_anti")
+    found = base.where(~in_range).select(spec.key, spec.partition).join(outside_keys, spec.key, "left_semi")
+    other_days = sorted({r[0] for r in found.select(spec.partition).distinct().collect()})
+    base_rows = base_in
+    if other_days:
+        base_rows = base_rows.unionByName(
+            base.where(day.isin(other_days)).join(outside_keys, spec.key, "left_semi")
+        )
+    keys = base_in.select(spec.key).unionByName(changed_keys).distinct()
+    history = base_versions(base_rows, columns, spec).unionByName(
+        change_versions(changes.join(keys, spec.key, "left_semi"), columns, spec)
+    )
+    return drop_deleted(newest_versions(history, spec), spec).where(in_range)

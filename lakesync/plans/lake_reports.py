@@ -6,14 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakesync.operators import reports
-from lakesync.operators.versions import (
-    change_versions,
-    current_lake,
-    lake_projection,
-    newest_versions,
-    drop_deleted,
-    base_versions,
-)
+from lakesync.operators.versions import current_lake, kept_in_days, lake_projection
 from lakesync.plans.sql import CURRENT_LAKE_CTE
 from lakesync.sources.tables import read_table
 
@@ -151,25 +144,9 @@ LAKE_DAYS = ("2026-08-01", "2026-08-07")
 
 def lake_days_scan(spark: SparkSession, tables_dir: str, first_day: str = LAKE_DAYS[0],
                    last_day: str = LAKE_DAYS[1]) -> DataFrame:
-    """Kept orders whose day partition lies in ``[first_day, last_day]``.
-
-    The candidate orders come from the base partitions in the range (a partition filter) and the
-    change rows created in it (a filter pushed to the Parquet scan). Their other versions are
-    fetched by key with semi joins, so an order that sits in the range under one version and
-    outside it under another - a row stored under a wrong day - is still judged by its newest
-    version. Only the candidates' rows reach the top-1 shuffle.
-    """
+    """Kept orders whose day partition lies in ``[first_day, last_day]``."""
     base, changes = lake_inputs(spark, tables_dir)
-    day = F.col("order_date")
-    base_in = base.where(day.between(first_day, last_day))
-    lo = F.lit(first_day).cast("timestamp_ntz")
-    hi = F.date_add(F.lit(last_day).cast("date"), 1).cast("timestamp_ntz")
-    changes_in = changes.where((F.col("created_at") >= lo) & (F.col("created_at") < hi))
-    keys = base_in.select("order_id").unionByName(changes_in.select("order_id")).distinct()
-    base_rows = base_versions(base.join(keys, "order_id", "left_semi"))
-    change_rows = change_versions(changes.join(keys, "order_id", "left_semi"))
-    winners = drop_deleted(newest_versions(base_rows.unionByName(change_rows)))
-    return lake_projection(winners.where(day.between(first_day, last_day)))
+    return lake_projection(kept_in_days(base, changes, first_day, last_day))
 
 
 LAKE_DAYS_SCAN_SQL = CURRENT_LAKE_CTE + f"""

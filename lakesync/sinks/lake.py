@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from lakesync.operators.versions import current_lake
+from lakesync.operators.versions import current_lake, kept_in_days
 from lakesync.sinks.partitions import clear_partitions, write_partitioned
 from lakesync.spec import LAKE_SCHEMA, LEDGER_SCHEMA, ORDERS, SOURCE_SCHEMA, TableSpec
 
@@ -128,6 +128,12 @@ class Lake:
         cols = columns if columns is not None else list(SOURCE_SCHEMA.fieldNames()) + ["ingested_at"]
         return current_lake(self.read_base(spark), self.read_pending(spark), columns=cols, spec=self.spec)
 
+    def read_days(self, spark: SparkSession, first_day: str, last_day: str) -> DataFrame:
+        """Kept rows of the days ``[first_day, last_day]``; base partitions outside are not read."""
+        cols = list(SOURCE_SCHEMA.fieldNames()) + ["ingested_at"]
+        rows = kept_in_days(self.read_base(spark), self.read_pending(spark), first_day, last_day, cols, self.spec)
+        return rows.select(*BASE_SCHEMA.fieldNames())
+
     def read_snapshot(self, spark: SparkSession) -> DataFrame:
         """The snapshot with the stored lake columns."""
         return self.snapshot(spark).select(*BASE_SCHEMA.fieldNames())

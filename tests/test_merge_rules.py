@@ -241,3 +241,21 @@ def test_watermark_round_trip_keeps_fraction(spark):
     assert spark.createDataFrame([(T0,)], "w timestamp_ntz").select(timestamp_text("w")).first()[0] == \
         "2026-09-01 10:00:00.000000"
     assert F is not None
+
+
+def test_read_days_prunes_base_partitions(spark):
+    rows = [src_row(k, str(k), 0, k, created=CREATED + dt.timedelta(days=k % 10)) for k in range(40)]
+    lake, _ = _lake_with(spark, rows)
+    # Made-up change of order 3 (stored under 2026-07-04) and a delete of order 5 (2026-07-06).
+    changed = rows + [src_row(3, "333", 0, 90, created=CREATED + dt.timedelta(days=3)),
+                      src_row(5, "5", 1, 95, created=CREATED + dt.timedelta(days=5))]
+    sync.incremental_run(spark, lake, TableSource(source_df(spark, changed)), mode=sync.MERGE_ON_READ,
+                         compact_every=0)
+    df = lake.read_days(spark, "2026-07-04", "2026-07-06")
+    got = by_key(df)
+    assert set(got) == {k for k in range(40) if k % 10 in (3, 4, 5) and k != 5}
+    assert got[3].amount == Decimal("333.00")
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    # Scans of the base are the ones that output its partition column.
+    scans = [line for line in plan.splitlines() if "FileScan parquet" in line and ",order_date#" in line]
+    assert scans and all("PartitionFilters: [" in line and "PartitionFilters: []" not in line for line in scans)
