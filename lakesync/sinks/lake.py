@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from lakesync.operators.merge import merge_into
 from lakesync.operators.versions import current_lake, kept_in_days
 from lakesync.sinks.partitions import clear_partitions, write_partitioned
 from lakesync.spec import LAKE_SCHEMA, LEDGER_SCHEMA, ORDERS, SOURCE_SCHEMA, TableSpec
@@ -123,10 +124,23 @@ class Lake:
                 for c in ledger.columns]
         return ledger.join(checks, "run_id", "left").select(*cols)
 
-    def snapshot(self, spark: SparkSession, columns=None) -> DataFrame:
-        """Kept rows as of now: the base merged with every pending batch, deletes applied."""
-        cols = columns if columns is not None else list(SOURCE_SCHEMA.fieldNames()) + ["ingested_at"]
-        return current_lake(self.read_base(spark), self.read_pending(spark), columns=cols, spec=self.spec)
+    def snapshot(self, spark: SparkSession) -> DataFrame:
+        """Kept rows as of now: the base merged with every pending batch, deletes applied.
+
+        Pending batches are few (compaction folds them), so base rows whose key has no pending row
+        pass through untouched and only the colliding keys are ranked; when the pending keys are
+        small, adaptive execution broadcasts them and the base is not shuffled at all.
+        """
+        return merge_into(self.read_base(spark), self.read_pending(spark), self.spec)
+
+    def count_rows(self, spark: SparkSession) -> int:
+        """Rows of the snapshot, counted without merging the untouched base: the base count, minus
+        the stored rows of pending keys, plus the kept winners of those keys."""
+        base, pending = self.read_base(spark), self.read_pending(spark)
+        keys = pending.select(self.spec.key).distinct()
+        colliding = base.join(keys, self.spec.key, "left_semi")
+        merged = current_lake(colliding, pending, columns=[], spec=self.spec)
+        return int(base.count()) - int(colliding.count()) + int(merged.count())
 
     def read_days(self, spark: SparkSession, first_day: str, last_day: str) -> DataFrame:
         """Kept rows of the days ``[first_day, last_day]``; base partitions outside are not read."""

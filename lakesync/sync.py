@@ -64,7 +64,7 @@ def _collect_values(df: DataFrame, col: str) -> set:
 def _validate(spark: SparkSession, lake: Lake, src, run_id: int, upper: dt.datetime) -> str:
     """Compare the live source count at ``upper`` with the lake's row count and record it."""
     source_rows = src.live_count(upper)
-    lake_rows = int(lake.snapshot(spark, columns=[]).count())
+    lake_rows = lake.count_rows(spark)
     status = "OK" if source_rows == lake_rows else "MISMATCH"
     lake.record_validation(spark, run_id, status, source_rows, lake_rows)
     log.info("validation of run %s: %s (source %s, lake %s)", run_id, status, source_rows, lake_rows)
