@@ -71,6 +71,19 @@ def _validate(spark: SparkSession, lake: Lake, src, run_id: int, upper: dt.datet
     return status
 
 
+class SchemaDrift(ValueError):
+    """The source's columns differ from the lake's; the run stops before writing."""
+
+
+def check_source_columns(window: DataFrame) -> None:
+    """Stop the run when the source gained or lost columns, naming them."""
+    got = {c.lower() for c in window.columns}
+    want = set(SOURCE_COLUMNS)
+    added, removed = sorted(got - want), sorted(want - got)
+    if added or removed:
+        raise SchemaDrift(f"source columns changed: added {added}, removed {removed}")
+
+
 def _stage_window(lake: Lake, window: DataFrame, run_id: int, ingested_at) -> tuple[DataFrame, int, int]:
     """Prepare the window, write it to staging once, and count rows and deletes on the way."""
     metrics = Observation(f"window_{run_id}")
@@ -99,7 +112,9 @@ def full_load(spark: SparkSession, lake: Lake, source, ingested_at: dt.datetime
         lake.create(spark)
     run_id = next_run_id(lake.read_ledger(spark), lake.read_pending(spark).select(lake.spec.batch))
     stats = src.window_stats(None, upper)
-    staged, rows, deletes = _stage_window(lake, src.read_window(None, upper, stats), run_id, ingested_at)
+    window = src.read_window(None, upper, stats)
+    check_source_columns(window)
+    staged, rows, deletes = _stage_window(lake, window, run_id, ingested_at)
     lake.replace_base(staged.where(~is_soft_deleted(lake.spec.delete_flag)))
     lake.clear_pending(spark)
     lake.commit_run(spark, run_id, "full", started, upper)
@@ -148,7 +163,8 @@ def incremental_run(spark: SparkSession, lake: Lake, source, mode: str = MERGE_O
     apply them, merged on write (rewrite touched partitions) or on read (append a pending batch).
 
     Checks in order: an empty source does nothing (exit 0); no committed watermark fails with
-    exit 2 and writes nothing; an empty window commits the new watermark (exit 0). After the
+    exit 2 and writes nothing; source columns that differ from the lake's raise ``SchemaDrift``
+    before anything is written; an empty window commits the new watermark (exit 0). After the
     commit the lake is validated: exit 3 on a count mismatch, the watermark staying committed.
     """
     src = bind(source, spark)
@@ -213,6 +229,7 @@ def plan_run(spark: SparkSession, lake: Lake, src, lower, upper, ledger: DataFra
     run_id = next_run_id(ledger, lake.read_pending(spark).select(lake.spec.batch))
     stats = src.window_stats(lower, upper)
     window = src.read_window(lower, upper, stats)
+    check_source_columns(window)
     return PlannedRun(run_id, lower, upper, stats.rows, window)
 
 

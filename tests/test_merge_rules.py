@@ -259,3 +259,13 @@ def test_read_days_prunes_base_partitions(spark):
     # Scans of the base are the ones that output its partition column.
     scans = [line for line in plan.splitlines() if "FileScan parquet" in line and ",order_date#" in line]
     assert scans and all("PartitionFilters: [" in line and "PartitionFilters: []" not in line for line in scans)
+
+
+@pytest.mark.parametrize("change", ["added", "removed"])
+def test_schema_drift_stops_the_run(spark, change):
+    lake, _ = _lake_with(spark, [src_row(1, "1", 0, 1)])
+    df = source_df(spark, [src_row(1, "1", 0, 1), src_row(2, "2", 0, 9)])
+    df = df.withColumn("coupon_code", F.lit("X")) if change == "added" else df.drop("category")
+    with pytest.raises(sync.SchemaDrift, match="coupon_code" if change == "added" else "category"):
+        sync.incremental_run(spark, lake, TableSource(df))
+    assert lake.read_ledger(spark).count() == 1 and lake.read_pending(spark).count() == 0
