@@ -1,4 +1,4 @@
-"""SQL fragments shared by the reference queries of the plans (DuckDB dialect)."""
+"""SQL fragments shared by the SQL statements of the plans' results (DuckDB dialect)."""
 
 # The kept rows of the lake: newest version per order over the base (batch 1) and all change
 # batches, deleted orders removed, day partition stored for base rows and derived otherwise.
