@@ -7,6 +7,8 @@ into a fresh folder under the session's work root, runs, and returns what a read
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,6 +22,8 @@ from lakesync.sources.tables import check_schema, read_table, table_path
 from lakesync.functions import day_partition, money
 from lakesync.spec import CHANGES_SCHEMA, SOURCE_COLUMNS
 
+log = logging.getLogger(__name__)
+
 
 def take_over_lake(spark: SparkSession, tables_dir: str, name: str, with_rows: bool = True) -> Lake:
     """A new lake holding the folder's base, change batches and ledger."""
@@ -94,16 +98,20 @@ def repair_lake_from_source(spark: SparkSession, tables_dir: str) -> DataFrame:
     return lake.read_snapshot(spark).select(*SOURCE_COLUMNS, "order_date")
 
 
-def prepare_change_batches(spark: SparkSession, tables_dir: str) -> DataFrame:
+def prepare_change_batches(spark: SparkSession, tables_dir: str, quarantine_path: str | None = None) -> DataFrame:
     """Read the change batches with their declared schema, check them and prepare each batch.
 
     Fails, naming the columns, when the stored columns differ from the declared ones, and when an
-    amount does not fit ``decimal(12,2)``. Rows without key, change time or creation time are set
-    aside (see ``split_quarantine``); exact copies collapse; one row per order and batch.
+    amount does not fit ``decimal(12,2)``. Rows without key, change time or creation time are
+    written to a quarantine table (by default a fresh folder under the work root) and left out;
+    exact copies collapse; one row per order and batch.
     """
     path = table_path(tables_dir, "order_changes")
     check_schema(spark, path, CHANGES_SCHEMA)
-    good, _ = split_quarantine(read_table(spark, tables_dir, "order_changes"))
+    good, bad = split_quarantine(read_table(spark, tables_dir, "order_changes"))
+    target = quarantine_path or new_work_dir(spark, "quarantine")
+    bad.write.mode("overwrite").parquet(target)
+    log.info("quarantined change rows written to %s", target)
     return prepare_changes(good)
 
 

@@ -66,3 +66,15 @@ def test_prepare_change_batches(spark, sf001):
     """
     assert_same(df, duck(sf001), sql)
     assert df.groupBy("batch_id", "order_id").count().where(F.col("count") > 1).count() == 0
+
+
+def test_prepare_change_batches_quarantines_rows_without_key(spark, data_root, tmp_path):
+    tables = f"{data_root}/odd"
+    target = str(tmp_path / "quarantine")
+    good = J.prepare_change_batches(spark, tables, quarantine_path=target)
+    bad = spark.read.parquet(target)
+    want_bad = duck(tables).execute(
+        "SELECT count(*) FROM order_changes WHERE order_id IS NULL OR updated_at IS NULL OR created_at IS NULL"
+    ).fetchall()[0][0]
+    assert bad.count() == want_bad
+    assert good.where("order_id IS NULL OR updated_at IS NULL OR created_at IS NULL").count() == 0
