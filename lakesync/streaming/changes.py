@@ -20,8 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from lakesync.functions import day_partition, is_soft_deleted
-from lakesync.operators.reports import revenue_by
-from lakesync.spec import BASE_BATCH, CHANGES_SCHEMA, LAKE_SCHEMA, SOURCE_COLUMNS
+from lakesync.spec import BASE_BATCH, CHANGES_SCHEMA, LAKE_SCHEMA, MONEY_SUM, SOURCE_COLUMNS
 
 _EPOCH = "_epoch"
 
@@ -146,10 +145,88 @@ def upsert_changes(spark: SparkSession, base_path: str, changes_path: str, paths
     return read_lake_state(spark, paths)
 
 
+def _contribution(state: DataFrame, sign: int) -> DataFrame:
+    """Revenue contribution of kept rows per city, signed (+ for new winners, - for replaced ones)."""
+    kept = state.where(~is_soft_deleted("is_deleted"))
+    return kept.groupBy("city").agg(
+        (F.sum("amount") * sign).alias("total_amount"),
+        (F.count(F.lit(1)) * sign).alias("orders"),
+        (F.count("amount") * sign).alias("amounts"),
+    )
+
+
+def _revenue_snapshot(spark: SparkSession, path: str, before_epoch: int | None = None) -> DataFrame:
+    """Revenue per city as of the newest epoch (before ``before_epoch`` when given)."""
+    schema = "city string, total_amount decimal(38,2), orders bigint, amounts bigint, _epoch bigint"
+    try:
+        rows = spark.read.schema(schema).parquet(path)
+    except Exception as e:
+        if "PATH_NOT_FOUND" not in str(e):
+            raise
+        return spark.createDataFrame([], schema).drop(_EPOCH)
+    if before_epoch is not None:
+        rows = rows.where(F.col(_EPOCH) < before_epoch)
+    last = rows.agg(F.max(_EPOCH)).first()[0]
+    return rows.where(F.col(_EPOCH) == F.lit(last)).drop(_EPOCH)
+
+
+def _upsert_with_revenue(paths: StreamPaths):
+    """foreachBatch writer: append the batch's new winners to the state log, and derive the
+    epoch's revenue snapshot from the previous one plus the batch's deltas (new winners in,
+    the winners they replace out). Both writes overwrite this epoch only, so a replay is exact."""
+    revenue_path = f"{paths.root}/revenue"
+
+    def write(batch: DataFrame, epoch_id: int) -> None:
+        spark = batch.sparkSession
+        new = batch
+        keys = new.select("order_id")
+        try:
+            logged = spark.read.schema(
+                T.StructType(list(_UPSERT_STATE.fields) + [T.StructField(_EPOCH, T.LongType())])
+            ).parquet(paths.log).where(F.col(_EPOCH) < epoch_id)
+            w = Window.partitionBy("order_id").orderBy(F.col(_EPOCH).desc())
+            old = (logged.join(keys, "order_id", "left_semi")
+                   .withColumn("_rn", F.row_number().over(w)).where("_rn = 1").drop("_rn", _EPOCH))
+        except Exception as e:
+            if "PATH_NOT_FOUND" not in str(e):
+                raise
+            old = spark.createDataFrame([], _UPSERT_STATE)
+        deltas = _contribution(new, 1).unionByName(_contribution(old, -1))
+        previous = _revenue_snapshot(spark, revenue_path, before_epoch=epoch_id)
+        current = (
+            previous.unionByName(deltas.select(
+                "city", F.col("total_amount").cast("decimal(38,2)").alias("total_amount"), "orders", "amounts"))
+            .groupBy("city")
+            .agg(F.sum("total_amount").cast("decimal(38,2)").alias("total_amount"),
+                 F.sum("orders").cast("long").alias("orders"), F.sum("amounts").cast("long").alias("amounts"))
+            .where(F.col("orders") > 0)
+        )
+        (current.withColumn(_EPOCH, F.lit(epoch_id).cast("long")).coalesce(1)
+         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(_EPOCH).parquet(revenue_path))
+        _write_epoch(paths.log)(new, epoch_id)
+
+    return write
+
+
 def revenue_by_city(spark: SparkSession, base_path: str, changes_path: str, paths: StreamPaths,
                     max_files_per_trigger: int | None = None) -> DataFrame:
-    """Revenue by exact city over the upserted lake state."""
-    return revenue_by(upsert_changes(spark, base_path, changes_path, paths, max_files_per_trigger), "city")
+    """Revenue by exact city over the upserted lake state, kept current batch by batch."""
+    base = stream_parquet(spark, base_path, LAKE_SCHEMA)
+    changes = read_change_stream(spark, changes_path, max_files_per_trigger)
+    query = (
+        lake_state_updates(base, changes).writeStream.outputMode("update")
+        .option("checkpointLocation", paths.checkpoint)
+        .foreachBatch(_upsert_with_revenue(paths))
+        .trigger(availableNow=True)
+        .start()
+    )
+    query.awaitTermination()
+    snap = _revenue_snapshot(spark, f"{paths.root}/revenue")
+    return snap.select(
+        "city",
+        F.when(F.col("amounts") > 0, F.col("total_amount")).cast(MONEY_SUM).alias("total_amount"),
+        F.col("orders").cast("long").alias("orders"),
+    )
 
 
 _STATUS_STATE = T.StructType(

@@ -95,3 +95,18 @@ def test_jobs_over_table_folder(spark, data_root):
     assert_same(SJ.streaming_order_status(spark, tables), duck(tables), SJ.STREAMING_ORDER_STATUS_SQL)
     assert_same(SJ.streaming_upsert_changes(spark, tables), duck(tables), L.MERGED_SNAPSHOT_SQL)
     assert read_table(spark, tables, "order_changes").schema == CHANGES_SCHEMA
+
+
+def test_revenue_resumes_after_restart(spark, split):
+    tables, changes = split
+    files = _files(changes)
+    incoming = tempfile.mkdtemp(prefix="incoming-rev-")
+    paths = _paths()
+    base = table_path(tables, "lake_orders")
+    for i, f in enumerate(files[:2]):
+        os.link(f, f"{incoming}/f{i}.parquet")
+    S.revenue_by_city(spark, base, incoming, paths, max_files_per_trigger=1).collect()
+    for i, f in enumerate(files[2:], start=2):
+        os.link(f, f"{incoming}/f{i}.parquet")
+    again = S.revenue_by_city(spark, base, incoming, paths, max_files_per_trigger=1)
+    assert_same(again, duck(tables), L.REVENUE_BY_CITY_SQL)
