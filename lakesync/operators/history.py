@@ -169,6 +169,31 @@ def status_transitions(base: DataFrame, changes: DataFrame) -> DataFrame:
     )
 
 
+def versions_per_order(base: DataFrame, changes: DataFrame) -> DataFrame:
+    """How many distinct versions (change times) orders carry across the base and all batches.
+
+    The largest count bounds the rows a top-1 per key sorts for one order, which sizes hot keys
+    before merging. One row per version count with the number of orders that have it.
+    """
+    versions = base.select("order_id", "updated_at").unionByName(changes.select("order_id", "updated_at"))
+    per_order = versions.groupBy("order_id").agg(F.countDistinct("updated_at").alias("versions"))
+    return per_order.groupBy("versions").agg(F.count(F.lit(1)).alias("orders"))
+
+
+def extract_lag(changes: DataFrame) -> DataFrame:
+    """Per batch: orders carried, newest change time read, extraction time and the lag between them
+    in milliseconds (the newest change is read as UTC wall-clock time)."""
+    per_batch = changes.groupBy("batch_id").agg(
+        F.countDistinct("order_id").alias("rows"),
+        F.max("updated_at").alias("newest_change"),
+        F.max("extracted_at").alias("extracted_at"),
+    )
+    lag_us = F.unix_micros("extracted_at") - F.timestamp_diff(
+        "MICROSECOND", F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"), F.col("newest_change"))
+    return per_batch.select("batch_id", "rows", "newest_change", "extracted_at",
+                            F.floor(lag_us / 1000).cast("long").alias("lag_ms"))
+
+
 def customer_change_counts(changes: DataFrame) -> DataFrame:
     """Change rows per customer (null is one group), copies included; partial aggregation absorbs
     a hot customer before the shuffle."""

@@ -276,3 +276,29 @@ def replay_idempotence_check(spark: SparkSession, tables_dir: str) -> DataFrame:
 REPLAY_IDEMPOTENCE_CHECK_SQL = CURRENT_LAKE_CTE + """
 SELECT order_id, updated_at AS before_updated_at, updated_at AS after_updated_at FROM lake WHERE false
 """
+
+
+def versions_per_order(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distribution of versions per order across the base and all batches (hot-key sizing)."""
+    return H.versions_per_order(_base(spark, tables_dir), _changes(spark, tables_dir))
+
+
+VERSIONS_PER_ORDER_SQL = """
+SELECT versions, count(*) AS orders FROM (
+  SELECT order_id, count(DISTINCT updated_at) AS versions FROM (
+    SELECT order_id, updated_at FROM lake_orders UNION ALL SELECT order_id, updated_at FROM order_changes)
+  GROUP BY order_id)
+GROUP BY versions
+"""
+
+
+def extract_lag_per_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per extracted batch, how long after its newest change it was written."""
+    return H.extract_lag(_changes(spark, tables_dir))
+
+
+EXTRACT_LAG_PER_BATCH_SQL = """
+SELECT batch_id, count(DISTINCT order_id) AS rows, max(updated_at) AS newest_change, max(extracted_at) AS extracted_at,
+       CAST(floor((epoch_us(max(extracted_at)) - epoch_us(max(updated_at))) / 1000) AS BIGINT) AS lag_ms
+FROM order_changes GROUP BY batch_id
+"""

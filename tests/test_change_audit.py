@@ -22,6 +22,8 @@ CASES = {
     "changed_orders_between_runs": (C.changed_orders_between_runs, C.CHANGED_ORDERS_BETWEEN_RUNS_SQL),
     "live_rows_after_each_run": (C.live_rows_after_each_run, C.LIVE_ROWS_AFTER_EACH_RUN_SQL),
     "replay_idempotence_check": (C.replay_idempotence_check, C.REPLAY_IDEMPOTENCE_CHECK_SQL),
+    "versions_per_order": (C.versions_per_order, C.VERSIONS_PER_ORDER_SQL),
+    "extract_lag_per_batch": (C.extract_lag_per_batch, C.EXTRACT_LAG_PER_BATCH_SQL),
 }
 
 
