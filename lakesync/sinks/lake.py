@@ -124,21 +124,25 @@ class Lake:
                 for c in ledger.columns]
         return ledger.join(checks, "run_id", "left").select(*cols)
 
-    def _pending_is_small(self, base: DataFrame, pending: DataFrame) -> bool:
-        """Whether pending rows are at most a quarter of the base rows (two row counts, which
-        Parquet answers without decoding column data)."""
-        return int(pending.count()) * 4 <= int(base.count())
+    @staticmethod
+    def _sizes(base: DataFrame, pending: DataFrame) -> tuple[int, int]:
+        """Row counts of base and pending, which Parquet answers without decoding column data."""
+        return int(base.count()), int(pending.count())
 
     def snapshot(self, spark: SparkSession) -> DataFrame:
         """Kept rows as of now: the base merged with every pending batch, deletes applied.
 
-        Normally pending batches are few (compaction folds them): base rows whose key has no
-        pending row pass through untouched and only the colliding keys are ranked; when the pending
-        keys are small, adaptive execution broadcasts them and the base is not shuffled. When
-        pending rows outnumber a quarter of the base, one top-1 pass over all rows is cheaper.
+        With nothing pending (after compaction) the snapshot is the base itself. Normally pending
+        batches are few: base rows whose key has no pending row pass through untouched and only
+        the colliding keys are ranked; when the pending keys are small, adaptive execution
+        broadcasts them and the base is not shuffled. When pending rows outnumber a quarter of the
+        base, one top-1 pass over all rows is cheaper.
         """
         base, pending = self.read_base(spark), self.read_pending(spark)
-        if self._pending_is_small(base, pending):
+        n_base, n_pending = self._sizes(base, pending)
+        if n_pending == 0:
+            return base
+        if n_pending * 4 <= n_base:
             return merge_into(base, pending, self.spec)
         cols = list(SOURCE_SCHEMA.fieldNames()) + ["ingested_at"]
         return current_lake(base, pending, columns=cols, spec=self.spec).select(*BASE_SCHEMA.fieldNames())
@@ -147,12 +151,15 @@ class Lake:
         """Rows of the snapshot. With few pending rows the untouched base is only counted: the
         base count, minus the stored rows of pending keys, plus the kept winners of those keys."""
         base, pending = self.read_base(spark), self.read_pending(spark)
-        if not self._pending_is_small(base, pending):
+        n_base, n_pending = self._sizes(base, pending)
+        if n_pending == 0:
+            return n_base
+        if n_pending * 4 > n_base:
             return int(current_lake(base, pending, columns=[], spec=self.spec).count())
         keys = pending.select(self.spec.key).distinct()
         colliding = base.join(keys, self.spec.key, "left_semi")
         merged = current_lake(colliding, pending, columns=[], spec=self.spec)
-        return int(base.count()) - int(colliding.count()) + int(merged.count())
+        return n_base - int(colliding.count()) + int(merged.count())
 
     def read_days(self, spark: SparkSession, first_day: str, last_day: str) -> DataFrame:
         """Kept rows of the days ``[first_day, last_day]``; base partitions outside are not read."""
