@@ -7,8 +7,7 @@ The library is a set of DataFrame functions plus a few batch and streaming jobs:
 * ``operators`` - DataFrame -> DataFrame building blocks: newest version per key, the current
   lake, merges, reconciliation, ledger and file-listing analyses.
 * ``sinks``     - the lake layout on disk: partitioned base, pending change batches, run ledger.
+* ``sync``      - the sync jobs: full load, incremental runs, compaction, repair, consolidation.
 * ``plans``     - jobs over a folder of tables, one function ``(spark, tables_dir) -> DataFrame`` each.
 * ``streaming`` - Structured Streaming versions of the upsert and change-feed jobs.
 """
-
-__all__ = ["spec"]
