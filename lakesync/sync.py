@@ -84,7 +84,7 @@ def check_source_columns(window: DataFrame) -> None:
         raise SchemaDrift(f"source columns changed: added {added}, removed {removed}")
 
 
-def _stage_window(lake: Lake, window: DataFrame, run_id: int, ingested_at) -> tuple[DataFrame, int, int]:
+def stage_window(lake: Lake, window: DataFrame, run_id: int, ingested_at) -> tuple[DataFrame, int, int]:
     """Prepare the window, write it to staging once, and count rows and deletes on the way."""
     metrics = Observation(f"window_{run_id}")
     prepared = prepare_batch(window, ingested_at, lake.spec).observe(
@@ -114,7 +114,7 @@ def full_load(spark: SparkSession, lake: Lake, source, ingested_at: dt.datetime
     stats = src.window_stats(None, upper)
     window = src.read_window(None, upper, stats)
     check_source_columns(window)
-    staged, rows, deletes = _stage_window(lake, window, run_id, ingested_at)
+    staged, rows, deletes = stage_window(lake, window, run_id, ingested_at)
     lake.replace_base(staged.where(~is_soft_deleted(lake.spec.delete_flag)))
     lake.clear_pending(spark)
     lake.commit_run(spark, run_id, "full", started, upper)
@@ -185,7 +185,7 @@ def incremental_run(spark: SparkSession, lake: Lake, source, mode: str = MERGE_O
     if run.rows_read == 0:
         lake.commit_run(spark, run.run_id, "incremental", started, upper)
         return SyncOutcome(0, run.run_id, 0, 0, upper, None)
-    staged, rows, deletes = _stage_window(lake, run.window, run.run_id, ingested_at)
+    staged, rows, deletes = stage_window(lake, run.window, run.run_id, ingested_at)
     publish_run(spark, lake, staged, run.run_id, mode)
     lake.commit_run(spark, run.run_id, "incremental", started, upper)
     lake.discard_staging(spark, run.run_id)
