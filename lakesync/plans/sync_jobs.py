@@ -98,6 +98,25 @@ def repair_lake_from_source(spark: SparkSession, tables_dir: str) -> DataFrame:
     return lake.read_snapshot(spark).select(*SOURCE_COLUMNS, "order_date")
 
 
+def lake_file_listing(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per day partition of a freshly loaded lake: data files, bytes and rows, from Parquet file
+    metadata (the listing ``sync.consolidate`` plans from)."""
+    lake = take_over_lake(spark, tables_dir, "file-listing", with_rows=False)
+    sync.full_load(spark, lake, source(spark, tables_dir), validate=False)
+    return sync.file_listing(spark, lake).groupBy("partition_value").agg(
+        F.count(F.lit(1)).alias("files"),
+        F.sum("file_size_bytes").cast("long").alias("total_bytes"),
+        F.sum("record_count").cast("long").alias("rows"),
+    )
+
+
+# Rows per day partition of a full load, which the file listing must add up to.
+LAKE_FILE_LISTING_ROWS_SQL = """
+SELECT strftime(created_at, '%Y-%m-%d') AS partition_value, count(*) AS rows
+FROM source_orders WHERE coalesce(is_deleted, 0) <> 1 GROUP BY 1
+"""
+
+
 def prepare_change_batches(spark: SparkSession, tables_dir: str, quarantine_path: str | None = None) -> DataFrame:
     """Read the change batches with their declared schema, check them and prepare each batch.
 

@@ -78,3 +78,9 @@ def test_prepare_change_batches_quarantines_rows_without_key(spark, data_root, t
     ).fetchall()[0][0]
     assert bad.count() == want_bad
     assert good.where("order_id IS NULL OR updated_at IS NULL OR created_at IS NULL").count() == 0
+
+
+def test_lake_file_listing_adds_up_to_the_load(spark, sf001):
+    listing = J.lake_file_listing(spark, sf001)
+    assert listing.where("files < 1 OR total_bytes <= 0").count() == 0
+    assert_same(listing.select("partition_value", "rows"), duck(sf001), J.LAKE_FILE_LISTING_ROWS_SQL)
