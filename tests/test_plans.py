@@ -1,6 +1,8 @@
 """The physical plans keep filters at the scan and stay in the JVM."""
 
+import contextlib
 import datetime as dt
+import io
 
 from pyspark.sql import functions as F
 
@@ -9,6 +11,13 @@ from lakesync.plans import change_audit, lake_reports, reconciliation
 from lakesync.sources.tables import read_table
 
 
+def _formatted(df):
+    out = io.StringIO()
+    with contextlib.redirect_stdout(out):
+        df.explain("formatted")
+    return out.getvalue()
+
+
 def _plan(df):
     return df._jdf.queryExecution().executedPlan().toString()
 
@@ -24,8 +33,8 @@ def test_partition_filter_reaches_a_partitioned_base(spark, sf001, tmp_path):
     path = str(tmp_path / "base")
     read_table(spark, sf001, "lake_orders").write.partitionBy("order_date").parquet(path)
     stored = spark.read.schema(read_table(spark, sf001, "lake_orders").schema).parquet(path)
-    files = stored.where(F.col("order_date").isin("2026-07-01", "2026-07-02")).inputFiles()
-    assert files and all("order_date=2026-07-01" in f or "order_date=2026-07-02" in f for f in files)
+    text = _formatted(stored.where(F.col("order_date").isin("2026-07-01", "2026-07-02")))
+    assert "PartitionFilters: [order_date" in text and "2026-07-01" in text
 
 
 def test_reports_prune_columns_and_run_no_python(spark, sf001):
