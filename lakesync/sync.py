@@ -25,6 +25,7 @@ from lakesync.operators.ledger import committed_runs, last_bookmark, next_run_id
 from lakesync.operators.merge import LAKE_COLUMNS, ingestion_stamp, merge_into, prepare_batch
 from lakesync.operators.reconcile import value_differences
 from lakesync.sinks.lake import BASE_SCHEMA, PENDING_SCHEMA, Lake
+from lakesync.sinks.partitions import write_partitioned
 from lakesync.sources.source import bind
 from lakesync.spec import SOURCE_COLUMNS
 
@@ -325,18 +326,19 @@ def file_listing(spark: SparkSession, lake: Lake) -> DataFrame:
 def consolidate(spark: SparkSession, lake: Lake) -> DataFrame:
     """Rewrite fragmented base partitions into files of at most ``max_file_bytes``.
 
-    The plan comes from the base's own file listing. Flagged partitions are read without a
-    shuffle: Spark packs small files into input splits of at most ``spark.sql.files.maxPartitionBytes``
-    (128 MiB by default, the target size) and each split is written back as one file per
-    partition by a dynamic partition overwrite, which swaps in only the flagged partitions at job
-    commit. Returns the plan.
+    The plan comes from the base's own file listing. Flagged partitions are rewritten by one
+    dynamic partition overwrite after a rebalance on the day: adaptive execution coalesces the
+    small inputs of a day into one task and splits a large day into tasks of its advisory size
+    (64 MiB of shuffle data by default, well under the file limit), so each day ends up with few
+    files of bounded size. Other partitions are not touched. Returns the plan.
     """
     spec = lake.spec
-    plan = consolidation_plan(file_listing(spark, lake), spec)
+    # One row per day; kept on the driver because the listing it comes from changes below.
+    planned = consolidation_plan(file_listing(spark, lake), spec)
+    plan = spark.createDataFrame(planned.collect(), planned.schema)
     flagged = sorted(r.partition_value for r in plan.where("rewrite").select("partition_value").collect())
     if flagged:
         rows = lake.read_base(spark).where(F.col(spec.partition).isin(flagged))
-        (rows.select(*BASE_SCHEMA.fieldNames()).write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic").option("compression", lake.compression)
-         .partitionBy(spec.partition).parquet(lake.base_path))
+        write_partitioned(rows.select(*BASE_SCHEMA.fieldNames()), lake.base_path, spec.partition, dynamic=True,
+                          compression=lake.compression, rebalance=True)
     return plan

@@ -218,10 +218,20 @@ def test_consolidation_keeps_rows_and_leaves_other_partitions(spark):
         upd = [src_row(k, str(k + step), 0, 100 + step * 10 + k, created=CREATED + dt.timedelta(days=k % 3))
                for k in range(step, 60, 7)]
         sync.incremental_run(spark, lake, TableSource(source_df(spark, rows + upd)), mode=sync.MERGE_ON_WRITE)
+    # Fragment every day into several small files, as many small appends would (made-up layout).
+    (lake.read_base(spark).repartition(5).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("order_date").parquet(lake.base_path))
     before = sorted(tuple(r) for r in lake.read_base(spark).collect())
+    files_before = {r.partition_value: r.n for r in sync.file_listing(spark, lake).groupBy("partition_value")
+                    .agg(F.count(F.lit(1)).alias("n")).collect()}
     plan = sync.consolidate(spark, lake)
-    assert plan.count() == 3
+    flagged = {r.partition_value for r in plan.where("rewrite").collect()}
+    assert plan.count() == 3 and flagged
     assert sorted(tuple(r) for r in lake.read_base(spark).collect()) == before
+    files_after = {r.partition_value: r.n for r in sync.file_listing(spark, lake).groupBy("partition_value")
+                   .agg(F.count(F.lit(1)).alias("n")).collect()}
+    for day in flagged:
+        assert files_after[day] < files_before[day]
 
 
 def test_hudi_options_map_the_spec():
