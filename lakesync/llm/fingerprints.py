@@ -69,6 +69,24 @@ def likeness(a: Column, b: Column) -> Column:
     return F.when((a == none) | (b == none), (a == b).cast("double")).otherwise(angle)
 
 
+def with_fingerprint(docs: DataFrame, text_col: str = "text", out_col: str = "fingerprint") -> DataFrame:
+    """Add the fingerprint of every whole text as 32 hex digits; a null text counts as empty.
+
+    Other columns stay; a column already called ``out_col`` is replaced. Equal texts have equal
+    fingerprints.
+    """
+    docs = docs.drop(out_col)
+
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = pa.array([fingerprint(text.as_py() or "").hex() for text in batch.column(0)], pa.string())
+            yield pa.RecordBatch.from_arrays([batch.column(1), found], ["doc", "fingerprint"])
+
+    packed = docs.select(F.col(text_col).alias("text"), F.struct("*").alias("doc"))
+    schema = f"doc {packed.schema['doc'].dataType.simpleString()}, fingerprint string"
+    return packed.mapInArrow(add, schema).select("doc.*", F.col("fingerprint").alias(out_col))
+
+
 def within_radius(queries: DataFrame, fingerprints: DataFrame, radius: int = 3) -> DataFrame:
     """All pairs of distinct fingerprints at most ``radius`` bits apart: ``query, found, distance``.
 

@@ -119,8 +119,7 @@ def near_duplicates(
     while True:
         centres = (
             active.groupBy("bucket")
-            .agg(F.max_by(F.struct("doc", "size"), F.struct("met", F.xxhash64("doc"))).alias("centre"), F.count("*").alias("crowd"))
-            .where("crowd > 1")
+            .agg(F.max_by(F.struct("doc", "size"), F.struct("met", F.xxhash64("doc"))).alias("centre"))
             .select("bucket", F.col("centre.doc").alias("centre"), F.col("centre.size").alias("centre_size"))
         )
         met_centre = active.join(centres, "bucket").where("doc <> centre")
@@ -138,7 +137,9 @@ def near_duplicates(
         if linked.isEmpty():
             break
         links = linked if links is None else links.unionByName(linked)
-        active = stored(met_centre.join(linked, ["doc", "centre"], "left_anti").select("bucket", "doc", "size", "met"), "bucket-members")
+        left = stored(met_centre.join(linked, ["doc", "centre"], "left_anti").select("bucket", "doc", "size", "met"), "bucket-members")
+        active = stored(left.join(left.groupBy("bucket").count().where("count > 1"), "bucket", "left_semi"), "bucket-members")
+        sets = stored(sets.join(active.select("doc").distinct(), "doc", "left_semi"), "shingle-sets")
 
     found = classes.select("set_a", "set_b", F.col("first").alias("doc"))
     if links is None:
