@@ -69,6 +69,12 @@ def likeness(a: Column, b: Column) -> Column:
     return F.when((a == none) | (b == none), (a == b).cast("double")).otherwise(angle)
 
 
+def _bits(fingerprint_col: Column) -> Column:
+    """Binary digits of a fingerprint, as a string of 128."""
+    halves = [F.lpad(F.conv(F.substring(fingerprint_col, at, 16), 16, 2), 64, "0") for at in (1, 17)]
+    return F.concat(*halves)
+
+
 def with_fingerprint(docs: DataFrame, text_col: str = "text", out_col: str = "fingerprint") -> DataFrame:
     """Add the fingerprint of every whole text as 32 hex digits; a null text counts as empty.
 
