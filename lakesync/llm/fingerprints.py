@@ -15,7 +15,9 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from lakesync.llm.work import columns
 from lakesync.llm.words import mix, split_words, windows
 
 BITS = 128
@@ -75,22 +77,28 @@ def _bits(fingerprint_col: Column) -> Column:
     return F.concat(*halves)
 
 
-def with_fingerprint(docs: DataFrame, text_col: str = "text", out_col: str = "fingerprint") -> DataFrame:
-    """Add the fingerprint of every whole text as 32 hex digits; a null text counts as empty.
+def with_fingerprints(docs: DataFrame, **text_cols: str) -> DataFrame:
+    """Add fingerprints of whole texts, 32 hex digits each: ``with_fingerprints(docs, fingerprint="text")``.
 
-    Other columns stay; a column already called ``out_col`` is replaced. Equal texts have equal
-    fingerprints.
+    A null text counts as empty. Equal texts have equal fingerprints. Other columns and repeated rows
+    stay; columns already named as a new one are replaced.
     """
-    docs = docs.drop(out_col)
+    docs = docs.drop(*text_cols)
+    texts = list(dict.fromkeys(text_cols.values()))
+    rest = [F.col(f"`{c}`") for c in docs.columns if c not in texts]
+    packed = docs.select(F.struct(*rest, F.lit(0).alias("_")).alias("doc"), *[F.col(f"`{c}`") for c in texts])
 
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = pa.array([fingerprint(text.as_py() or "").hex() for text in batch.column(0)], pa.string())
-            yield pa.RecordBatch.from_arrays([batch.column(1), found], ["doc", "fingerprint"])
-
-    packed = docs.select(F.col(text_col).alias("text"), F.struct("*").alias("doc"))
-    schema = f"doc {packed.schema['doc'].dataType.simpleString()}, fingerprint string"
-    return packed.mapInArrow(add, schema).select("doc.*", F.col("fingerprint").alias(out_col))
+            found = [
+                pa.array([fingerprint(text.as_py() or "").hex() for text in batch.column(1 + texts.index(c))], pa.string())
+                for c in text_cols.values()
+            ]
+            yield pa.RecordBatch.from_arrays([*batch.columns, *found], [*batch.schema.names, *text_cols])
+
+    schema = StructType([*packed.schema.fields, *columns(**dict.fromkeys(text_cols, "string")).fields])
+    kept = [F.col(f"`{c}`") if c in texts else F.col(f"doc.`{c}`") for c in docs.columns]
+    return packed.mapInArrow(add, schema).select(*kept, *text_cols)
 
 
 def within_radius(queries: DataFrame, fingerprints: DataFrame, radius: int = 3) -> DataFrame:

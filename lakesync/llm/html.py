@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lakesync.llm.work import stored
+from lakesync.llm.work import columns, stored
 
 # Elements that never hold the article's own text.
 SKIPPED_TAGS = frozenset("script style noscript template head nav footer aside form button select textarea iframe svg canvas object dialog menu".split())
@@ -166,6 +166,6 @@ def extract_text(pages: DataFrame, url_col: str = "url", html_col: str = "html",
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(texts, pa.string())], ["page", "text"])
 
     packed = pages.select(F.struct("*").alias("page"), host).join(winners, "host", "left")
-    schema = f"page {packed.schema['page'].dataType.simpleString()}, text string"
+    schema = columns(page=packed.schema["page"].dataType, text="string")
     found = packed.select("page", F.col(f"page.`{html_col}`").alias("html"), "path").mapInArrow(read, schema)
     return found.select("page.*", F.col("text").alias(out_col))

@@ -18,6 +18,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lakesync.llm.work import columns
+
 _BUCKET_BITS = 16
 _LETTER = re.compile(r"[^\W\d_]")
 _KEEP = np.zeros(256, np.uint8)
@@ -175,5 +177,5 @@ def identify(docs: DataFrame, model: LanguageModel, text_col: str = "text") -> D
             yield pa.RecordBatch.from_arrays([batch.column(1), language], ["doc", "language"])
 
     packed = docs.select(F.col(text_col).alias("text"), F.struct("*").alias("doc"))
-    doc = packed.schema["doc"].dataType.simpleString()
-    return packed.mapInArrow(label, f"doc {doc}, language struct<label: string, score: double, rejected: boolean>").select("doc.*", "language")
+    schema = columns(doc=packed.schema["doc"].dataType, language="struct<label: string, score: double, rejected: boolean>")
+    return packed.mapInArrow(label, schema).select("doc.*", "language")

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lakesync.llm.hashindex import PerfectHash
-from lakesync.llm.work import stored
+from lakesync.llm.work import columns, stored
 
 _BLANK = b" \t\n\v\f\r"
 _SHARD_ROWS = 100_000
@@ -115,10 +115,10 @@ def drop_repeated_lines(docs: DataFrame, least_chars: int = 10, id_col: str = "d
     rest = [F.col(f"`{c}`") for c in docs.columns if c != text_col]
     packed = docs.select(F.struct(*rest).alias("row"), F.col(text_col).alias("text"), F.col(id_col).alias("id"))
     joined = packed.join(drops, F.col("id") == F.col("doc"), "left").select("row", "text", "drop")
-    schema = f"doc {packed.schema['row'].dataType.simpleString()}, text string, lines struct<n_lines: bigint, n_dropped: bigint>"
+    schema = columns(doc=packed.schema["row"].dataType, text="string", lines="struct<n_lines: bigint, n_dropped: bigint>")
     out = joined.mapInArrow(cut, schema)
-    columns = [F.col("text").alias(c) if c == text_col else F.col(f"doc.`{c}`") for c in docs.columns]
-    return out.select(*columns, "lines")
+    kept = [F.col("text").alias(c) if c == text_col else F.col(f"doc.`{c}`") for c in docs.columns]
+    return out.select(*kept, "lines")
 
 
 def _build_shard(key: tuple, rows: pa.Table) -> pa.Table:

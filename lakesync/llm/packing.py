@@ -19,7 +19,7 @@ import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lakesync.llm.work import stored
+from lakesync.llm.work import columns, stored
 
 # The published split pattern of the byte-level vocabulary.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -180,16 +180,14 @@ def _pack_groups(pieces: DataFrame, count: int, capacity: int, group_pieces: int
         room = capacity - np.bincount(bins, sizes).astype(np.int64)
         surplus = len(room) - bin_lower_bound(sizes, capacity)
         sequence = bins + (((turn << _GROUP_BITS) + key[0].as_py()) << _BIN_BITS)
-        columns = {"sequence_id": sequence, "offset": offsets, "room": room[bins], "surplus": np.full(len(bins), surplus)}
-        for name, values in columns.items():
+        added = {"sequence_id": sequence, "offset": offsets, "room": room[bins], "surplus": np.full(len(bins), surplus)}
+        for name, values in added.items():
             rows = rows.append_column(name, pa.array(values, pa.int64()))
         return rows.drop_columns(["part"])
 
-    schema = f"piece {pieces.schema['piece'].dataType.simpleString()}, size int"
+    schema = columns(piece=pieces.schema["piece"].dataType, size="int", sequence_id="bigint", offset="bigint", room="bigint", surplus="bigint")
     dealt = pieces.select("piece", "size", F.pmod(F.xxhash64(F.monotonically_increasing_id()), F.lit(groups)).alias("part"))
     return stored(
-        dealt.groupBy("part").applyInArrow(
-            pack_group, f"{schema}, sequence_id bigint, offset bigint, room bigint, surplus bigint"
-        ),
+        dealt.groupBy("part").applyInArrow(pack_group, schema),
         "packed",
     )

@@ -18,6 +18,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lakesync.llm.work import columns
 from lakesync.llm.words import mix, split_words, text_slices, windows, within_text
 
 _RUN = 4
@@ -188,10 +189,10 @@ def drop_repeated_passages(docs: DataFrame, window: int = 20, id_col: str = "doc
     rest = [F.col(f"`{c}`") for c in docs.columns if c != text_col]
     packed = docs.select(F.struct(*rest).alias("row"), F.col(text_col).alias("text"), F.col(id_col).alias("id"))
     joined = packed.join(repeats, F.col("id").eqNullSafe(F.col("doc")), "left").select("row", "text", "repeats")
-    schema = f"doc {packed.schema['row'].dataType.simpleString()}, text string, words struct<n_words: bigint, n_removed: bigint>"
+    schema = columns(doc=packed.schema["row"].dataType, text="string", words="struct<n_words: bigint, n_removed: bigint>")
     out = joined.mapInArrow(cut, schema)
-    columns = [F.col("text").alias(c) if c == text_col else F.col(f"doc.`{c}`") for c in docs.columns]
-    return out.select(*columns, "words")
+    kept = [F.col("text").alias(c) if c == text_col else F.col(f"doc.`{c}`") for c in docs.columns]
+    return out.select(*kept, "words")
 
 
 def _expand(first: np.ndarray, length: np.ndarray) -> np.ndarray:

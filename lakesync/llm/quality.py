@@ -17,6 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lakesync.llm.work import columns
 from lakesync.llm.words import Words, mix, split_words, text_slices, windows, within_text
 
 _SYMBOL = np.zeros(256, bool)
@@ -186,7 +187,7 @@ def judge_quality(
                 )
                 yield pa.RecordBatch.from_arrays([batch.column(1).slice(row, len(kept)), verdict], ["doc", "verdict"])
 
-    verdict = ", ".join(f"{name}: bigint" for name in MEASURES)
+    measures = ", ".join(f"{name}: bigint" for name in MEASURES)
     packed = docs.select(F.col(text_col).alias("text"), F.struct("*").alias("doc"))
-    schema = f"doc {packed.schema['doc'].dataType.simpleString()}, verdict struct<{verdict}, base_failed: boolean, kept: boolean>"
+    schema = columns(doc=packed.schema["doc"].dataType, verdict=f"struct<{measures}, base_failed: boolean, kept: boolean>")
     return packed.mapInArrow(judge, schema).select("doc.*", "verdict")
