@@ -6,6 +6,7 @@ from lakesync.functions.columns import (
     money,
     normalized_text,
     ntz_epoch_micros,
+    ntz_hour,
     ntz_literal,
     ntz_millis_between,
     text_to_timestamp,
@@ -18,6 +19,7 @@ __all__ = [
     "money",
     "normalized_text",
     "ntz_epoch_micros",
+    "ntz_hour",
     "ntz_literal",
     "ntz_millis_between",
     "text_to_timestamp",

@@ -20,7 +20,6 @@ from lakesync.spec import MONEY
 # Text form of a watermark: 24-hour clock, six fraction digits, no zone.
 TIMESTAMP_TEXT_FORMAT = "yyyy-MM-dd HH:mm:ss.SSSSSS"
 
-_EPOCH_NTZ = "TIMESTAMP_NTZ'1970-01-01 00:00:00'"
 
 
 def _col(c: str | Column) -> Column:
@@ -81,13 +80,25 @@ def ntz_literal(value: dt.datetime | None) -> Column:
 
 
 def ntz_millis_between(start: str | Column, end: str | Column) -> Column:
-    """Whole milliseconds from ``start`` to ``end``, both zone-free."""
-    return F.timestamp_diff("MILLISECOND", _col(start), _col(end))
+    """Whole milliseconds from ``start`` to ``end``, both zone-free, rounded towards zero."""
+    micros = ntz_epoch_micros(end) - ntz_epoch_micros(start)
+    return (F.signum(micros) * F.floor(F.abs(micros) / 1000)).cast("long")
 
 
 def ntz_epoch_micros(ts: str | Column) -> Column:
-    """Microseconds since the epoch of a zone-free timestamp read as UTC wall-clock time."""
-    return F.timestamp_diff("MICROSECOND", F.expr(_EPOCH_NTZ), _col(ts))
+    """Microseconds since the epoch of a zone-free timestamp read as UTC wall-clock time.
+
+    Built from the date and the time-of-day fields, which no session time zone can shift.
+    """
+    c = _col(ts)
+    seconds = F.unix_date(c.cast("date")).cast("long") * 86400 + F.hour(c) * 3600 + F.minute(c) * 60
+    return seconds * 1_000_000 + (F.extract(F.lit("SECOND"), c) * 1_000_000).cast("long")
+
+
+def ntz_hour(ts: str | Column) -> Column:
+    """Start of the hour of a zone-free timestamp, in every session time zone."""
+    c = _col(ts)
+    return c.cast("date").cast("timestamp_ntz") + F.make_dt_interval(F.lit(0), F.hour(c))
 
 
 def normalize_name(value: str | None) -> str | None:

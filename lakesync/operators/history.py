@@ -12,7 +12,7 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from lakesync.functions import is_soft_deleted
+from lakesync.functions import is_soft_deleted, ntz_epoch_micros, ntz_millis_between
 from lakesync.operators.versions import (
     base_versions,
     change_versions,
@@ -119,7 +119,7 @@ def late_commit_rows(captures: DataFrame, previous: DataFrame) -> DataFrame:
             "order_id",
             "updated_at",
             "previous_watermark",
-            F.timestamp_diff("MILLISECOND", F.col("updated_at"), F.col("previous_watermark")).alias("lateness_ms"),
+            ntz_millis_between("updated_at", "previous_watermark").alias("lateness_ms"),
         )
     )
 
@@ -188,8 +188,7 @@ def extract_lag(changes: DataFrame) -> DataFrame:
         F.max("updated_at").alias("newest_change"),
         F.max("extracted_at").alias("extracted_at"),
     )
-    lag_us = F.unix_micros("extracted_at") - F.timestamp_diff(
-        "MICROSECOND", F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"), F.col("newest_change"))
+    lag_us = F.unix_micros("extracted_at") - ntz_epoch_micros("newest_change")
     return per_batch.select("batch_id", "rows", "newest_change", "extracted_at",
                             F.floor(lag_us / 1000).cast("long").alias("lag_ms"))
 

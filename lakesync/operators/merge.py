@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lakesync.functions import day_partition, is_soft_deleted, money
@@ -21,7 +21,7 @@ from lakesync.operators.versions import (
     newest_per_key,
     newest_versions,
 )
-from lakesync.spec import ORDERS, SOURCE_COLUMNS, TableSpec
+from lakesync.spec import ORDERS, SOURCE_COLUMNS, SOURCE_SCHEMA, TableSpec
 
 # Columns of a stored lake row, partition last.
 LAKE_COLUMNS = SOURCE_COLUMNS + ("ingested_at", "order_date")
@@ -47,12 +47,25 @@ def prepare_batch(window: DataFrame, ingested_at: dt.datetime | None = None,
         [F.col(spec.change_time).desc(), F.col("_row_hash").desc()],
     ).drop("_row_hash")
     return ranked.select(
-        *[money(c, strict_money).alias(c) if c == "amount" else F.col(c) for c in SOURCE_COLUMNS],
+        *[money(c, strict_money).alias(c) if c == "amount" else _declared(ranked, c) for c in SOURCE_COLUMNS],
         ingestion_stamp(ingested_at).alias("ingested_at"),
         day_partition(spec.partition_source).alias(spec.partition),
     )
 
 
+def _declared(rows: DataFrame, column: str) -> Column:
+    """A source column in the lake's declared type; a value that does not fit fails.
+
+    Databases deliver unsigned keys as decimals and flags as booleans.
+    """
+    kind = SOURCE_SCHEMA[column].dataType
+    if rows.schema[column].dataType == kind:
+        return F.col(column)
+    cast = F.col(column).try_cast(kind)
+    message = F.concat(F.lit(f"{column} does not fit {kind.simpleString()}: "), F.col(column).cast("string"))
+    return F.when(F.col(column).isNotNull() & cast.isNull(), F.raise_error(message).cast(kind)).otherwise(cast).alias(column)
+
+
 def merge_into(stored: DataFrame, incoming: DataFrame, spec: TableSpec = ORDERS) -> DataFrame:
     """Kept rows after merging ``incoming`` change rows (with ``batch_id``) into ``stored`` rows.
 
@@ -61,7 +74,7 @@ def merge_into(stored: DataFrame, incoming: DataFrame, spec: TableSpec = ORDERS)
     an older one does nothing. Output has the lake columns.
     """
     keys = incoming.select(spec.key).distinct()
-    untouched = stored.join(keys, spec.key, "left_anti").select(*LAKE_COLUMNS)
+    untouched = drop_deleted(stored.join(keys, spec.key, "left_anti").select(*LAKE_COLUMNS), spec)
     colliding = stored.join(keys, spec.key, "left_semi")
     history = base_versions(colliding, _CARRIED, spec).unionByName(change_versions(incoming, _CARRIED, spec))
     winners = drop_deleted(newest_versions(history, spec), spec).select(*LAKE_COLUMNS)

@@ -74,7 +74,7 @@ def incremental_sync_merge_on_read(spark: SparkSession, tables_dir: str) -> Data
     """One incremental run merged on read (the window becomes a pending batch); returns the
     snapshot a reader sees after it."""
     lake = take_over_lake(spark, tables_dir, "incremental-sync-mor")
-    _succeeded(sync.incremental_run(spark, lake, source(spark, tables_dir), mode=sync.MERGE_ON_READ))
+    _succeeded(sync.incremental_run(spark, lake, source(spark, tables_dir), mode=sync.MERGE_ON_READ, compact_every=0))
     return synced_rows(lake.read_snapshot(spark))
 
 

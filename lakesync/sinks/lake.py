@@ -1,7 +1,8 @@
 """The lake layout: a day-partitioned base, pending change batches and a run ledger.
 
-``root/base``         compacted rows, deletes applied, partitioned by ``order_date``
-``root/pending``      change batches not yet compacted, delete flags kept; an append-only table
+``root/versions``     names the folders below that hold the lake now (append only; the last row counts)
+``root/base/...``     compacted rows, deletes applied, partitioned by ``order_date``
+``root/pending/...``  change batches not yet compacted, delete flags kept; an append-only table
                       with a ``batch_id`` column (compaction keeps it to a few batches)
 ``root/ledger``       one row per committed run (append only)
 ``root/validations``  validation result of each run (append only)
@@ -18,12 +19,12 @@ import uuid
 from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, Observation, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from lakesync.operators.merge import merge_into
-from lakesync.operators.versions import current_lake, kept_in_days
+from lakesync.operators.versions import kept_in_days
 from lakesync.sinks.partitions import clear_partitions, write_partitioned
 from lakesync.spec import LAKE_SCHEMA, LEDGER_SCHEMA, ORDERS, SOURCE_SCHEMA, TableSpec
 
@@ -36,6 +37,13 @@ PENDING_SCHEMA = T.StructType(
         T.StructField("batch_id", T.LongType()),
     ]
 )
+VERSION_SCHEMA = T.StructType(
+    [
+        T.StructField("version", T.LongType()),
+        T.StructField("base", T.StringType()),
+        T.StructField("pending", T.StringType()),
+    ]
+)
 VALIDATION_SCHEMA = T.StructType(
     [
         T.StructField("run_id", T.LongType()),
@@ -71,13 +79,32 @@ class Lake:
     spec: TableSpec = ORDERS
     compression: str = "zstd"
 
+    @property
+    def versions_path(self) -> str:
+        return f"{self.root}/versions"
+
     @property
     def base_path(self) -> str:
-        return f"{self.root}/base"
+        """Folder of the current base."""
+        return self._folders().base
 
     @property
     def pending_path(self) -> str:
-        return f"{self.root}/pending"
+        """Folder of the current pending batches."""
+        return self._folders().pending
+
+    def _folders(self) -> Row:
+        """The newest row of the versions table, which names the folders that hold the lake."""
+        return self._read(SparkSession.active(), self.versions_path, VERSION_SCHEMA).orderBy(F.desc("version")).first()
+
+    def _publish(self, spark: SparkSession, base: str | None = None, pending: str | None = None) -> None:
+        """Switch readers to new folders, both at once, by appending one small file."""
+        try:
+            now = self._folders()
+        except MissingLake:
+            now = Row(version=0, base=None, pending=None)
+        row = [(now.version + 1, base or now.base, pending or now.pending)]
+        spark.createDataFrame(row, VERSION_SCHEMA).coalesce(1).write.mode("append").parquet(self.versions_path)
 
     @property
     def ledger_path(self) -> str:
@@ -124,42 +151,18 @@ class Lake:
                 for c in ledger.columns]
         return ledger.join(checks, "run_id", "left").select(*cols)
 
-    @staticmethod
-    def _sizes(base: DataFrame, pending: DataFrame) -> tuple[int, int]:
-        """Row counts of base and pending, which Parquet answers without decoding column data."""
-        return int(base.count()), int(pending.count())
-
     def snapshot(self, spark: SparkSession) -> DataFrame:
         """Kept rows as of now: the base merged with every pending batch, deletes applied.
 
-        With nothing pending (after compaction) the snapshot is the base itself. Normally pending
-        batches are few: base rows whose key has no pending row pass through untouched and only
-        the colliding keys are ranked; when the pending keys are small, adaptive execution
-        broadcasts them and the base is not shuffled. When pending rows outnumber a quarter of the
-        base, one top-1 pass over all rows is cheaper.
+        Base rows whose key has no pending row pass through and only the colliding keys are ranked;
+        when the pending keys are small, adaptive execution broadcasts them and the base is not
+        shuffled. A stored row flagged deleted is dropped, whatever is pending.
         """
-        base, pending = self.read_base(spark), self.read_pending(spark)
-        n_base, n_pending = self._sizes(base, pending)
-        if n_pending == 0:
-            return base
-        if n_pending * 4 <= n_base:
-            return merge_into(base, pending, self.spec)
-        cols = list(SOURCE_SCHEMA.fieldNames()) + ["ingested_at"]
-        return current_lake(base, pending, columns=cols, spec=self.spec).select(*BASE_SCHEMA.fieldNames())
+        return merge_into(self.read_base(spark), self.read_pending(spark), self.spec)
 
     def count_rows(self, spark: SparkSession) -> int:
-        """Rows of the snapshot. With few pending rows the untouched base is only counted: the
-        base count, minus the stored rows of pending keys, plus the kept winners of those keys."""
-        base, pending = self.read_base(spark), self.read_pending(spark)
-        n_base, n_pending = self._sizes(base, pending)
-        if n_pending == 0:
-            return n_base
-        if n_pending * 4 > n_base:
-            return int(current_lake(base, pending, columns=[], spec=self.spec).count())
-        keys = pending.select(self.spec.key).distinct()
-        colliding = base.join(keys, self.spec.key, "left_semi")
-        merged = current_lake(colliding, pending, columns=[], spec=self.spec)
-        return n_base - int(colliding.count()) + int(merged.count())
+        """Rows of the snapshot."""
+        return int(self.snapshot(spark).count())
 
     def read_days(self, spark: SparkSession, first_day: str, last_day: str) -> DataFrame:
         """Kept rows of the days ``[first_day, last_day]``; base partitions outside are not read."""
@@ -175,9 +178,7 @@ class Lake:
 
     def create(self, spark: SparkSession) -> None:
         """Create an empty lake (empty base, pending batches, ledger and validations)."""
-        write_partitioned(spark.createDataFrame([], BASE_SCHEMA), self.base_path, self.spec.partition,
-                          compression=self.compression, rebalance=False)
-        self.clear_pending(spark)
+        self.replace_base(spark.createDataFrame([], BASE_SCHEMA))
         spark.createDataFrame([], LEDGER_SCHEMA).write.mode("overwrite").parquet(self.ledger_path)
         spark.createDataFrame([], VALIDATION_SCHEMA).write.mode("overwrite").parquet(self.validations_path)
 
@@ -187,18 +188,14 @@ class Lake:
 
         Change rows keep their batch; their extraction time becomes their ingestion time.
         """
-        write_partitioned(base.select(*BASE_SCHEMA.fieldNames()), self.base_path, self.spec.partition,
-                          compression=self.compression)
-        if pending is None:
-            pending = spark.createDataFrame([], PENDING_SCHEMA)
-        else:
+        if pending is not None:
             pending = pending.select(
                 *SOURCE_SCHEMA.fieldNames(),
                 F.col("extracted_at").alias("ingested_at"),
                 F.col(self.spec.partition_source).cast("date").cast("string").alias(self.spec.partition),
                 self.spec.batch,
             )
-        self._write_pending(pending, "overwrite")
+        self.replace_base(base, pending)
         led = ledger if ledger is not None else spark.createDataFrame([], LEDGER_SCHEMA)
         led.select(*LEDGER_SCHEMA.fieldNames()).coalesce(1).write.mode("overwrite").parquet(self.ledger_path)
         spark.createDataFrame([], VALIDATION_SCHEMA).write.mode("overwrite").parquet(self.validations_path)
@@ -212,14 +209,26 @@ class Lake:
             write_partitioned(df, path, partition, compression=self.compression)
         return df.sparkSession.read.schema(df.schema).parquet(path)
 
+    def keep_issues(self, issues: DataFrame, run_id: int) -> DataFrame:
+        """Record what a repair run found, and return it read back; it stays readable after the run."""
+        path = f"{self.root}/repairs/run_id={run_id}"
+        issues.write.mode("overwrite").option("compression", self.compression).parquet(path)
+        return issues.sparkSession.read.schema(issues.schema).parquet(path)
+
     def discard_staging(self, spark: SparkSession, run_id: int) -> None:
         """Empty this run's staging folder once its content is published (or abandoned)."""
         spark.createDataFrame([], "staged string").write.mode("overwrite").parquet(self.staging_path(run_id))
 
-    def replace_base(self, staged: DataFrame) -> None:
-        """Replace the whole base with ``staged`` rows."""
-        write_partitioned(staged.select(*BASE_SCHEMA.fieldNames()), self.base_path, self.spec.partition,
-                          compression=self.compression)
+    def replace_base(self, rows: DataFrame, pending: DataFrame | None = None) -> None:
+        """Replace the whole lake by ``rows`` and the given pending batches, or none.
+
+        Both are written aside to new folders. Readers see the old lake until the write is complete
+        and keep it if the write fails. Former folders stay, for readers that still use them.
+        """
+        spark = rows.sparkSession
+        base = f"{self.root}/base/{uuid.uuid4().hex[:12]}"
+        write_partitioned(rows.select(*BASE_SCHEMA.fieldNames()), base, self.spec.partition, compression=self.compression)
+        self._publish(spark, base, self._new_pending(spark.createDataFrame([], PENDING_SCHEMA) if pending is None else pending))
 
     def publish_base_partitions(self, spark: SparkSession, rows: DataFrame, touched: set[str]) -> set[str]:
         """Replace the ``touched`` base partitions by ``rows``; partitions of ``touched`` that get
@@ -240,25 +249,28 @@ class Lake:
         clear_partitions(spark, self.base_path, BASE_SCHEMA, self.spec.partition, emptied)
         return emptied
 
-    def _write_pending(self, rows: DataFrame, mode: str) -> None:
-        rows.select(*PENDING_SCHEMA.fieldNames()).write.mode(mode).option("compression", self.compression).parquet(
-            self.pending_path
-        )
+    def _new_pending(self, rows: DataFrame) -> str:
+        """Write pending rows to a new folder, which no reader uses yet."""
+        path = f"{self.root}/pending/{uuid.uuid4().hex[:12]}"
+        rows.select(*PENDING_SCHEMA.fieldNames()).write.option("compression", self.compression).parquet(path)
+        return path
 
     def append_pending(self, batch: DataFrame, run_id: int) -> None:
         """Record a prepared batch as pending batch ``run_id``."""
         rows = batch.select(*[c for c in PENDING_SCHEMA.fieldNames() if c != self.spec.batch]).withColumn(
             self.spec.batch, F.lit(run_id).cast("long")
         )
-        self._write_pending(rows, "append")
+        rows.select(*PENDING_SCHEMA.fieldNames()).write.mode("append").option("compression", self.compression).parquet(
+            self.pending_path
+        )
 
     def clear_pending(self, spark: SparkSession) -> None:
         """Drop every pending batch."""
-        self._write_pending(spark.createDataFrame([], PENDING_SCHEMA), "overwrite")
+        self.replace_pending(spark.createDataFrame([], PENDING_SCHEMA))
 
-    def replace_pending(self, staged: DataFrame) -> None:
-        """Replace all pending rows by ``staged`` rows (read from staging, never from pending)."""
-        self._write_pending(staged, "overwrite")
+    def replace_pending(self, rows: DataFrame) -> None:
+        """Replace all pending rows by ``rows``; the old ones stay readable until the write is complete."""
+        self._publish(rows.sparkSession, pending=self._new_pending(rows))
 
     def commit_run(self, spark: SparkSession, run_id: int, mode: str, started_at: dt.datetime,
                    watermark: dt.datetime | None, status: str | None = None) -> None:

@@ -15,11 +15,11 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from lakesync.functions import day_partition, is_soft_deleted
+from lakesync.functions import day_partition, is_soft_deleted, ntz_epoch_micros, ntz_hour
 from lakesync.spec import BASE_BATCH, CHANGES_SCHEMA, LAKE_SCHEMA, MONEY_SUM, SOURCE_COLUMNS
 
 _EPOCH = "_epoch"
@@ -268,11 +268,14 @@ def dedup_updates(change_stream: DataFrame, state_horizon: str | None = None) ->
     copies arriving later than that are then dropped as late, so the horizon must exceed how late
     copies can arrive. Without it the state holds every version and any arrival order is exact.
     """
-    if state_horizon:
-        change_stream = change_stream.withWatermark("updated_at", state_horizon)
+    keys = list(_VERSION_KEYS)
+    if state_horizon:  # watermarks need an instant; the change time counts as UTC
+        change_stream = change_stream.withColumn("_event_time", F.timestamp_micros(ntz_epoch_micros("updated_at")))
+        change_stream = change_stream.withWatermark("_event_time", state_horizon)
+        keys.append("_event_time")
     ranked = change_stream.withColumn("_first", -F.col("batch_id"))
-    agg = newest_by_key(ranked, _VERSION_KEYS, ["_first"], _DEDUP_PAYLOAD)
-    return agg.drop("_first")
+    agg = newest_by_key(ranked, keys, ["_first"], _DEDUP_PAYLOAD)
+    return agg.drop("_first", "_event_time")
 
 
 def dedup_changes(spark: SparkSession, changes_path: str, paths: StreamPaths,
@@ -295,8 +298,7 @@ def version_image_updates(change_stream: DataFrame) -> DataFrame:
 
 def hourly_counts(images: DataFrame) -> DataFrame:
     """Distinct versions and deleted versions per hour of change time (no zone shift)."""
-    hour: Column = F.date_trunc("hour", F.col("updated_at")).cast("timestamp_ntz")
-    return images.groupBy(hour.alias("hour_start")).agg(
+    return images.groupBy(ntz_hour("updated_at").alias("hour_start")).agg(
         F.count(F.lit(1)).alias("changes"),
         F.count_if(is_soft_deleted("is_deleted")).alias("deletes"),
     )

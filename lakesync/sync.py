@@ -117,7 +117,6 @@ def full_load(spark: SparkSession, lake: Lake, source, ingested_at: dt.datetime
     check_source_columns(window)
     staged, rows, deletes = stage_window(lake, window, run_id, ingested_at)
     lake.replace_base(staged.where(~is_soft_deleted(lake.spec.delete_flag)))
-    lake.clear_pending(spark)
     lake.commit_run(spark, run_id, "full", started, upper)
     lake.discard_staging(spark, run_id)
     status = _validate(spark, lake, src, run_id, upper) if validate else None
@@ -185,16 +184,22 @@ def incremental_run(spark: SparkSession, lake: Lake, source, mode: str = MERGE_O
     leftovers(spark, lake, bookmark.run_id, run.run_id)
     if run.rows_read == 0:
         lake.commit_run(spark, run.run_id, "incremental", started, upper)
+        _compact_if_due(spark, lake, mode, compact_every)
         return SyncOutcome(0, run.run_id, 0, 0, upper, None)
     staged, rows, deletes = stage_window(lake, run.window, run.run_id, ingested_at)
     publish_run(spark, lake, staged, run.run_id, mode)
     lake.commit_run(spark, run.run_id, "incremental", started, upper)
     lake.discard_staging(spark, run.run_id)
+    _compact_if_due(spark, lake, mode, compact_every)
+    status = _validate(spark, lake, src, run.run_id, upper) if validate else None
+    return SyncOutcome(3 if status == "MISMATCH" else 0, run.run_id, rows, deletes, upper, status)
+
+
+def _compact_if_due(spark: SparkSession, lake: Lake, mode: str, compact_every: int | None) -> None:
+    """Compact after every ``compact_every``-th committed run merged on read, empty ones included."""
     every = compact_every if compact_every is not None else lake.spec.compact_every
     if mode == MERGE_ON_READ and every and _delta_commits_since_full(lake.read_ledger(spark)) % every == 0:
         compact(spark, lake)
-    status = _validate(spark, lake, src, run.run_id, upper) if validate else None
-    return SyncOutcome(3 if status == "MISMATCH" else 0, run.run_id, rows, deletes, upper, status)
 
 
 def leftovers(spark: SparkSession, lake: Lake, last_committed: int, run_id: int) -> set[int]:
@@ -286,7 +291,7 @@ def repair_from_source(spark: SparkSession, lake: Lake, source: DataFrame,
     issues = value_differences(source, lake.snapshot(spark), bookmark.watermark, spec).where(
         F.col("issue").isNotNull()
     )
-    issues = lake.stage(issues, run_id, "issues")
+    issues = lake.keep_issues(issues, run_id)
     keys = issues.select(spec.key)
     replacement = issues.where(F.col("issue") != "extra").select(
         spec.key,

@@ -8,7 +8,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from lakesync import sync
-from lakesync.functions import day_partition, is_soft_deleted, money, text_to_timestamp, timestamp_text
+from lakesync.functions import day_partition, is_soft_deleted, money, ntz_hour, ntz_millis_between, text_to_timestamp, timestamp_text
 from lakesync.operators.merge import merge_into, prepare_batch
 from lakesync.operators.versions import current_lake, newest_per_key, newest_first
 from lakesync.session import new_work_dir
@@ -22,8 +22,14 @@ T0 = dt.datetime(2026, 9, 1, 10, 0)
 CREATED = dt.datetime(2026, 7, 1, 10, 0)
 
 
-def src_row(key, amount, flag, minute, created=CREATED, city="Pune"):
-    return (key, 1, city, "Books", Decimal(amount), "PLACED", flag, created, T0 + dt.timedelta(minutes=minute))
+def src_row(key, amount, flag, minute, created=CREATED, city="Lyon"):
+    """An order as the source holds it ``minute`` minutes after 10:00 (made up for these tests)."""
+    changed = T0 + dt.timedelta(minutes=minute)
+    order = {
+        "order_id": key, "customer_id": 70 + key % 3, "city": city, "category": "garden", "amount": Decimal(amount),
+        "status": "PAID", "is_deleted": flag, "created_at": created, "updated_at": changed,
+    }
+    return tuple(order[field] for field in SOURCE_SCHEMA.fieldNames())
 
 
 def source_df(spark, rows):
@@ -44,17 +50,90 @@ def by_key(df):
     return {r.order_id: r for r in df.collect()}
 
 
-def test_newest_version_wins(spark):
-    df = source_df(spark, [src_row(1, "100", 0, 1), src_row(1, "150", 0, 5), src_row(2, "10", 0, 1)])
-    got = by_key(prepare_batch(df))
-    assert got[1].amount == Decimal("150.00") and got[2].amount == Decimal("10.00")
-
-
-def test_preparation_marks_and_partitions(spark):
-    df = prepare_batch(source_df(spark, [src_row(1, "100", 1, 1), src_row(2, "10", 0, 1)]))
-    got = by_key(df.withColumn("deleted", is_soft_deleted("is_deleted")))
-    assert got[1].deleted is True and got[2].deleted is False
-    assert {r.order_date for r in got.values()} == {"2026-07-01"}
+def test_equal_change_times_go_to_the_later_batch(spark):
+    stored = lake_rows(spark, [src_row(8, "5.00", 0, 3), src_row(9, "6.00", 0, 3)])
+    changes = pending_rows(spark, [src_row(8, "5.50", 0, 3)], 4).unionByName(
+        pending_rows(spark, [src_row(8, "5.75", 0, 3)], 6)
+    )
+    got = by_key(merge_into(stored, changes))
+    assert (got[8].amount, got[9].amount) == (Decimal("5.75"), Decimal("6.00"))
+
+
+def test_deleted_order_returns_with_odd_flags(spark):
+    stored = lake_rows(spark, [src_row(k, "20", 0, 0) for k in (21, 22, 23)])
+    gone = pending_rows(spark, [src_row(k, "20", 1, 10) for k in (21, 22, 23)], 2)
+    back = pending_rows(spark, [src_row(21, "25", 2, 20), src_row(22, "26", None, 20)], 3)
+    assert by_key(merge_into(stored, gone)) == {}
+    got = by_key(merge_into(stored, gone.unionByName(back)))
+    assert {key: row.is_deleted for key, row in got.items()} == {21: 2, 22: None}
+
+
+def test_stored_deleted_row_is_dropped_whatever_is_pending(spark):
+    for changed in (0, 2, 30):
+        lake = Lake(new_work_dir(spark, "flagged"))
+        stored = lake_rows(spark, [src_row(k, "1", int(k == 39), 0) for k in range(40)])
+        changes = source_df(spark, [src_row(k, "2", 0, 5) for k in range(changed)])
+        lake.create(spark)
+        lake.replace_base(stored)
+        lake.append_pending(prepare_batch(changes), 2)
+        assert set(by_key(lake.read_snapshot(spark))) == set(range(39))
+        assert lake.count_rows(spark) == 39
+
+
+def test_failed_full_load_leaves_the_lake_readable(spark):
+    rows = [src_row(k, "3", 0, k) for k in range(12)]
+    lake = Lake(new_work_dir(spark, "interrupted"))
+    sync.full_load(spark, lake, TableSource(source_df(spark, rows)))
+    broken = lake.read_base(spark).withColumn(
+        "amount", F.when(F.col("order_id") == 7, F.raise_error(F.lit("disk full")).cast("decimal(12,2)")).otherwise(F.col("amount"))
+    )
+    with pytest.raises(PySparkException):
+        lake.replace_base(broken)
+    assert set(by_key(lake.read_snapshot(spark))) == set(range(12))
+    later = rows + [src_row(50, "4", 0, 60)]
+    assert sync.incremental_run(spark, lake, TableSource(source_df(spark, later))).exit_code == 0
+    assert set(by_key(lake.read_snapshot(spark))) == set(range(12)) | {50}
+
+
+@pytest.mark.parametrize("mode", [sync.MERGE_ON_WRITE, sync.MERGE_ON_READ])
+def test_unsigned_keys_and_boolean_flags(spark, mode):
+    def typed(rows):
+        df = source_df(spark, rows)
+        return df.withColumn("order_id", F.col("order_id").cast("decimal(20,0)")).withColumn("is_deleted", F.col("is_deleted") == 1)
+
+    lake = Lake(new_work_dir(spark, "database-types"))
+    rows = [src_row(1, "1", 0, 1), src_row(2, "2", 1, 1), src_row(3, "3", 0, 1)]
+    assert sync.full_load(spark, lake, TableSource(typed(rows))).status == "OK"
+    assert set(by_key(lake.read_snapshot(spark))) == {1, 3}
+    out = sync.incremental_run(spark, lake, TableSource(typed([*rows[:2], src_row(3, "3", 1, 9), src_row(4, "4", 0, 9)])), mode=mode)
+    assert out.exit_code == 0 and set(by_key(lake.read_snapshot(spark))) == {1, 4}
+    too_large = typed(rows).withColumn("order_id", F.lit("18446744073709551615").cast("decimal(20,0)"))
+    with pytest.raises(PySparkException, match="order_id does not fit"):
+        prepare_batch(too_large).collect()
+
+
+def test_repair_returns_readable_issues(spark):
+    lake = Lake(new_work_dir(spark, "repaired"))
+    rows = [src_row(k, "9", 0, k) for k in range(6)]
+    sync.full_load(spark, lake, TableSource(source_df(spark, rows)))
+    lake.replace_base(lake.read_base(spark).where("order_id <> 4"))
+    _, issues = sync.repair_from_source(spark, lake, source_df(spark, rows))
+    assert [tuple(row) for row in issues.collect()] == [(4, "missing")]
+    assert set(by_key(lake.read_snapshot(spark))) == set(range(6))
+
+
+def test_hours_and_spans_ignore_the_session_zone(spark):
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    times = spark.createDataFrame([("2026-09-06 00:20:00.25", "2026-09-06 02:00:00")], "a string, b string").select(
+        F.col("a").cast("timestamp_ntz").alias("a"), F.col("b").cast("timestamp_ntz").alias("b")
+    )
+    try:
+        for other in ("UTC", "America/Santiago"):  # clocks there skip the hour after this midnight
+            spark.conf.set("spark.sql.session.timeZone", other)
+            row = times.select(ntz_hour("a").cast("string"), ntz_millis_between("a", "b"), ntz_millis_between("b", "a")).first()
+            assert tuple(row) == ("2026-09-06 00:00:00", 5_999_750, -5_999_750)
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
 
 
 @pytest.mark.parametrize("flag,deleted", [(1, True), (0, False), (2, False), (None, False)])
@@ -243,14 +322,12 @@ def test_hudi_options_map_the_spec():
     assert opts["hoodie.parquet.max.file.size"] == str(128 * 1024 * 1024)
 
 
-def test_watermark_round_trip_keeps_fraction(spark):
-    df = spark.createDataFrame([(dt.datetime(2026, 9, 26, 13, 23, 48, 960000),), (None,)], "w timestamp_ntz")
-    rows = df.select(timestamp_text("w").alias("s"), text_to_timestamp(timestamp_text("w")).alias("b")).collect()
-    assert rows[0].s == "2026-09-26 13:23:48.960000" and rows[0].b == dt.datetime(2026, 9, 26, 13, 23, 48, 960000)
-    assert rows[1].s is None and rows[1].b is None
-    assert spark.createDataFrame([(T0,)], "w timestamp_ntz").select(timestamp_text("w")).first()[0] == \
-        "2026-09-01 10:00:00.000000"
-    assert F is not None
+@pytest.mark.parametrize("text", ["1999-12-31 23:59:59.000001", "2026-03-29 02:30:00.500000", "2026-01-01 00:00:00.000000"])
+def test_watermark_text_round_trip(spark, text):
+    row = spark.createDataFrame([(text,)], "t string").select(F.col("t").cast("timestamp_ntz").alias("w")).select(
+        timestamp_text("w").alias("text"), (text_to_timestamp(timestamp_text("w")) == F.col("w")).alias("same")
+    ).first()
+    assert (row.text, row.same) == (text, True)
 
 
 def test_read_days_prunes_base_partitions(spark):

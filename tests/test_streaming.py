@@ -110,3 +110,9 @@ def test_revenue_resumes_after_restart(spark, split):
         os.link(f, f"{incoming}/f{i}.parquet")
     again = S.revenue_by_city(spark, base, incoming, paths, max_files_per_trigger=1)
     assert_same(again, duck(tables), L.REVENUE_BY_CITY_SQL)
+
+
+def test_dedup_with_a_horizon_keeps_versions_in_time(spark, split):
+    tables, changes = split
+    df = S.dedup_changes(spark, changes, _paths(), state_horizon="400 days")
+    assert_same(df, duck(tables), SJ.STREAMING_DEDUP_CHANGES_SQL)
