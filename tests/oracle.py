@@ -10,7 +10,7 @@ import os
 import duckdb
 import pandas as pd
 
-TABLES = ("source_orders", "order_changes", "lake_orders", "sync_ledger", "lake_files", "column_catalog")
+TABLES = ("source_orders", "order_changes", "lake_orders", "sync_ledger", "lake_files", "column_catalog", "source_log")
 
 
 def duck(tables_dir: str) -> duckdb.DuckDBPyConnection:
