@@ -10,18 +10,19 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 
 @dataclass(frozen=True)
 class SecretRule:
-    """Matches of ``pattern`` (Java syntax, no capturing group but ``value``) are secrets.
+    """Matches of ``pattern`` (Java syntax, no capturing group) are secrets.
 
     Matches are the leftmost, non-overlapping ones. ``least`` drops a match whose value is shorter:
     what ``value``, a second pattern with one group, extracts from the match, or else all of it.
-    ``hint`` is a plain string that every match holds, if there is one. Raise ``version`` whenever a rule changes, so that
-    known contents are scanned again.
+    ``hint`` is a plain string that every match holds, if there is one. Raise ``version`` whenever a
+    rule changes, so that known contents are scanned again.
     """
 
     name: str
@@ -77,19 +78,13 @@ def find_spans(text: Column, rule: SecretRule) -> Column:
     return F.when(maybe, found).otherwise(none)
 
 
-def open_ledger(spark, ledger_path: str) -> DataFrame:
+def open_ledger(spark: SparkSession, ledger_path: str) -> DataFrame:
     """The ledger at a path, which is created empty if there is none."""
-    nothing = [F.lit(None).cast(field.dataType).alias(field.name) for field in _ledger_type()]
+    nothing = [F.lit(None).cast(field.dataType).alias(field.name) for field in StructType.fromDDL(_LEDGER)]
     spark.range(0).select(*nothing).write.mode("append").parquet(ledger_path)
     return spark.read.schema(_LEDGER).parquet(ledger_path)
 
 
-def _ledger_type():
-    from pyspark.sql.types import StructType
-
-    return StructType.fromDDL(_LEDGER)
-
-
 def scan_versions(
     versions: DataFrame,
     ledger_path: str,
