@@ -2,15 +2,18 @@
 
 One hash of every shingle fills all bins of a signature; an empty bin takes the value of a random
 filled one. Bands of the signature name buckets. In each bucket every document is compared with one
-centre only, the document that meets the most others, so candidates grow with the number of
-documents and not with the square of a group. Documents that the centre does not match choose a new
-centre among themselves, until a round finds no more links.
+centre only, the document that meets the most others, so that a group of copies becomes one component
+by a star of links and not by all its pairs. Only buckets that then still hold several components are
+looked at again: documents of different components are compared there by parity sketches, which never
+miss a link, and those that may be alike by their full sets.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Iterator
+from functools import reduce
+from operator import add
 
 import numpy as np
 import pyarrow as pa
@@ -22,6 +25,7 @@ from lakesync.llm.work import stored
 
 _ROWS = 5
 _MISSED = 1e-5
+_SKETCH_WORDS = 16
 
 
 def band_count(similarity: float) -> int:
@@ -44,6 +48,16 @@ def shingle_sets(column: pa.Array, size: int) -> Iterator[np.ndarray]:
                 yield windows(words.hashes[low:high], high - low) if high > low else np.zeros(0, np.uint64)
 
 
+def parity_sketch(shingles: np.ndarray) -> np.ndarray:
+    """For each of 1024 classes of shingles, whether the set holds an odd number of them.
+
+    Two sketches differ in at most as many bits as the two sets differ in shingles.
+    """
+    classes = (mix(shingles) >> np.uint64(54)).astype(np.int64)
+    odd = (np.bincount(classes, minlength=64 * _SKETCH_WORDS) & 1).astype(np.uint8)
+    return np.packbits(odd).view(np.int64)
+
+
 class Signatures:
     """Band hashes of shingle sets."""
 
@@ -106,46 +120,49 @@ def near_duplicates(
     crowds = entries.groupBy("bucket").agg(F.count("*").alias("crowd")).where("crowd > 1")
     members = stored(entries.join(crowds, "bucket"), "bucket-members")
     met = members.groupBy("doc").agg(F.sum(F.log2("crowd")).alias("met"))
-    active = stored(members.select("bucket", "doc", "size").join(met, "doc"), "bucket-members")
 
     def shingle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sets = [shingles.view(np.int64) for shingles in shingle_sets(batch.column(1), shingle_words)]
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(sets, pa.list_(pa.int64()))], ["doc", "shingles"])
+            sets = list(shingle_sets(batch.column(1), shingle_words))
+            yield pa.RecordBatch.from_arrays(
+                [batch.column(0), pa.array([x.view(np.int64) for x in sets], pa.list_(pa.int64())),
+                 pa.array([parity_sketch(x) for x in sets], pa.list_(pa.int64()))],
+                ["doc", "shingles", "sketch"],
+            )
 
     wanted = docs.join(met.select("doc"), "doc", "left_semi").dropDuplicates(["doc"])
-    sets = stored(wanted.mapInArrow(shingle, f"doc {id_type}, shingles array<bigint>"), "shingle-sets")
-    links = None
-    while True:
-        centres = (
-            active.groupBy("bucket")
-            .agg(F.max_by(F.struct("doc", "size"), F.struct("met", F.xxhash64("doc"))).alias("centre"))
-            .select("bucket", F.col("centre.doc").alias("centre"), F.col("centre.size").alias("centre_size"))
-        )
-        met_centre = active.join(centres, "bucket").where("doc <> centre")
-        least, most = F.least("size", "centre_size"), F.greatest("size", "centre_size")
-        pairs = met_centre.where(100 * least >= per_cent * most).select("doc", "centre").distinct()
-        shared = F.size(F.array_intersect("shingles", "centre_shingles"))
-        union = F.size("shingles") + F.size("centre_shingles") - shared
-        linked = stored(
-            pairs.join(sets, "doc")
-            .join(sets.select(F.col("doc").alias("centre"), F.col("shingles").alias("centre_shingles")), "centre")
-            .where(100 * shared >= per_cent * union)
-            .select("doc", "centre"),
-            "links",
+    sets = stored(wanted.mapInArrow(shingle, f"doc {id_type}, shingles array<bigint>, sketch array<bigint>"), "shingle-sets")
+
+    def alike(pairs: DataFrame) -> DataFrame:
+        """Those of the pairs ``a, b`` whose full sets are similar enough."""
+        shared = F.size(F.array_intersect("a_set", "b_set"))
+        union = F.size("a_set") + F.size("b_set") - shared
+        both = pairs.join(sets.select(F.col("doc").alias("a"), F.col("shingles").alias("a_set")), "a").join(
+            sets.select(F.col("doc").alias("b"), F.col("shingles").alias("b_set")), "b"
         )
-        if linked.isEmpty():
-            break
-        links = linked if links is None else links.unionByName(linked)
-        left = stored(met_centre.join(linked, ["doc", "centre"], "left_anti").select("bucket", "doc", "size", "met"), "bucket-members")
-        active = stored(left.join(left.groupBy("bucket").count().where("count > 1"), "bucket", "left_semi"), "bucket-members")
-        sets = stored(sets.join(active.select("doc").distinct(), "doc", "left_semi"), "shingle-sets")
+        return stored(both.where(100 * shared >= per_cent * union).select("a", "b"), "links")
+
+    centres = (
+        members.join(met, "doc").groupBy("bucket")
+        .agg(F.max_by(F.struct("doc", "size"), F.struct("met", F.xxhash64("doc"))).alias("centre"))
+        .select("bucket", F.col("centre.doc").alias("b"), F.col("centre.size").alias("b_size"))
+    )
+    least, most = F.least("size", "b_size"), F.greatest("size", "b_size")
+    met_centre = members.join(centres, "bucket").where((F.col("doc") != F.col("b")) & (100 * least >= per_cent * most))
+    stars = alike(met_centre.select(F.col("doc").alias("a"), "b").distinct())
+
+    labels = members.join(components(stars), "doc", "left").select("bucket", "doc", "size", F.coalesce("component", "doc").alias("component"))
+    mixed = labels.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low <> high")
+    apart = stored(labels.join(mixed.select("bucket"), "bucket").join(sets.select("doc", "sketch"), "doc"), "unlinked-members")
+    one, other = (apart.select("bucket", *[F.col(c).alias(f"{side}_{c}") for c in apart.columns if c != "bucket"]) for side in "ab")
+    # Sets that are similar enough differ in at most this share of their shingles.
+    unlike = reduce(add, [F.bit_count(F.col("a_sketch")[i].bitwiseXOR(F.col("b_sketch")[i])) for i in range(_SKETCH_WORDS)])
+    near = (100 + per_cent) * unlike <= (100 - per_cent) * (F.col("a_size") + F.col("b_size"))
+    between = one.join(other, "bucket").where((F.col("a_component") < F.col("b_component")) & near)
+    links = stars.unionByName(alike(between.select(F.col("a_doc").alias("a"), F.col("b_doc").alias("b")).distinct()))
 
     found = classes.select("set_a", "set_b", F.col("first").alias("doc"))
-    if links is None:
-        found = found.withColumn("component_id", F.col("doc"))
-    else:
-        found = found.join(components(links.toDF("a", "b")), "doc", "left").withColumn("component_id", F.coalesce("component", "doc"))
+    found = found.join(components(links), "doc", "left").withColumn("component_id", F.coalesce("component", "doc"))
     component = F.coalesce("component_id", "doc")
     return signed.join(found.select("set_a", "set_b", "component_id"), ["set_a", "set_b"], "left").select(
         F.col("doc").alias("doc_id"),
