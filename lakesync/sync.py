@@ -15,6 +15,7 @@ from __future__ import annotations
 import datetime as dt
 import logging
 from dataclasses import dataclass
+from itertools import accumulate
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -240,18 +241,25 @@ def plan_run(spark: SparkSession, lake: Lake, src, lower, upper, ledger: DataFra
 
 
 def publish_run(spark: SparkSession, lake: Lake, staged: DataFrame, run_id: int, mode: str) -> None:
-    """Apply a staged, prepared window to the lake."""
+    """Apply a staged, prepared window to the lake.
+
+    Merged on write, only the window's keys are folded; pending versions of other keys stay pending.
+    """
     if mode == MERGE_ON_READ:
         lake.append_pending(staged, run_id)
         return
+    spec = lake.spec
     pending = lake.read_pending(spark)
-    pending_ids = _collect_values(pending, lake.spec.batch)
-    incoming = staged.withColumn(lake.spec.batch, F.lit(run_id).cast("long")).select(*PENDING_SCHEMA.fieldNames())
-    if pending_ids:
-        incoming = pending.unionByName(incoming)
+    keys = staged.select(spec.key)
+    incoming = staged.withColumn(spec.batch, F.lit(run_id).cast("long")).select(*PENDING_SCHEMA.fieldNames())
+    # A key's pending versions go into the base with the window's, or they would outlive its delete there.
+    same_keys = pending.join(keys, spec.key, "left_semi")
+    folds_pending = not same_keys.isEmpty()
+    if folds_pending:
+        incoming = incoming.unionByName(same_keys)
     fold_into_base(spark, lake, incoming, run_id)
-    if pending_ids:
-        lake.clear_pending(spark)
+    if folds_pending:
+        lake.replace_pending(pending.join(keys, spec.key, "left_anti"))
 
 
 def compact(spark: SparkSession, lake: Lake) -> set[int]:
@@ -331,19 +339,25 @@ def file_listing(spark: SparkSession, lake: Lake) -> DataFrame:
 def consolidate(spark: SparkSession, lake: Lake) -> DataFrame:
     """Rewrite fragmented base partitions into files of at most ``max_file_bytes``.
 
-    The plan comes from the base's own file listing. Flagged partitions are rewritten by one
-    dynamic partition overwrite after a rebalance on the day: adaptive execution coalesces the
-    small inputs of a day into one task and splits a large day into tasks of its advisory size
-    (64 MiB of shuffle data by default, well under the file limit), so each day ends up with few
-    files of bounded size. Other partitions are not touched. Returns the plan.
+    The plan comes from the base's own file listing. Each flagged partition that has more files than
+    its target is split by a hash of the key into exactly ``target_files`` files, in one dynamic
+    partition overwrite; a partition already at its target is not written again. Returns the plan.
     """
     spec = lake.spec
     # One row per day; kept on the driver because the listing it comes from changes below.
-    planned = consolidation_plan(file_listing(spark, lake), spec)
-    plan = spark.createDataFrame(planned.collect(), planned.schema)
-    flagged = sorted(r.partition_value for r in plan.where("rewrite").select("partition_value").collect())
-    if flagged:
-        rows = lake.read_base(spark).where(F.col(spec.partition).isin(flagged))
-        write_partitioned(rows.select(*BASE_SCHEMA.fieldNames()), lake.base_path, spec.partition, dynamic=True,
-                          compression=lake.compression, rebalance=True)
+    days = consolidation_plan(file_listing(spark, lake), spec)
+    rows = days.collect()
+    plan = spark.createDataFrame(rows, days.schema)
+    due = [r for r in rows if r.rewrite and r.files > r.target_files]
+    if due:
+        starts = accumulate((r.target_files for r in due), initial=0)
+        slots = spark.createDataFrame(
+            [(r.partition_value, start, r.target_files) for r, start in zip(due, starts)],
+            f"{spec.partition} string, _first bigint, _files bigint",
+        )
+        stored = lake.read_base(spark).where(F.col(spec.partition).isin([r.partition_value for r in due]))
+        file_no = (F.col("_first") + F.pmod(F.xxhash64(spec.key), F.col("_files"))).cast("int")
+        split = stored.join(slots, spec.partition).repartitionById(sum(r.target_files for r in due), file_no)
+        write_partitioned(split.select(*BASE_SCHEMA.fieldNames()), lake.base_path, spec.partition, dynamic=True,
+                          compression=lake.compression, rebalance=False)
     return plan

@@ -1,5 +1,6 @@
 """Edge cases of versions, merges, deletes and partitions, on small rows built here."""
 
+import dataclasses
 import datetime as dt
 from decimal import Decimal
 
@@ -16,7 +17,7 @@ from lakesync.sinks.hudi import hudi_options
 from lakesync.sinks.lake import PENDING_SCHEMA, Lake
 from lakesync.sources.source import TableSource
 from lakesync.sources.tables import check_schema
-from lakesync.spec import LAKE_SCHEMA, SOURCE_SCHEMA
+from lakesync.spec import LAKE_SCHEMA, ORDERS, SOURCE_SCHEMA
 
 T0 = dt.datetime(2026, 9, 1, 10, 0)
 CREATED = dt.datetime(2026, 7, 1, 10, 0)
@@ -204,6 +205,10 @@ def _lake_with(spark, rows):
     return lake, out
 
 
+def data_files(spark, lake):
+    return {r.file_path for r in sync.file_listing(spark, lake).collect()}
+
+
 def test_full_load_drops_deleted_rows_and_records_run(spark):
     lake, out = _lake_with(spark, [src_row(1, "1", 0, 1), src_row(2, "2", 1, 2), src_row(3, "3", None, 3)])
     assert set(by_key(lake.read_base(spark))) == {1, 3}
@@ -309,8 +314,39 @@ def test_consolidation_keeps_rows_and_leaves_other_partitions(spark):
     assert sorted(tuple(r) for r in lake.read_base(spark).collect()) == before
     files_after = {r.partition_value: r.n for r in sync.file_listing(spark, lake).groupBy("partition_value")
                    .agg(F.count(F.lit(1)).alias("n")).collect()}
+    targets = {r.partition_value: r.target_files for r in plan.collect()}
     for day in flagged:
-        assert files_after[day] < files_before[day]
+        assert files_after[day] == targets[day] < files_before[day]
+    settled = data_files(spark, lake)
+    sync.consolidate(spark, lake)
+    assert data_files(spark, lake) == settled
+
+
+def test_large_days_are_split_into_their_target_files(spark):
+    small = dataclasses.replace(ORDERS, max_file_bytes=6_000, small_file_bytes=5_000)
+    lake = Lake(new_work_dir(spark, "edge"), small)
+    sync.full_load(spark, lake, TableSource(source_df(spark, [src_row(k, str(k), 0, k) for k in range(300)])))
+    (lake.read_base(spark).repartition(8).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("order_date").parquet(lake.base_path))
+    (day,) = sync.consolidate(spark, lake).collect()
+    assert len(data_files(spark, lake)) == day.target_files > 1
+    assert lake.read_base(spark).count() == 300
+
+
+def test_merge_on_write_leaves_other_days_and_other_pending_keys(spark):
+    other = dt.datetime(2026, 7, 2, 9, 0)
+    first = [src_row(1, "1", 0, 1), src_row(2, "2", 0, 2, created=other)]
+    lake, _ = _lake_with(spark, first)
+    # The overlap reads ten minutes again, which order 2 is older than.
+    second = [src_row(1, "10", 0, 30), src_row(2, "20", 0, 12, created=other)]
+    sync.incremental_run(spark, lake, TableSource(source_df(spark, second)), mode=sync.MERGE_ON_READ)
+    before = data_files(spark, lake)
+    third = [src_row(1, "10", 1, 60), second[1]]
+    sync.incremental_run(spark, lake, TableSource(source_df(spark, third)), mode=sync.MERGE_ON_WRITE)
+    assert {f for f in before if "2026-07-02" in f} == data_files(spark, lake)
+    assert set(by_key(lake.read_pending(spark))) == {2}
+    got = by_key(lake.read_snapshot(spark))
+    assert set(got) == {2} and got[2].amount == Decimal("20.00")
 
 
 def test_hudi_options_map_the_spec():
