@@ -12,8 +12,9 @@ import datetime as dt
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from lakesync.functions import day_partition, is_soft_deleted, money
+from lakesync.functions import day_partition, is_soft_deleted
 from lakesync.operators.versions import (
     base_versions,
     change_versions,
@@ -21,11 +22,7 @@ from lakesync.operators.versions import (
     newest_per_key,
     newest_versions,
 )
-from lakesync.spec import ORDERS, SOURCE_COLUMNS, SOURCE_SCHEMA, TableSpec
-
-# Columns of a stored lake row, partition last.
-LAKE_COLUMNS = SOURCE_COLUMNS + ("ingested_at", "order_date")
-_CARRIED = SOURCE_COLUMNS + ("ingested_at",)
+from lakesync.spec import ORDERS, TableSpec
 
 
 def ingestion_stamp(ingested_at: dt.datetime | None = None):
@@ -36,8 +33,8 @@ def ingestion_stamp(ingested_at: dt.datetime | None = None):
 
 
 def prepare_batch(window: DataFrame, ingested_at: dt.datetime | None = None,
-                  spec: TableSpec = ORDERS, strict_money: bool = True) -> DataFrame:
-    """Shape source rows for the lake: newest row per key, money cast to ``decimal(12,2)``, day
+                  spec: TableSpec = ORDERS) -> DataFrame:
+    """Shape source rows for the lake: newest row per key, columns in their declared types, day
     partition from the creation time, ingestion time. Soft-deleted rows stay; the merge reads the
     flag. Equal change times within one window are broken by a hash of the row, so the result
     does not depend on input order."""
@@ -47,18 +44,21 @@ def prepare_batch(window: DataFrame, ingested_at: dt.datetime | None = None,
         [F.col(spec.change_time).desc(), F.col("_row_hash").desc()],
     ).drop("_row_hash")
     return ranked.select(
-        *[money(c, strict_money).alias(c) if c == "amount" else _declared(ranked, c) for c in SOURCE_COLUMNS],
+        *[_declared(ranked, field) for field in spec.columns],
         ingestion_stamp(ingested_at).alias("ingested_at"),
         day_partition(spec.partition_source).alias(spec.partition),
     )
 
 
-def _declared(rows: DataFrame, column: str) -> Column:
-    """A source column in the lake's declared type; a value that does not fit fails.
+def _declared(rows: DataFrame, field: T.StructField) -> Column:
+    """A source column in the lake's declared type, or nulls if the source lacks it; a value that does
+    not fit fails.
 
     Databases deliver unsigned keys as decimals and flags as booleans.
     """
-    kind = SOURCE_SCHEMA[column].dataType
+    column, kind = field.name, field.dataType
+    if column not in rows.columns:
+        return F.lit(None).cast(kind).alias(column)
     if rows.schema[column].dataType == kind:
         return F.col(column)
     cast = F.col(column).try_cast(kind)
@@ -66,6 +66,12 @@ def _declared(rows: DataFrame, column: str) -> Column:
     return F.when(F.col(column).isNotNull() & cast.isNull(), F.raise_error(message).cast(kind)).otherwise(cast).alias(column)
 
 
+def _stored_columns(spec: TableSpec) -> tuple[list[str], list[str]]:
+    """All columns of a stored row, and those of them that a version carries besides its partition."""
+    columns = spec.lake_schema.fieldNames()
+    return columns, [c for c in columns if c != spec.partition]
+
+
 def merge_into(stored: DataFrame, incoming: DataFrame, spec: TableSpec = ORDERS) -> DataFrame:
     """Kept rows after merging ``incoming`` change rows (with ``batch_id``) into ``stored`` rows.
 
@@ -73,20 +79,15 @@ def merge_into(stored: DataFrame, incoming: DataFrame, spec: TableSpec = ORDERS)
     rows counting as batch 1. A winning soft delete removes the key; a delete of an unknown key or
     an older one does nothing. Output has the lake columns.
     """
+    columns, carried = _stored_columns(spec)
     keys = incoming.select(spec.key).distinct()
-    untouched = drop_deleted(stored.join(keys, spec.key, "left_anti").select(*LAKE_COLUMNS), spec)
+    untouched = drop_deleted(stored.join(keys, spec.key, "left_anti").select(*columns), spec)
     colliding = stored.join(keys, spec.key, "left_semi")
-    history = base_versions(colliding, _CARRIED, spec).unionByName(change_versions(incoming, _CARRIED, spec))
-    winners = drop_deleted(newest_versions(history, spec), spec).select(*LAKE_COLUMNS)
+    history = base_versions(colliding, carried, spec).unionByName(change_versions(incoming, carried, spec))
+    winners = drop_deleted(newest_versions(history, spec), spec).select(*columns)
     return untouched.unionByName(winners)
 
 
-def fold_rows(stored: DataFrame, incoming: DataFrame, spec: TableSpec = ORDERS) -> DataFrame:
-    """Like ``merge_into`` but ranks every row in one top-1 pass; for when most keys collide."""
-    history = base_versions(stored, _CARRIED, spec).unionByName(change_versions(incoming, _CARRIED, spec))
-    return drop_deleted(newest_versions(history, spec), spec).select(*LAKE_COLUMNS)
-
-
 def deleted_marker(df: DataFrame, spec: TableSpec = ORDERS) -> DataFrame:
     """Adds the Boolean delete marker derived from the soft-delete flag."""
     return df.withColumn("deleted", is_soft_deleted(spec.delete_flag))

@@ -12,10 +12,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lakesync.functions import is_soft_deleted, ntz_literal
-from lakesync.spec import ORDERS, PAYLOAD_COLUMNS, TableSpec
+from lakesync.spec import ORDERS, TableSpec
 
-# Columns compared between a source row and its lake row.
-COMPARED_COLUMNS = tuple(c for c in PAYLOAD_COLUMNS if c != "is_deleted")
 
 
 def live_at(source: DataFrame, upper: dt.datetime, spec: TableSpec = ORDERS) -> DataFrame:
@@ -58,18 +56,20 @@ def value_differences(source: DataFrame, kept: DataFrame, upper: dt.datetime,
     that agree.
     """
     in_scope = F.col(spec.change_time) <= ntz_literal(upper)
+    payload = [c for c in spec.columns.fieldNames() if c != spec.key]
+    compared = [c for c in payload if c != spec.delete_flag]
     src = source.select(
         spec.key,
         in_scope.alias("s_in_scope"),
         (in_scope & ~is_soft_deleted(spec.delete_flag)).alias("s_expected"),
-        *[F.col(c).alias(f"s_{c}") for c in PAYLOAD_COLUMNS],
+        *[F.col(c).alias(f"s_{c}") for c in payload],
     )
-    lake = kept.select(spec.key, F.lit(True).alias("l_kept"), *[F.col(c).alias(f"l_{c}") for c in COMPARED_COLUMNS])
+    lake = kept.select(spec.key, F.lit(True).alias("l_kept"), *[F.col(c).alias(f"l_{c}") for c in compared])
     j = src.join(lake, spec.key, "full").where(F.coalesce(F.col("s_in_scope"), F.lit(True)))
     expected = F.coalesce(F.col("s_expected"), F.lit(False))
     kept_col = F.coalesce(F.col("l_kept"), F.lit(False))
     same = F.lit(True)
-    for c in COMPARED_COLUMNS:
+    for c in compared:
         same = same & F.col(f"s_{c}").eqNullSafe(F.col(f"l_{c}"))
     issue = (
         F.when(expected & ~kept_col, F.lit("missing"))

@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lakesync.functions import day_partition, is_soft_deleted
-from lakesync.spec import BASE_BATCH, ORDERS, SOURCE_COLUMNS, TableSpec
+from lakesync.spec import BASE_BATCH, ORDERS, TableSpec
 
 _RN = "_version_rank"
 
@@ -36,7 +36,7 @@ def newest_first(spec: TableSpec = ORDERS) -> list[Column]:
 
 def _wanted(columns: Iterable[str] | None, spec: TableSpec) -> list[str]:
     base = [spec.key, spec.change_time, spec.delete_flag]
-    extra = list(SOURCE_COLUMNS) if columns is None else list(columns)
+    extra = spec.columns.fieldNames() if columns is None else list(columns)
     return list(dict.fromkeys(base + [c for c in extra if c not in (spec.batch, spec.partition)]))
 
 
@@ -93,7 +93,7 @@ def current_lake(base: DataFrame, changes: DataFrame, columns: Iterable[str] | N
 
 def lake_projection(df: DataFrame, spec: TableSpec = ORDERS) -> DataFrame:
     """Source columns followed by the day partition, as the lake stores them."""
-    return df.select(*SOURCE_COLUMNS, spec.partition)
+    return df.select(*spec.columns.fieldNames(), spec.partition)
 
 
 def kept_in_days(base: DataFrame, changes: DataFrame, first_day: str, last_day: str,

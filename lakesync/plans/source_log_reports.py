@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from lakesync.functions import is_soft_deleted
+from lakesync.functions import is_soft_deleted, ntz_epoch_micros, ntz_literal
+from lakesync.operators.ledger import distinct_runs, overlap_lower_bounds
 from lakesync.sources.tables import read_table, table_path
 
 _VALUES = ["customer_id", "city", "category", "amount", "status", "is_deleted", "created_at"]
@@ -47,6 +48,44 @@ SELECT change_day, CAST(added AS decimal(22,2)) AS added, CAST(changed AS decima
 FROM moves
 """
 
+SYNC_HISTORY_REPLAY_SQL = """
+WITH runs AS (SELECT DISTINCT ON (run_id) * FROM sync_ledger),
+windows AS (
+  SELECT r.run_id, r.mode, r.started_at AT TIME ZONE 'UTC' AS started_at, r.watermark AS upper_bound,
+         CASE WHEN r.mode <> 'full' THEN (
+           SELECT arg_max(p.watermark - to_minutes(p.overlap_minutes), p.run_id) FROM runs p
+           WHERE p.run_id < r.run_id AND p.watermark IS NOT NULL) END AS lower_bound
+  FROM runs r),
+pairs AS (
+  SELECT order_id, updated_at, bool_or(coalesce(is_deleted = 1, false)) AS flagged
+  FROM source_log WHERE op <> 'delete' GROUP BY ALL),
+stored AS (
+  SELECT order_id, updated_at, 0 AS slot FROM lake_orders
+  UNION SELECT order_id, updated_at, batch_id FROM order_changes),
+newest AS (SELECT order_id, max(updated_at) AS newest FROM stored GROUP BY ALL),
+gone AS (
+  SELECT p.order_id, p.updated_at, min(e.commit_time) AS gone_at FROM pairs p JOIN source_log e
+  ON e.order_id = p.order_id AND (e.op = 'delete' OR e.updated_at > p.updated_at) GROUP BY ALL),
+judged AS (
+  SELECT w.run_id, CASE
+    WHEN s.order_id IS NOT NULL OR (w.mode = 'full' AND p.flagged) THEN 'captured'
+    WHEN g.gone_at <= w.started_at THEN 'overwritten'
+    WHEN n.newest >= p.updated_at THEN 'late' ELSE 'lost' END AS fate
+  FROM windows w JOIN pairs p ON p.updated_at <= w.upper_bound AND (w.lower_bound IS NULL OR p.updated_at > w.lower_bound)
+  LEFT JOIN stored s ON s.order_id = p.order_id AND s.updated_at = p.updated_at
+    AND s.slot = CASE WHEN w.mode = 'full' THEN 0 ELSE w.run_id END
+  LEFT JOIN gone g ON g.order_id = p.order_id AND g.updated_at = p.updated_at
+  LEFT JOIN newest n ON n.order_id = p.order_id)
+SELECT r.run_id, count(fate) AS changes, count(*) FILTER (fate = 'captured') AS captured,
+       count(*) FILTER (fate = 'overwritten') AS overwritten, count(*) FILTER (fate = 'late') AS late,
+       count(*) FILTER (fate = 'lost') AS lost
+FROM runs r LEFT JOIN judged j ON j.run_id = r.run_id GROUP BY r.run_id
+"""
+
+_FATES = ("captured", "overwritten", "late", "lost")
+_HOUR = 3_600_000_000
+_STORED = 0  # stands for the base table among the batches that hold a version
+
 
 def _log(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The change log without repeated deliveries."""
@@ -97,3 +136,61 @@ def revenue_movement_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
         total(F.when(F.col("new").isNull(), F.col("old"))).alias("removed"),
     )
     return moves.withColumn("net", (F.col("added") + F.col("changed") - F.col("removed")).cast("decimal(22,2)"))
+
+
+def sync_history_replay(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per run, what became of the changes that its window should have read.
+
+    A change is captured by the run's own batch (or by the base, for a full load), overwritten in the
+    source before the run started, caught late by any other run, or lost. Versions meet the windows
+    through the hours that a window covers, so each is compared with the few runs around it only.
+    """
+    log = spark.read.parquet(table_path(tables_dir, "source_log"))
+    base, changes = (read_table(spark, tables_dir, name) for name in ("lake_orders", "order_changes"))
+    ledger = distinct_runs(read_table(spark, tables_dir, "sync_ledger"))
+
+    logged = log.select("order_id", "updated_at", "commit_time", "op", is_soft_deleted("is_deleted").alias("flagged"))
+    stored = base.select("order_id", "updated_at", F.lit(_STORED).cast("long").alias("batch_id")).unionByName(
+        changes.select("order_id", "updated_at", "batch_id")
+    )
+    is_delete = F.col("op") == "delete"
+    versions = logged.unionByName(stored, allowMissingColumns=True).groupBy("order_id", "updated_at").agg(
+        F.min("commit_time").alias("committed"),
+        F.min(F.when(is_delete, F.col("commit_time"))).alias("removed"),
+        F.coalesce(F.max(~is_delete), F.lit(False)).alias("changed"),
+        F.coalesce(F.max(~is_delete & F.col("flagged")), F.lit(False)).alias("flagged"),
+        F.collect_set("batch_id").alias("batches"),
+    )
+    order = Window.partitionBy("order_id")
+    newer = order.orderBy(F.desc("updated_at")).rowsBetween(Window.unboundedPreceding, -1)
+    versions = versions.select(
+        "updated_at", "changed", "flagged", "batches",
+        ntz_epoch_micros(F.least(F.min("committed").over(newer), F.min("removed").over(order))).alias("gone_at"),
+        F.max(F.when(F.size("batches") > 0, F.col("updated_at"))).over(order).alias("newest_stored"),
+        F.floor(ntz_epoch_micros("updated_at") / _HOUR).alias("hour"),
+    ).where("changed")
+
+    first = log.agg(F.min("updated_at")).first()[0]
+    whole = F.col("mode") == "full"
+    windows = ledger.join(overlap_lower_bounds(ledger), "run_id").where("upper_bound is not null").select(
+        "run_id", whole.alias("whole"), F.unix_micros("started_at").alias("started"), "upper_bound",
+        F.when(~whole, F.col("lower_bound")).alias("lower_bound"),
+    )
+    start = F.floor(ntz_epoch_micros(F.coalesce("lower_bound", ntz_literal(first))) / _HOUR)
+    end = F.floor(ntz_epoch_micros("upper_bound") / _HOUR)
+    windows = windows.withColumn("hour", F.explode(F.when(start <= end, F.sequence(start, F.greatest(start, end)))))
+
+    inside = (F.col("updated_at") <= F.col("upper_bound")) & (
+        F.col("lower_bound").isNull() | (F.col("updated_at") > F.col("lower_bound"))
+    )
+    slot = F.when(F.col("whole"), F.lit(_STORED).cast("long")).otherwise(F.col("run_id"))
+    fate = (
+        F.when(F.array_contains("batches", slot) | (F.col("whole") & F.col("flagged")), "captured")
+        .when(F.col("gone_at") <= F.col("started"), "overwritten")
+        .when(F.col("newest_stored") >= F.col("updated_at"), "late")
+        .otherwise("lost")
+    )
+    counts = versions.join(windows, "hour").where(inside).withColumn("fate", fate).groupBy("run_id").agg(
+        F.count("*").alias("changes"), *[F.count_if(F.col("fate") == name).alias(name) for name in _FATES]
+    )
+    return ledger.select("run_id").join(counts, "run_id", "left").na.fill(0)

@@ -20,6 +20,12 @@ def streaming_upsert_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
                             _paths(spark, "stream-upsert"))
 
 
+def change_log_to_lake(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Lake state after following the source's change log, hard deletes and late commits included."""
+    return S.apply_change_log(spark, table_path(tables_dir, "lake_orders"), table_path(tables_dir, "source_log"),
+                              _paths(spark, "stream-log"))
+
+
 def streaming_revenue_by_city(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Revenue by city over the streamed lake state."""
     return S.revenue_by_city(spark, table_path(tables_dir, "lake_orders"), table_path(tables_dir, "order_changes"),
@@ -46,6 +52,16 @@ def streaming_change_counts_hourly(spark: SparkSession, tables_dir: str) -> Data
     return S.change_counts_hourly(spark, table_path(tables_dir, "order_changes"), _paths(spark, "stream-hourly"))
 
 
+CHANGE_LOG_TO_LAKE_SQL = """
+WITH newest AS (SELECT * FROM source_log QUALIFY row_number() OVER (PARTITION BY order_id ORDER BY log_pos DESC) = 1)
+SELECT order_id, customer_id, city, category, amount, status, is_deleted, created_at, updated_at,
+       strftime(created_at, '%Y-%m-%d') AS order_date
+FROM newest WHERE op <> 'delete' AND is_deleted IS DISTINCT FROM 1
+UNION ALL
+SELECT order_id, customer_id, city, category, amount, status, is_deleted, created_at, updated_at, order_date
+FROM lake_orders WHERE is_deleted IS DISTINCT FROM 1 AND order_id NOT IN (SELECT order_id FROM newest)
+"""
+
 STREAMING_ORDER_STATUS_SQL = """
 SELECT order_id, status, is_deleted, updated_at, batch_id FROM (
   SELECT *, row_number() OVER (PARTITION BY order_id ORDER BY updated_at DESC, batch_id DESC) AS rn FROM order_changes)

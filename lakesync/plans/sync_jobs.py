@@ -98,6 +98,22 @@ def repair_lake_from_source(spark: SparkSession, tables_dir: str) -> DataFrame:
     return lake.read_snapshot(spark).select(*SOURCE_COLUMNS, "order_date")
 
 
+def refile_misplaced_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Move stored orders under a wrong day to the partition of their creation day; returns the base."""
+    lake = Lake(new_work_dir(spark, "refile"))
+    lake.import_tables(spark, read_table(spark, tables_dir, "lake_orders"))
+    sync.refile(spark, lake)
+    return synced_rows(lake.read_base(spark))
+
+
+# The base with every order under its creation day.
+REFILE_MISPLACED_ORDERS_SQL = """
+SELECT order_id, customer_id, city, category, amount, status, is_deleted, created_at, updated_at,
+       strftime(created_at, '%Y-%m-%d') AS order_date, ingested_at
+FROM lake_orders
+"""
+
+
 def lake_file_listing(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per day partition of a freshly loaded lake: data files, bytes and rows, from Parquet file
     metadata (the listing ``sync.consolidate`` plans from)."""

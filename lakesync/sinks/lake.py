@@ -26,17 +26,8 @@ from pyspark.sql import types as T
 from lakesync.operators.merge import merge_into
 from lakesync.operators.versions import kept_in_days
 from lakesync.sinks.partitions import clear_partitions, write_partitioned
-from lakesync.spec import LAKE_SCHEMA, LEDGER_SCHEMA, ORDERS, SOURCE_SCHEMA, TableSpec
-
-BASE_SCHEMA = LAKE_SCHEMA
-PENDING_SCHEMA = T.StructType(
-    SOURCE_SCHEMA.fields
-    + [
-        T.StructField("ingested_at", T.TimestampType()),
-        T.StructField("order_date", T.StringType()),
-        T.StructField("batch_id", T.LongType()),
-    ]
-)
+from lakesync.spec import LEDGER_SCHEMA, ORDERS, TableSpec
+
 VERSION_SCHEMA = T.StructType(
     [
         T.StructField("version", T.LongType()),
@@ -130,16 +121,16 @@ class Lake:
     def exists(self, spark: SparkSession) -> bool:
         try:
             self._read(spark, self.ledger_path, LEDGER_SCHEMA)
-            self._read(spark, self.base_path, BASE_SCHEMA)
+            self._read(spark, self.base_path, self.spec.lake_schema)
             return True
         except MissingLake:
             return False
 
     def read_base(self, spark: SparkSession) -> DataFrame:
-        return self._read(spark, self.base_path, BASE_SCHEMA)
+        return self._read(spark, self.base_path, self.spec.lake_schema)
 
     def read_pending(self, spark: SparkSession) -> DataFrame:
-        return self._read(spark, self.pending_path, PENDING_SCHEMA)
+        return self._read(spark, self.pending_path, self.spec.pending_schema)
 
     def read_ledger(self, spark: SparkSession) -> DataFrame:
         """Ledger rows; runs validated after their commit carry the validation status."""
@@ -166,19 +157,19 @@ class Lake:
 
     def read_days(self, spark: SparkSession, first_day: str, last_day: str) -> DataFrame:
         """Kept rows of the days ``[first_day, last_day]``; base partitions outside are not read."""
-        cols = list(SOURCE_SCHEMA.fieldNames()) + ["ingested_at"]
+        cols = self.spec.columns.fieldNames() + ["ingested_at"]
         rows = kept_in_days(self.read_base(spark), self.read_pending(spark), first_day, last_day, cols, self.spec)
-        return rows.select(*BASE_SCHEMA.fieldNames())
+        return rows.select(*self.spec.lake_schema.fieldNames())
 
     def read_snapshot(self, spark: SparkSession) -> DataFrame:
         """The snapshot with the stored lake columns."""
-        return self.snapshot(spark).select(*BASE_SCHEMA.fieldNames())
+        return self.snapshot(spark).select(*self.spec.lake_schema.fieldNames())
 
     # -- writes ---------------------------------------------------------------------------------
 
     def create(self, spark: SparkSession) -> None:
         """Create an empty lake (empty base, pending batches, ledger and validations)."""
-        self.replace_base(spark.createDataFrame([], BASE_SCHEMA))
+        self.replace_base(spark.createDataFrame([], self.spec.lake_schema))
         spark.createDataFrame([], LEDGER_SCHEMA).write.mode("overwrite").parquet(self.ledger_path)
         spark.createDataFrame([], VALIDATION_SCHEMA).write.mode("overwrite").parquet(self.validations_path)
 
@@ -190,7 +181,7 @@ class Lake:
         """
         if pending is not None:
             pending = pending.select(
-                *SOURCE_SCHEMA.fieldNames(),
+                *self.spec.columns.fieldNames(),
                 F.col("extracted_at").alias("ingested_at"),
                 F.col(self.spec.partition_source).cast("date").cast("string").alias(self.spec.partition),
                 self.spec.batch,
@@ -227,8 +218,8 @@ class Lake:
         """
         spark = rows.sparkSession
         base = f"{self.root}/base/{uuid.uuid4().hex[:12]}"
-        write_partitioned(rows.select(*BASE_SCHEMA.fieldNames()), base, self.spec.partition, compression=self.compression)
-        self._publish(spark, base, self._new_pending(spark.createDataFrame([], PENDING_SCHEMA) if pending is None else pending))
+        write_partitioned(rows.select(*self.spec.lake_schema.fieldNames()), base, self.spec.partition, compression=self.compression)
+        self._publish(spark, base, self._new_pending(spark.createDataFrame([], self.spec.pending_schema) if pending is None else pending))
 
     def publish_base_partitions(self, spark: SparkSession, rows: DataFrame, touched: set[str]) -> set[str]:
         """Replace the ``touched`` base partitions by ``rows``; partitions of ``touched`` that get
@@ -240,33 +231,33 @@ class Lake:
         ``rows`` keep their files. The written partition values are observed during the write.
         """
         seen = Observation(f"publish_{uuid.uuid4().hex[:8]}")
-        observed = rows.select(*BASE_SCHEMA.fieldNames()).observe(
+        observed = rows.select(*self.spec.lake_schema.fieldNames()).observe(
             seen, F.collect_set(self.spec.partition).alias("days")
         )
         write_partitioned(observed, self.base_path, self.spec.partition, dynamic=True, compression=self.compression)
         present = _observed_days(seen, rows)
         emptied = set(touched) - present
-        clear_partitions(spark, self.base_path, BASE_SCHEMA, self.spec.partition, emptied)
+        clear_partitions(spark, self.base_path, self.spec.lake_schema, self.spec.partition, emptied)
         return emptied
 
     def _new_pending(self, rows: DataFrame) -> str:
         """Write pending rows to a new folder, which no reader uses yet."""
         path = f"{self.root}/pending/{uuid.uuid4().hex[:12]}"
-        rows.select(*PENDING_SCHEMA.fieldNames()).write.option("compression", self.compression).parquet(path)
+        rows.select(*self.spec.pending_schema.fieldNames()).write.option("compression", self.compression).parquet(path)
         return path
 
     def append_pending(self, batch: DataFrame, run_id: int) -> None:
         """Record a prepared batch as pending batch ``run_id``."""
-        rows = batch.select(*[c for c in PENDING_SCHEMA.fieldNames() if c != self.spec.batch]).withColumn(
+        rows = batch.select(*[c for c in self.spec.pending_schema.fieldNames() if c != self.spec.batch]).withColumn(
             self.spec.batch, F.lit(run_id).cast("long")
         )
-        rows.select(*PENDING_SCHEMA.fieldNames()).write.mode("append").option("compression", self.compression).parquet(
+        rows.select(*self.spec.pending_schema.fieldNames()).write.mode("append").option("compression", self.compression).parquet(
             self.pending_path
         )
 
     def clear_pending(self, spark: SparkSession) -> None:
         """Drop every pending batch."""
-        self.replace_pending(spark.createDataFrame([], PENDING_SCHEMA))
+        self.replace_pending(spark.createDataFrame([], self.spec.pending_schema))
 
     def replace_pending(self, rows: DataFrame) -> None:
         """Replace all pending rows by ``rows``; the old ones stay readable until the write is complete."""

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import types as T
 
@@ -48,6 +48,16 @@ CHANGES_SCHEMA = T.StructType(
     ]
 )
 
+# The source's own change log, without the values before each change.
+SOURCE_LOG_SCHEMA = T.StructType(
+    SOURCE_SCHEMA.fields
+    + [
+        T.StructField("log_pos", T.LongType()),
+        T.StructField("op", T.StringType()),
+        T.StructField("commit_time", T.TimestampNTZType()),
+    ]
+)
+
 LAKE_SCHEMA = T.StructType(
     SOURCE_SCHEMA.fields
     + [
@@ -107,8 +117,11 @@ class TableSpec:
     """Names the column roles of a replicated table.
 
     ``key`` identifies a row, ``change_time`` is bumped by the source on every change and is the
-    version, ``delete_flag`` marks soft deletes (deleted exactly when it equals 1), and
+    version, ``delete_flag`` marks soft deletes (deleted exactly when it equals 1 or is true), and
     ``partition`` is the day partition derived from the immutable ``partition_source``.
+
+    ``columns`` are the source's columns with the types the lake stores. The source may lack those
+    named in ``optional``, such as a column it gained later; rows read without them hold null there.
     """
 
     table_name: str = "shop.orders"
@@ -125,6 +138,20 @@ class TableSpec:
     compact_every: int = 3
     max_file_bytes: int = 128 * 1024 * 1024
     small_file_bytes: int = 100 * 1024 * 1024
+    columns: T.StructType = field(default_factory=lambda: SOURCE_SCHEMA)
+    optional: tuple[str, ...] = ()
+
+    @property
+    def lake_schema(self) -> T.StructType:
+        """Columns of a stored row, partition last."""
+        return T.StructType(
+            [*self.columns.fields, T.StructField("ingested_at", T.TimestampType()), T.StructField(self.partition, T.StringType())]
+        )
+
+    @property
+    def pending_schema(self) -> T.StructType:
+        """Columns of a row of a change batch that is not yet in the base."""
+        return T.StructType([*self.lake_schema.fields, T.StructField(self.batch, T.LongType())])
 
 
 ORDERS = TableSpec()

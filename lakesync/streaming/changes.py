@@ -1,7 +1,8 @@
 """Streaming jobs over change rows: upsert, latest status, deletes feed, dedup and hourly counts.
 
-All of them keep, per key, the greatest version seen so far - a stateful streaming aggregation
-(``max`` over a struct that starts with the ordering columns). The maximum is commutative, so the
+Upserts append what arrives and merge it with the base table on read. The others keep, per key, the
+greatest version seen so far - a stateful streaming aggregation (``max`` over a struct that starts with
+the ordering columns). The maximum is commutative, so the
 final state does not depend on how rows are split into micro-batches or in which order they
 arrive, and Spark keeps the per-key state in the checkpoint.
 
@@ -15,12 +16,14 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from lakesync.functions import day_partition, is_soft_deleted, ntz_epoch_micros, ntz_hour
-from lakesync.spec import BASE_BATCH, CHANGES_SCHEMA, LAKE_SCHEMA, MONEY_SUM, SOURCE_COLUMNS
+from lakesync.operators.versions import current_lake, drop_deleted, lake_projection, newest_per_key
+from lakesync.spec import BASE_BATCH, CHANGES_SCHEMA, LAKE_SCHEMA, MONEY_SUM, SOURCE_COLUMNS, SOURCE_LOG_SCHEMA
 
 _EPOCH = "_epoch"
 
@@ -98,17 +101,36 @@ def run_to_log(updates: DataFrame, paths: StreamPaths, query_name: str | None =
     return query
 
 
-def read_log(spark: SparkSession, paths: StreamPaths, keys: Sequence[str], schema: T.StructType) -> DataFrame:
-    """The current state in the log: per key, the row of its newest epoch."""
-    log_schema = T.StructType(list(schema.fields) + [T.StructField(_EPOCH, T.LongType())])
+def log_newest(rows: DataFrame, paths: StreamPaths, keys: Sequence[str], order: Sequence[str],
+               payload: Sequence[str]) -> None:
+    """Append the newest row per key of every micro-batch to the log, until all present files are read.
+
+    No state is kept: whoever reads the log picks the newest row over all batches.
+    """
+    def write(batch: DataFrame, epoch_id: int) -> None:
+        _write_epoch(paths.log)(newest_by_key(batch, keys, order, payload), epoch_id)
+
+    query = (
+        rows.writeStream.option("checkpointLocation", paths.checkpoint)
+        .foreachBatch(write).trigger(availableNow=True).start()
+    )
+    query.awaitTermination()
+
+
+def log_rows(spark: SparkSession, paths: StreamPaths, schema: T.StructType) -> DataFrame:
+    """All rows of the log with their epoch; none before the first micro-batch."""
+    schema = T.StructType([*schema.fields, T.StructField(_EPOCH, T.LongType())])
     try:
-        rows = spark.read.schema(log_schema).parquet(paths.log)
-    except Exception as e:
+        return spark.read.schema(schema).parquet(paths.log)
+    except AnalysisException as e:
         if "PATH_NOT_FOUND" not in str(e):
             raise
         return spark.createDataFrame([], schema)
-    w = Window.partitionBy(*keys).orderBy(F.col(_EPOCH).desc())
-    return rows.withColumn("_rn", F.row_number().over(w)).where("_rn = 1").drop("_rn", _EPOCH)
+
+
+def read_log(spark: SparkSession, paths: StreamPaths, keys: Sequence[str], schema: T.StructType) -> DataFrame:
+    """The current state in the log: per key, the row of its newest epoch."""
+    return newest_per_key(log_rows(spark, paths, schema), keys, [F.col(_EPOCH).desc()]).drop(_EPOCH)
 
 
 # -- the jobs ------------------------------------------------------------------------------------
@@ -130,19 +152,33 @@ def lake_state_updates(base_stream: DataFrame, change_stream: DataFrame) -> Data
     return newest_by_key(base.unionByName(changes), ["order_id"], ["updated_at", "batch_id"], _LAKE_PAYLOAD)
 
 
-def read_lake_state(spark: SparkSession, paths: StreamPaths) -> DataFrame:
-    """Kept orders of the streamed lake state, with the lake columns."""
-    state = read_log(spark, paths, ["order_id"], _UPSERT_STATE)
-    return state.where(~is_soft_deleted("is_deleted")).select(*SOURCE_COLUMNS, "order_date")
-
-
 def upsert_changes(spark: SparkSession, base_path: str, changes_path: str, paths: StreamPaths,
                    max_files_per_trigger: int | None = None) -> DataFrame:
-    """Upsert the change stream into a lake state that starts from the base table's rows."""
-    base = stream_parquet(spark, base_path, LAKE_SCHEMA)
+    """Upsert the change stream into the lake; returns the kept orders.
+
+    Changes are only appended as they arrive; the base table stays where it is and is merged with them
+    on read, so neither takes room in streaming state.
+    """
     changes = read_change_stream(spark, changes_path, max_files_per_trigger)
-    run_to_log(lake_state_updates(base, changes), paths)
-    return read_lake_state(spark, paths)
+    payload = [c for c in SOURCE_COLUMNS if c not in ("order_id", "updated_at")]
+    log_newest(changes, paths, ["order_id"], ["updated_at", "batch_id"], payload)
+    base = spark.read.schema(LAKE_SCHEMA).parquet(base_path)
+    return lake_projection(current_lake(base, log_rows(spark, paths, CHANGES_SCHEMA)))
+
+
+def apply_change_log(spark: SparkSession, base_path: str, log_path: str, paths: StreamPaths,
+                     max_files_per_trigger: int | None = None) -> DataFrame:
+    """Follow the source's own change log; returns the kept orders.
+
+    The last log entry of an order decides, whatever the base table holds, so removals without a trace
+    in the source and late commits count too. Orders without entries keep their stored row.
+    """
+    entries = stream_parquet(spark, log_path, SOURCE_LOG_SCHEMA, max_files_per_trigger)
+    log_newest(entries, paths, ["order_id"], ["log_pos"], ["op", *[c for c in SOURCE_COLUMNS if c != "order_id"]])
+    newest = newest_per_key(log_rows(spark, paths, SOURCE_LOG_SCHEMA), ["order_id"], [F.col("log_pos").desc()])
+    logged = newest.where("op <> 'delete'").withColumn("order_date", day_partition("created_at"))
+    stored = spark.read.schema(LAKE_SCHEMA).parquet(base_path).join(newest.select("order_id"), "order_id", "left_anti")
+    return drop_deleted(lake_projection(stored).unionByName(lake_projection(logged)))
 
 
 def _contribution(state: DataFrame, sign: int) -> DataFrame:

@@ -23,12 +23,12 @@ from pyspark.sql import functions as F
 from lakesync.functions import day_partition, is_soft_deleted
 from lakesync.operators.files import consolidation_plan
 from lakesync.operators.ledger import committed_runs, last_bookmark, next_run_id
-from lakesync.operators.merge import LAKE_COLUMNS, ingestion_stamp, merge_into, prepare_batch
+from lakesync.operators.merge import ingestion_stamp, merge_into, prepare_batch
 from lakesync.operators.reconcile import value_differences
-from lakesync.sinks.lake import BASE_SCHEMA, PENDING_SCHEMA, Lake
+from lakesync.sinks.lake import Lake
 from lakesync.sinks.partitions import write_partitioned
 from lakesync.sources.source import bind
-from lakesync.spec import SOURCE_COLUMNS
+from lakesync.spec import TableSpec
 
 log = logging.getLogger(__name__)
 
@@ -77,11 +77,11 @@ class SchemaDrift(ValueError):
     """The source's columns differ from the lake's; the run stops before writing."""
 
 
-def check_source_columns(window: DataFrame) -> None:
-    """Stop the run when the source gained or lost columns, naming them."""
+def check_source_columns(window: DataFrame, spec: TableSpec) -> None:
+    """Stop the run when the source gained or lost columns that the spec does not allow for, naming them."""
     got = {c.lower() for c in window.columns}
-    want = set(SOURCE_COLUMNS)
-    added, removed = sorted(got - want), sorted(want - got)
+    want = {c.lower() for c in spec.columns.fieldNames()}
+    added, removed = sorted(got - want), sorted(want - got - {c.lower() for c in spec.optional})
     if added or removed:
         raise SchemaDrift(f"source columns changed: added {added}, removed {removed}")
 
@@ -115,7 +115,7 @@ def full_load(spark: SparkSession, lake: Lake, source, ingested_at: dt.datetime
     run_id = next_run_id(lake.read_ledger(spark), lake.read_pending(spark).select(lake.spec.batch))
     stats = src.window_stats(None, upper)
     window = src.read_window(None, upper, stats)
-    check_source_columns(window)
+    check_source_columns(window, lake.spec)
     staged, rows, deletes = stage_window(lake, window, run_id, ingested_at)
     lake.replace_base(staged.where(~is_soft_deleted(lake.spec.delete_flag)))
     lake.commit_run(spark, run_id, "full", started, upper)
@@ -236,7 +236,7 @@ def plan_run(spark: SparkSession, lake: Lake, src, lower, upper, ledger: DataFra
     run_id = next_run_id(ledger, lake.read_pending(spark).select(lake.spec.batch))
     stats = src.window_stats(lower, upper)
     window = src.read_window(lower, upper, stats)
-    check_source_columns(window)
+    check_source_columns(window, lake.spec)
     return PlannedRun(run_id, lower, upper, stats.rows, window)
 
 
@@ -251,7 +251,7 @@ def publish_run(spark: SparkSession, lake: Lake, staged: DataFrame, run_id: int,
     spec = lake.spec
     pending = lake.read_pending(spark)
     keys = staged.select(spec.key)
-    incoming = staged.withColumn(spec.batch, F.lit(run_id).cast("long")).select(*PENDING_SCHEMA.fieldNames())
+    incoming = staged.withColumn(spec.batch, F.lit(run_id).cast("long")).select(*spec.pending_schema.fieldNames())
     # A key's pending versions go into the base with the window's, or they would outlive its delete there.
     same_keys = pending.join(keys, spec.key, "left_semi")
     folds_pending = not same_keys.isEmpty()
@@ -303,10 +303,10 @@ def repair_from_source(spark: SparkSession, lake: Lake, source: DataFrame,
     keys = issues.select(spec.key)
     replacement = issues.where(F.col("issue") != "extra").select(
         spec.key,
-        *[F.col(f"s_{c}").alias(c) for c in SOURCE_COLUMNS if c != spec.key],
+        *[F.col(f"s_{c}").alias(c) for c in spec.columns.fieldNames() if c != spec.key],
     )
     replacement = replacement.select(
-        *SOURCE_COLUMNS,
+        *spec.columns.fieldNames(),
         ingestion_stamp(ingested_at).alias("ingested_at"),
         day_partition(spec.partition_source).alias(spec.partition),
     )
@@ -315,7 +315,7 @@ def repair_from_source(spark: SparkSession, lake: Lake, source: DataFrame,
     if touched:
         kept = base.where(F.col(spec.partition).isin(sorted(touched))).join(keys, spec.key, "left_anti")
         lake.publish_base_partitions(
-            spark, kept.select(*LAKE_COLUMNS).unionByName(replacement.select(*LAKE_COLUMNS)), touched
+            spark, kept.unionByName(replacement), touched
         )
     if not pending.join(keys, spec.key, "left_semi").isEmpty():
         lake.replace_pending(lake.stage(pending.join(keys, spec.key, "left_anti"), run_id, "pending"))
@@ -324,6 +324,24 @@ def repair_from_source(spark: SparkSession, lake: Lake, source: DataFrame,
     return run_id, issues.select(spec.key, "issue")
 
 
+def refile(spark: SparkSession, lake: Lake) -> set[str]:
+    """Move base rows stored under a wrong day into the partition of their creation day.
+
+    Misplaced rows are found from the creation time and the partition value alone. Only partitions
+    that hold or receive one are rewritten, and those left without rows are removed; pending batches
+    stay as they are. Returns the days concerned, none when every row is in its place.
+    """
+    partition = lake.spec.partition
+    base = lake.read_base(spark)
+    day = day_partition(lake.spec.partition_source)
+    moves = base.select(partition, day.alias("day")).where(~F.col(partition).eqNullSafe(F.col("day")))
+    touched = _collect_values(moves.select(F.explode(F.array(partition, "day")).alias(partition)), partition)
+    if touched:
+        rows = base.where(F.col(partition).isin(sorted(touched))).withColumn(partition, day)
+        lake.publish_base_partitions(spark, rows, touched)
+    return touched
+
+
 def file_listing(spark: SparkSession, lake: Lake) -> DataFrame:
     """The base's data files with partition, size and row count, from Parquet file metadata."""
     base = lake.read_base(spark)
@@ -358,6 +376,6 @@ def consolidate(spark: SparkSession, lake: Lake) -> DataFrame:
         stored = lake.read_base(spark).where(F.col(spec.partition).isin([r.partition_value for r in due]))
         file_no = (F.col("_first") + F.pmod(F.xxhash64(spec.key), F.col("_files"))).cast("int")
         split = stored.join(slots, spec.partition).repartitionById(sum(r.target_files for r in due), file_no)
-        write_partitioned(split.select(*BASE_SCHEMA.fieldNames()), lake.base_path, spec.partition, dynamic=True,
+        write_partitioned(split.select(*spec.lake_schema.fieldNames()), lake.base_path, spec.partition, dynamic=True,
                           compression=lake.compression, rebalance=False)
     return plan

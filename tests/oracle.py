@@ -10,7 +10,8 @@ import os
 import duckdb
 import pandas as pd
 
-TABLES = ("source_orders", "order_changes", "lake_orders", "sync_ledger", "lake_files", "column_catalog", "source_log")
+TABLES = ("source_orders", "order_changes", "lake_orders", "sync_ledger", "lake_files", "column_catalog", "source_log",
+          "parcels_at_load", "source_parcels")
 
 
 def duck(tables_dir: str) -> duckdb.DuckDBPyConnection:

@@ -7,6 +7,7 @@ from decimal import Decimal
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from lakesync import sync
 from lakesync.functions import day_partition, is_soft_deleted, money, ntz_hour, ntz_millis_between, text_to_timestamp, timestamp_text
@@ -14,10 +15,10 @@ from lakesync.operators.merge import merge_into, prepare_batch
 from lakesync.operators.versions import current_lake, newest_per_key, newest_first
 from lakesync.session import new_work_dir
 from lakesync.sinks.hudi import hudi_options
-from lakesync.sinks.lake import PENDING_SCHEMA, Lake
+from lakesync.sinks.lake import Lake
 from lakesync.sources.source import TableSource
 from lakesync.sources.tables import check_schema
-from lakesync.spec import LAKE_SCHEMA, ORDERS, SOURCE_SCHEMA
+from lakesync.spec import LAKE_SCHEMA, ORDERS, SOURCE_SCHEMA, TableSpec
 
 T0 = dt.datetime(2026, 9, 1, 10, 0)
 CREATED = dt.datetime(2026, 7, 1, 10, 0)
@@ -44,7 +45,7 @@ def lake_rows(spark, rows):
 
 def pending_rows(spark, rows, batch):
     out = [r + (dt.datetime(2026, 9, 2, tzinfo=dt.timezone.utc), r[7].strftime("%Y-%m-%d"), batch) for r in rows]
-    return spark.createDataFrame(out, PENDING_SCHEMA)
+    return spark.createDataFrame(out, ORDERS.pending_schema)
 
 
 def by_key(df):
@@ -392,3 +393,61 @@ def test_schema_drift_stops_the_run(spark, change):
     with pytest.raises(sync.SchemaDrift, match="coupon_code" if change == "added" else "category"):
         sync.incremental_run(spark, lake, TableSource(df))
     assert lake.read_ledger(spark).count() == 1 and lake.read_pending(spark).count() == 0
+
+
+BERTHS = TableSpec(
+    table_name="port.berths", key="berth", change_time="seen", delete_flag="closed", partition_source="opened",
+    partition="opened_day", optional=("depth",),
+    columns=T.StructType([
+        T.StructField("berth", T.LongType()),
+        T.StructField("quay", T.StringType()),
+        T.StructField("closed", T.BooleanType()),
+        T.StructField("opened", T.TimestampNTZType()),
+        T.StructField("seen", T.TimestampNTZType()),
+        T.StructField("depth", T.DoubleType()),
+    ]),
+)
+
+
+def berths(spark, rows, more=""):
+    """Harbour berths as a database delivers them, with an unsigned key (made up for these tests)."""
+    kinds = "berth decimal(20,0), quay string, closed boolean, opened timestamp_ntz, seen timestamp_ntz"
+    return TableSource(spark.createDataFrame(rows, kinds + more), BERTHS)
+
+
+@pytest.mark.parametrize("mode", [sync.MERGE_ON_WRITE, sync.MERGE_ON_READ])
+def test_another_table_from_its_spec(spark, mode):
+    lake = Lake(new_work_dir(spark, "berths"), BERTHS)
+    sync.full_load(spark, lake, berths(spark, [
+        (Decimal(4), "north", None, CREATED, T0), (Decimal(5), "north", False, CREATED, T0), (Decimal(6), "west", True, CREATED, T0),
+    ]))
+    later = T0 + dt.timedelta(minutes=4)
+    changed = [(Decimal(5), "north", True, CREATED, later, 9.5), (Decimal(7), "east", False, T0, later, 12.0)]
+    outcome = sync.incremental_run(spark, lake, berths(spark, changed, ", depth double"), mode=mode)
+    got = {r.berth: (r.quay, r.depth, r.opened_day) for r in lake.read_snapshot(spark).collect()}
+    assert got == {4: ("north", None, "2026-07-01"), 7: ("east", 12.0, "2026-09-01")}
+    assert outcome.watermark == later
+
+    with pytest.raises(sync.SchemaDrift, match="tide"):
+        sync.incremental_run(spark, lake, berths(spark, changed, ", tide double"), mode=mode)
+    too_large = berths(spark, [(Decimal(2**63), "south", False, CREATED, later + dt.timedelta(minutes=1))])
+    with pytest.raises(PySparkException, match="berth does not fit bigint"):
+        sync.incremental_run(spark, lake, too_large, mode=mode)
+
+
+def test_refiling_rewrites_only_the_days_concerned(spark):
+    lake = Lake(new_work_dir(spark, "misplaced"))
+    days = [dt.datetime(2026, 7, d, 22) for d in (1, 2, 3)]
+    stored = lake_rows(spark, [src_row(k, "3", 0, 0, created=days[k % 3]) for k in range(9)])
+    wrong = F.when(F.col("order_id").isin(0, 3, 6), F.lit("2026-07-09")).when(F.col("order_id") == 1, F.lit("2026-07-01"))
+    lake.create(spark)
+    lake.replace_base(stored.withColumn("order_date", F.coalesce(wrong, "order_date")))
+
+    def files(day):
+        return set(lake.read_base(spark).where(F.col("order_date") == day).select("_metadata.file_path").distinct().toPandas().file_path)
+
+    untouched = files("2026-07-03")
+    assert sync.refile(spark, lake) == {"2026-07-01", "2026-07-02", "2026-07-09"}
+    assert files("2026-07-03") == untouched and not files("2026-07-09")
+    assert {r.order_id: r.order_date for r in lake.read_base(spark).collect()} == {k: f"2026-07-0{k % 3 + 1}" for k in range(9)}
+    assert sync.refile(spark, lake) == set()

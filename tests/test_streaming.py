@@ -116,3 +116,14 @@ def test_dedup_with_a_horizon_keeps_versions_in_time(spark, split):
     tables, changes = split
     df = S.dedup_changes(spark, changes, _paths(), state_horizon="400 days")
     assert_same(df, duck(tables), SJ.STREAMING_DEDUP_CHANGES_SQL)
+
+
+def test_change_log_resumes_without_losing_or_repeating_entries(spark, data_root):
+    tables = f"{data_root}/odd"
+    base, log = table_path(tables, "lake_orders"), spark.read.parquet(table_path(tables, "source_log"))
+    arriving, paths = tempfile.mkdtemp(prefix="log-"), _paths()
+    for part in (2, 0, 1):  # out of order, with a new run of the stream after each delivery
+        log.where(F.pmod(F.xxhash64("log_pos"), F.lit(3)) == part).coalesce(2).write.mode("append").parquet(arriving)
+        log.limit(5).write.mode("append").parquet(arriving)
+        got = S.apply_change_log(spark, base, arriving, paths, max_files_per_trigger=1)
+    assert_same(got, duck(tables), SJ.CHANGE_LOG_TO_LAKE_SQL)

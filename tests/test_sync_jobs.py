@@ -84,3 +84,9 @@ def test_lake_file_listing_adds_up_to_the_load(spark, sf001):
     listing = J.lake_file_listing(spark, sf001)
     assert listing.where("files < 1 OR total_bytes <= 0").count() == 0
     assert_same(listing.select("partition_value", "rows"), duck(sf001), J.LAKE_FILE_LISTING_ROWS_SQL)
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_refile_misplaced_orders(spark, data_root, folder):
+    tables = f"{data_root}/{folder}"
+    assert_same(J.refile_misplaced_orders(spark, tables), duck(tables), J.REFILE_MISPLACED_ORDERS_SQL)
