@@ -2,7 +2,8 @@
 
 A passage is a window of 20 words. The smallest hash among a window's four-word runs is its
 minimiser; neighbouring windows mostly share it. Such a run of windows travels as one packed string
-to the bucket of its minimiser, where equal windows meet and sorting finds the first of each.
+to the bucket of its minimiser, where equal windows meet and sorting finds the first of each. Windows
+are compared by 64-bit hashes of all their words, as a frequent minimiser gathers many unlike ones.
 Map tasks first settle repeats among the texts at hand, so a passage that a third of all documents
 hold reaches its bucket once per batch.
 """
@@ -23,8 +24,7 @@ from lakesync.llm.words import mix, split_words, text_slices, windows, within_te
 
 _RUN = 4
 _BUCKET_CHARS = 8_000_000
-_HEAD = np.dtype([("minimiser", "<u8"), ("doc", "<u4"), ("start", "<u4"), ("count", "u1")])
-_PRINT_BYTES = 5
+_HEAD = np.dtype([("doc", "<u4"), ("start", "<u4"), ("count", "u1")])
 
 
 def _minimisers(runs: np.ndarray, span: int) -> np.ndarray:
@@ -110,8 +110,7 @@ def drop_repeated_passages(docs: DataFrame, window: int = 20, id_col: str = "doc
                     first = np.unique(np.concatenate([first, *(np.arange(f, f + n, 255) for f, n in zip(first, length) if n > 255)]))
                     length = np.diff(np.append(first, len(doc)))
                 head = np.zeros(len(first), _HEAD)
-                head["minimiser"], head["start"], head["count"] = minimiser[first], start[first], length
-                prints = keys.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :_PRINT_BYTES]
+                head["start"], head["count"] = start[first], length
                 target = (mix(minimiser[first]) % np.uint64(buckets)).astype(np.int64)
                 order = np.argsort(target, kind="stable")
                 cuts = np.searchsorted(target[order], np.arange(buckets + 1))
@@ -119,7 +118,7 @@ def drop_repeated_passages(docs: DataFrame, window: int = 20, id_col: str = "doc
                     mine = order[cuts[bucket] : cuts[bucket + 1]]
                     used, head["doc"][mine] = np.unique(doc[first[mine]], return_inverse=True)
                     rows = _expand(first[mine], length[mine])
-                    yield _packet(bucket, ids.take(pa.array(used)), head[mine].tobytes() + prints[rows].tobytes(), None, len(mine))
+                    yield _packet(bucket, ids.take(pa.array(used)), head[mine].tobytes() + keys[rows].astype("<u8").tobytes(), None, len(mine))
 
     def _packet(bucket: int, ids: pa.Array, strings: bytes, repeats: pa.Array | None, count: int = 0) -> pa.RecordBatch:
         repeats = pa.array([], pa.binary()) if repeats is None else repeats
@@ -131,7 +130,7 @@ def drop_repeated_passages(docs: DataFrame, window: int = 20, id_col: str = "doc
         )
 
     def compare(rows: pa.Table) -> pa.Table:
-        known_ids, known, ids, heads, prints = [], [], [], [], []
+        known_ids, known, ids, heads, hashes = [], [], [], [], []
         seen = 0
         for names, count, packed, repeats in zip(*(rows.column(c) for c in ("ids", "strings", "packed", "repeats"))):
             if not count.as_py():
@@ -144,18 +143,15 @@ def drop_repeated_passages(docs: DataFrame, window: int = 20, id_col: str = "doc
             seen += len(names)
             ids.append(names.values)
             heads.append(head)
-            prints.append(np.frombuffer(data, np.uint8, offset=head.nbytes).reshape(-1, _PRINT_BYTES))
+            hashes.append(np.frombuffer(data, "<u8", offset=head.nbytes))
         if heads:
             head = np.concatenate(heads)
-            wide = np.zeros((sum(map(len, prints)), 8), np.uint8)
-            np.concatenate(prints, out=wide[:, :_PRINT_BYTES])
             length = head["count"].astype(np.int64)
-            keys = mix(np.repeat(mix(head["minimiser"]), length) + wide.view("<u8").ravel())
             pool = pa.concat_arrays(ids)
             rank = pc.rank(pool, null_placement="at_start", tiebreaker="dense").to_numpy().astype(np.int64)
             doc = np.repeat(head["doc"].astype(np.int64), length)
             start = _expand(head["start"].astype(np.int64), length)
-            repeated = _repeats(keys, (rank[doc] << 32) + start)
+            repeated = _repeats(np.concatenate(hashes), (rank[doc] << 32) + start)
             names, packed = _stretches(pool, doc[repeated], start[repeated])
             known_ids.append(names)
             known.append(packed)
