@@ -28,6 +28,8 @@ SKIPPED_NAMES = frozenset(
 )
 _CONTAINERS = frozenset("body main article section div table tbody thead tr td th ul ol li dl dt dd blockquote figure details header fieldset center".split())
 _BLOCKS = _CONTAINERS | frozenset("p h1 h2 h3 h4 h5 h6 pre hr figcaption summary caption address title html".split())
+# What may stand in a head; anything else ends a head that the page leaves open.
+_HEAD = frozenset("html head title base link meta style script noscript template".split())
 _VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 _SIBLINGS = frozenset("li dt dd tr td th".split())
 _ARTICLE = ("article", "main")
@@ -58,6 +60,8 @@ class _Blocks(HTMLParser):
             self.links += 1
         if tag in _BLOCKS or tag in SKIPPED_TAGS:
             self.end_block()
+        if self.open[-1][0] == "head" and tag not in _HEAD:
+            self.open.pop()
         if tag in _VOID:
             return
         _, path, skipped = self.open[-1]

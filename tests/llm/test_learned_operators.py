@@ -39,6 +39,17 @@ def test_main_text_of_pages(spark, tag):
     assert {row.page: row.text for row in got} == {1: body, 2: body, 3: "", 4: "", 5: "loose text"}
 
 
+def own_text(page):
+    blocks = html.read_blocks(page)
+    return [text for path, text, _ in blocks if f"{path}/".startswith(f"{html.main_container(blocks)}/")]
+
+
+@pytest.mark.parametrize("start", ["<body>", "", "<body><main>"])
+def test_pages_may_leave_their_head_open(start):
+    page = f"<html><head><meta charset=utf-8><title>t</title><style>p{{}}</style><script>x()</script>{start}<h1>Head</h1><p>One two"
+    assert own_text(page) == ["Head", "One two"]
+
+
 def test_poisson_counts_have_the_right_mean_and_variance(spark):
     for mean in (0.3, 2.0, 25.0):
         row = spark.range(20_000).select(mixture.poisson(F.lit(mean), F.col("id")).alias("n")).agg(F.avg("n"), F.variance("n")).first()
