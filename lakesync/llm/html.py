@@ -8,7 +8,7 @@ and each page is read again through the winning path. A page that lacks it uses
 from __future__ import annotations
 
 import re
-from collections import defaultdict
+from collections import Counter, defaultdict
 from collections.abc import Iterator
 from html.parser import HTMLParser
 
@@ -26,6 +26,8 @@ SKIPPED_NAMES = frozenset(
     "newsletter subscribe popup modal sidebar menu nav navbar navigation breadcrumb breadcrumbs comment comments disqus "
     "respond share sharing social related recommended footer masthead pagination pager login signup".split()
 )
+# Those that name text of its own kind, which can be longer than a short article.
+_OWN_TEXT = frozenset("ad ads advert adverts advertisement advertising sponsor sponsored cookie cookies consent comment comments disqus respond".split())
 _CONTAINERS = frozenset("body main article section div table tbody thead tr td th ul ol li dl dt dd blockquote figure details header fieldset center".split())
 _BLOCKS = _CONTAINERS | frozenset("p h1 h2 h3 h4 h5 h6 pre hr figcaption summary caption address title html".split())
 # What may stand in a head; anything else ends a head that the page leaves open.
@@ -38,19 +40,22 @@ _BROADCAST_HOSTS = 50_000
 
 
 class _Blocks(HTMLParser):
-    """Collects ``(path, text, link characters)`` per block, without skipped elements."""
+    """Collects ``(path, text, link characters, marked elements around)`` per block, without skipped tags."""
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
-        self.blocks: list[tuple[str, str, int]] = []
-        self.open: list[tuple[str, str, bool]] = [("", "", False)]  # tag, path, skipped
+        self.blocks: list[tuple[str, str, int, tuple[int, ...]]] = []
+        self.open: list[tuple[str, str, bool, tuple[int, ...]]] = [("", "", False, ())]  # tag, path, skipped, marked
+        self.marked: list[tuple[tuple[int, ...], bool]] = []  # marked elements around, whether it names its own text
+        self.with_main: set[int] = set()  # marked elements that hold a main element
+        self.with_lead: set[int] = set()  # or an article or headline
         self.parts: list[str] = []
         self.linked = self.links = 0
 
     def end_block(self) -> None:
         text = " ".join("".join(self.parts).split())
         if text:
-            self.blocks.append((self.open[-1][1], text, self.linked))
+            self.blocks.append((self.open[-1][1], text, self.linked, self.open[-1][3]))
         self.parts, self.linked = [], 0
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
@@ -64,17 +69,24 @@ class _Blocks(HTMLParser):
             self.open.pop()
         if tag in _VOID:
             return
-        _, path, skipped = self.open[-1]
-        marks = [value for name, value in attrs if name in ("class", "id", "role") and value]
-        named = any(_skipped_name(value) for value in marks) and tag not in ("html", "body", *_ARTICLE)
-        skip = named or tag in SKIPPED_TAGS or (tag == "header" and not any(x[0] in _ARTICLE for x in self.open))
-        if skip or tag in _CONTAINERS:
+        _, path, skipped, around = self.open[-1]
+        names = set().union(*(_skipped_names(value) for name, value in attrs if name in ("class", "id", "role") and value))
+        if tag == "main" and not skipped:
+            self.with_main.update(around)
+        if (tag == "h1" or tag == "article" and not names) and not skipped:
+            self.with_lead.update(mark for mark in around if tag == "h1" or not self.marked[mark][1])
+        named = bool(names) and tag not in ("html", "body", *_ARTICLE)
+        skip = tag in SKIPPED_TAGS or (tag == "header" and not any(x[0] in _ARTICLE for x in self.open))
+        if skip or named or tag in _CONTAINERS:
             if tag in _SIBLINGS and self.open[-1][0] == tag:
                 self.open.pop()
-                _, path, skipped = self.open[-1]
+                _, path, skipped, around = self.open[-1]
+            if named:
+                self.marked.append((around, not names.isdisjoint(_OWN_TEXT)))
+                around = (*around, len(self.marked) - 1)
             classes = next((value for name, value in attrs if name == "class" and value), "")
             step = ".".join([tag, *re.sub(r"\d+", "#", classes.lower()).split()])
-            self.open.append((tag, f"{path}/{step}", skipped or skip))
+            self.open.append((tag, f"{path}/{step}", skipped or skip, around))
 
     def handle_endtag(self, tag: str) -> None:
         if tag == "a":
@@ -94,12 +106,39 @@ class _Blocks(HTMLParser):
                 self.linked += len(data)
 
 
-def _skipped_name(value: str) -> bool:
-    """Whether a class, id or role marks skipped content; ``has-sidebar`` or ``no-comments`` do not."""
-    return any(
-        not SKIPPED_NAMES.isdisjoint(words) and words[0] not in ("has", "no", "with", "without")
-        for words in (re.split(r"[^a-z]+", name) for name in value.lower().split())
-    )
+    def kept(self) -> list[tuple[str, str, int]]:
+        """Blocks outside marked elements.
+
+        A marked element around the page's main text is layout, such as ``content-sidebar-wrap``: only
+        marked parts inside it are left out.
+        """
+        inside, direct = Counter(), Counter()
+        for _, text, linked, marks in self.blocks:
+            size = _running(text, linked)
+            direct[marks[-1] if marks else None] += size
+            for mark in marks:
+                inside[mark] += size
+        layout: set[int] = set()
+        outside = direct[None]
+        for mark, (around, own_text) in enumerate(self.marked):
+            size = inside[mark]
+            most = size > outside and mark in self.with_lead
+            nearly_all = size > 0 and size >= _MOST * (size + outside) and not own_text
+            if layout.issuperset(around) and (mark in self.with_main or most or nearly_all):
+                layout.add(mark)
+                outside += direct[mark]
+        return [(path, text, linked) for path, text, linked, marks in self.blocks if layout.issuperset(marks)]
+
+
+def _running(text: str, linked: int) -> int:
+    """Characters of running text in a block; lists of links have none."""
+    return max(0, len(text) - 2 * linked)
+
+
+def _skipped_names(value: str) -> set[str]:
+    """Words of a class, id or role that mark skipped content; ``has-sidebar`` or ``no-comments`` have none."""
+    names = (re.split(r"[^a-z]+", name) for name in value.lower().split())
+    return {word for words in names if words[0] not in ("has", "no", "with", "without") for word in words} & SKIPPED_NAMES
 
 
 def read_blocks(html: str) -> list[tuple[str, str, int]]:
@@ -108,14 +147,14 @@ def read_blocks(html: str) -> list[tuple[str, str, int]]:
     parser.feed(html)
     parser.close()
     parser.end_block()
-    return parser.blocks
+    return parser.kept()
 
 
 def main_container(blocks: list[tuple[str, str, int]]) -> str | None:
     """Path of the innermost container with nearly all running text, but nothing inside an article."""
     sizes: dict[str, int] = defaultdict(int)
     for path, text, linked in blocks:
-        size = max(0, len(text) - 2 * linked)
+        size = _running(text, linked)
         steps = path.split("/")
         for depth in range(1, len(steps) + 1):
             sizes["/".join(steps[:depth])] += size

@@ -50,6 +50,19 @@ def test_pages_may_leave_their_head_open(start):
     assert own_text(page) == ["Head", "One two"]
 
 
+@pytest.mark.parametrize(
+    "wrapper",
+    [
+        '<div class="content-sidebar-wrap"><main>{}</main><aside>Aside</aside></div>',
+        '<div class="page-with-sidebar">{}<div class="sidebar">About us</div></div>',
+        '<div id="social-page"><div class="share-wrap"><article>{}</article></div><div class="related"><article>Other</article></div></div>',
+        '<div class="post">{}</div><div id="comments"><article>Reader says</article><p>' + "Long reply " * 90 + "</p></div>",
+    ],
+)
+def test_marked_layout_keeps_its_article(wrapper):
+    assert own_text(f"<body><nav>Menu</nav>{wrapper.format('<h1>Head</h1><p>One two three four five six</p>')}") == ["Head", "One two three four five six"]
+
+
 def test_poisson_counts_have_the_right_mean_and_variance(spark):
     for mean in (0.3, 2.0, 25.0):
         row = spark.range(20_000).select(mixture.poisson(F.lit(mean), F.col("id")).alias("n")).agg(F.avg("n"), F.variance("n")).first()
