@@ -1,12 +1,14 @@
 """Main text of web pages, by consensus on where each host keeps it.
 
 A page is read as blocks of text, each under a path of generalised containers (``body/div.post-#``).
-Every page names the container that holds nearly all of its running text; the pages of a host vote,
-and each page is read again through the winning path. A page that lacks it uses its own container.
+Every page names the container that holds all of its running text and headlines; the pages of a host
+vote, and each page is read again through the winning path. A page with more text than that path holds
+uses its own container.
 """
 
 from __future__ import annotations
 
+import os
 import re
 from collections import Counter, defaultdict
 from collections.abc import Iterator
@@ -35,6 +37,7 @@ _HEAD = frozenset("html head title base link meta style script noscript template
 _VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 _SIBLINGS = frozenset("li dt dd tr td th".split())
 _ARTICLE = ("article", "main")
+_COPYRIGHT = re.compile(r"(?:©|\(c\)|copyright\b).{0,200}$", re.IGNORECASE)
 _MOST = 0.9
 _BROADCAST_HOSTS = 50_000
 
@@ -51,11 +54,12 @@ class _Blocks(HTMLParser):
         self.with_lead: set[int] = set()  # or an article or headline
         self.parts: list[str] = []
         self.linked = self.links = 0
+        self.headline = False
 
     def end_block(self) -> None:
         text = " ".join("".join(self.parts).split())
         if text:
-            self.blocks.append((self.open[-1][1], text, self.linked, self.open[-1][3]))
+            self.blocks.append((self.open[-1][1], text, 0 if self.headline else self.linked, self.open[-1][3]))
         self.parts, self.linked = [], 0
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
@@ -65,6 +69,7 @@ class _Blocks(HTMLParser):
             self.links += 1
         if tag in _BLOCKS or tag in SKIPPED_TAGS:
             self.end_block()
+            self.headline = tag in ("h1", "h2")
         if self.open[-1][0] == "head" and tag not in _HEAD:
             self.open.pop()
         if tag in _VOID:
@@ -93,6 +98,7 @@ class _Blocks(HTMLParser):
             self.links = max(0, self.links - 1)
         if tag in _BLOCKS or tag in SKIPPED_TAGS:
             self.end_block()
+            self.headline = False
         for at in range(len(self.open) - 1, 0, -1):
             if self.open[at][0] == tag:
                 self.end_block()
@@ -131,8 +137,8 @@ class _Blocks(HTMLParser):
 
 
 def _running(text: str, linked: int) -> int:
-    """Characters of running text in a block; lists of links have none."""
-    return max(0, len(text) - 2 * linked)
+    """Characters of running text in a block; lists of links and copyright lines have none."""
+    return 0 if _COPYRIGHT.match(text) else max(0, len(text) - 2 * linked)
 
 
 def _skipped_names(value: str) -> set[str]:
@@ -142,7 +148,7 @@ def _skipped_names(value: str) -> set[str]:
 
 
 def read_blocks(html: str) -> list[tuple[str, str, int]]:
-    """Blocks of a page in order: container path, text, and characters of it inside links."""
+    """Blocks of a page in order: container path, text, and characters of it inside links (0 for headlines)."""
     parser = _Blocks()
     parser.feed(html)
     parser.close()
@@ -150,25 +156,53 @@ def read_blocks(html: str) -> list[tuple[str, str, int]]:
     return parser.kept()
 
 
-def main_container(blocks: list[tuple[str, str, int]]) -> str | None:
-    """Path of the innermost container with nearly all running text, but nothing inside an article."""
+def _sizes(blocks: list[tuple[str, str, int]]) -> dict[str, int]:
+    """Running text under every path."""
     sizes: dict[str, int] = defaultdict(int)
     for path, text, linked in blocks:
         size = _running(text, linked)
         steps = path.split("/")
         for depth in range(1, len(steps) + 1):
             sizes["/".join(steps[:depth])] += size
+    return sizes
+
+
+def _is_article(path: str) -> bool:
+    return path.rpartition("/")[2].split(".")[0] in _ARTICLE
+
+
+def main_container(blocks: list[tuple[str, str, int]]) -> str | None:
+    """Path of the article with most of the page's running text, or else of the innermost container with all of it."""
     if not blocks:
         return None
-    articles = [path for path in sizes if path.rpartition("/")[2].split(".")[0] in _ARTICLE and sizes[path]]
+    sizes = _sizes(blocks)
+    articles = [path for path in sizes if _is_article(path) and sizes[path]]
     if articles:
-        return max(articles, key=lambda path: (sizes[path], -len(path)))
-    enough = [path for path in sizes if sizes[path] >= _MOST * sizes[""]]
-    return max(enough, key=lambda path: path.count("/"))
+        article = max(articles, key=lambda path: (sizes[path], -len(path)))
+        if 2 * sizes[article] >= sizes[""]:
+            return article
+    running = [path.split("/") for path, text, linked in blocks if _running(text, linked)]
+    return "/".join(os.path.commonprefix(running or [path.split("/") for path, _, _ in blocks]))
+
 
+def main_text(blocks: list[tuple[str, str, int]], host_path: str | None = None) -> list[str]:
+    """Texts under the host's path if that holds as much running text as the page's own container, else under the latter.
 
-def _text_under(blocks: list[tuple[str, str, int]], container: str | None) -> list[str]:
-    return [text for path, text, _ in blocks if container is not None and (path == container or path.startswith(container + "/"))]
+    Links before the first running text are a menu, unless they stand in an article or beside nearly all text.
+    """
+    own = main_container(blocks)
+    if own is None:
+        return []
+    sizes = _sizes(blocks)
+    container = host_path if host_path in sizes and sizes[host_path] >= sizes[own] else own
+    core = max((path for path in sizes if sizes[path] >= _MOST * sizes[""]), key=lambda path: path.count("/"))
+    texts, started = [], not sizes[""] or _is_article(container)
+    for path, text, linked in blocks:
+        if f"{path}/".startswith(f"{container}/"):
+            started = started or _running(text, linked) > 0
+            if started or f"{path}/".startswith(f"{core}/"):
+                texts.append(text)
+    return texts
 
 
 def extract_text(pages: DataFrame, url_col: str = "url", html_col: str = "html", out_col: str = "text") -> DataFrame:
@@ -204,8 +238,7 @@ def extract_text(pages: DataFrame, url_col: str = "url", html_col: str = "html",
         for batch in batches:
             texts = []
             for html, path in zip(batch.column(1), batch.column(2)):
-                blocks = read_blocks(html.as_py() or "")
-                texts.append("\n".join(_text_under(blocks, path.as_py()) or _text_under(blocks, main_container(blocks))))
+                texts.append("\n".join(main_text(read_blocks(html.as_py() or ""), path.as_py())))
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(texts, pa.string())], ["page", "text"])
 
     packed = pages.select(F.struct("*").alias("page"), host).join(winners, "host", "left")

@@ -40,8 +40,7 @@ def test_main_text_of_pages(spark, tag):
 
 
 def own_text(page):
-    blocks = html.read_blocks(page)
-    return [text for path, text, _ in blocks if f"{path}/".startswith(f"{html.main_container(blocks)}/")]
+    return html.main_text(html.read_blocks(page))
 
 
 @pytest.mark.parametrize("start", ["<body>", "", "<body><main>"])
@@ -63,6 +62,22 @@ def test_marked_layout_keeps_its_article(wrapper):
     assert own_text(f"<body><nav>Menu</nav>{wrapper.format('<h1>Head</h1><p>One two three four five six</p>')}") == ["Head", "One two three four five six"]
 
 
+def test_headline_and_lead_belong_to_the_text():
+    menu, end = '<div class="top"><a>Home</a> <a>News</a></div>', '<div class="bottom">&copy; 2024 Site</div>'
+    page = f'<body>{menu}<div class="post"><h1><a>Head</a></h1><p>Lead</p><div class="entry"><p>{"word " * 99}</p></div></div>{end}'
+    assert own_text(page) == ["Head", "Lead", ("word " * 99).strip()]
+
+
+def test_pages_unlike_their_host_keep_their_text(spark):
+    usual = '<body><div class="post"><h1>Head</h1><p>Usual text</p></div>'
+    other = '<body><div class="post">Teaser</div><div class="story"><h1>Story</h1><p>Other text of this page</p></div>'
+    teaser = "<body><article>Teaser</article><div><h1>Story</h1><p>Other text of this page</p></div>"
+    rows = [(k, "https://a.example/", page) for k, page in enumerate([usual, usual, usual, other, teaser])]
+    got = html.extract_text(spark.createDataFrame(rows, "page int, url string, html string")).collect()
+    whole = "Teaser\nStory\nOther text of this page"
+    assert [row.text for row in sorted(got)] == ["Head\nUsual text"] * 3 + [whole] * 2
+
+
 def test_poisson_counts_have_the_right_mean_and_variance(spark):
     for mean in (0.3, 2.0, 25.0):
         row = spark.range(20_000).select(mixture.poisson(F.lit(mean), F.col("id")).alias("n")).agg(F.avg("n"), F.variance("n")).first()
