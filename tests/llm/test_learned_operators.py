@@ -102,6 +102,22 @@ def test_fingerprint_search_misses_nothing(spark):
     assert got == near
 
 
+def test_search_finds_near_copies_of_short_texts(documents):
+    rng = random.Random(8)
+    made = []
+    for _ in range(200):
+        words = [f"w{rng.randrange(5000)}" for _ in range(102)]
+        made.append(" ".join(words))
+        words[rng.randrange(2, 100)] = "changed"
+        made.append(" ".join(words))
+    table = fingerprints.with_fingerprints(documents(made), fingerprint="text").select("doc_id", "fingerprint")
+    got = {row.query: row.n for row in fingerprints.count_within_radius(table.where("doc_id % 2 = 0"), table.unionByName(table)).collect()}
+    assert len(got) == 200 and set(got.values()) <= {2, 4}
+    assert sum(n == 4 for n in got.values()) >= 0.93 * 200
+    pairs = fingerprints.within_radius(table, table).where("query < found").collect()
+    assert len(pairs) == len(set(pairs)) == sum(n == 4 for n in got.values())
+
+
 def test_likeness_falls_with_edits(documents):
     words = [f"word{k}" for k in range(300)]
     made = [" ".join(words), " ".join(words[:270] + words[:30]), " ".join(reversed(words)), "", None]
