@@ -7,7 +7,20 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakesync.llm import html, language, lines, mixture, neardups, packing, passages, quality, secrets
+from lakesync.llm import (
+    decontamination,
+    html,
+    language,
+    lines,
+    mixture,
+    neardups,
+    packing,
+    passages,
+    quality,
+    resampling,
+    search,
+    secrets,
+)
 from lakesync.session import new_work_dir
 
 RANKS_FILE = "byte_bpe_50k.tiktoken"
@@ -87,3 +100,28 @@ def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Groups of documents whose sets of three-word shingles are at least 85 % alike."""
     return neardups.near_duplicates(_documents(spark, tables_dir), similarity=0.85, shingle_words=3)
+
+
+def _benchmark(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return spark.read.parquet(f"{tables_dir}/benchmark.parquet")
+
+
+def benchmark_answers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 50 documents that share most with each benchmark item."""
+    return search.best_documents(_documents(spark, tables_dir), _benchmark(spark, tables_dir))
+
+
+def decontaminated_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Benchmark items found in every document, and how many of its words they cover."""
+    docs = _documents(spark, tables_dir).select("doc_id", "text")
+    found = decontamination.decontaminate(docs, _benchmark(spark, tables_dir)).select("doc_id", "contamination.*")
+    names = F.array_sort(F.transform("items", lambda item: item.cast("string")))
+    return found.select(
+        "doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
+        F.sha2(F.array_join(names, ","), 256).alias("items_sha256"), (F.col("n_hit") > 0).alias("contaminated"),
+    )
+
+
+def importance_ranks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Score of every document, and the rank of the tenth drawn to resemble the benchmark."""
+    return resampling.rank_by_importance(_documents(spark, tables_dir), _benchmark(spark, tables_dir))
