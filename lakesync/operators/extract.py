@@ -1,4 +1,4 @@
-"""The change window of a run: bounds, sizing and equal-width key slices.
+"""The change window of a run: bounds, sizing and key slices.
 
 A run fixes its upper bound first (the newest change time in the source, deleted rows included),
 so that rows changing while it reads go to the next run. The lower bound is the previous
@@ -8,6 +8,7 @@ watermark minus the overlap. The window is the half-open interval ``(lower, uppe
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -102,3 +103,30 @@ def slice_plan(window: DataFrame, stats: WindowStats, spec: TableSpec = ORDERS)
     return bounds.join(counts, "slice_no", "left").select(
         "slice_no", "key_from", "key_to", F.coalesce("rows", F.lit(0)).cast("long").alias("rows")
     )
+
+
+def balanced_slices(count: Callable[[int, int, int], Iterable[tuple[int, int]]], lo: int, hi: int, rows: int,
+                    n: int) -> list[tuple[int, int]]:
+    """Up to ``n`` key slices ``(key_from, key_to)``, ends included, with about as many rows each.
+
+    ``count(first, last, width)`` gives the rows in each cell of ``width`` keys between two keys, numbered
+    from 0. Cells that hold more than a quarter of a slice are counted again in finer cells, so keys that
+    lie in a few dense ranges far apart are split as evenly as others. Each count is one aggregate at
+    the source; its cells reach the driver, at most 256 at a time.
+    """
+    share, crowded, cells = rows / n, [(lo, hi)], []
+    while crowded:
+        first, last = crowded.pop()
+        width = (last - first) // 256 + 1
+        for cell, held in count(first, last, width):
+            start = first + cell * width
+            if held > share / 4 and width > 1:
+                crowded.append((start, min(last, start + width - 1)))
+            else:
+                cells.append((start, held))
+    bounds, seen = [lo], 0
+    for start, held in sorted(cells):
+        if seen >= share * len(bounds) and start > bounds[-1]:
+            bounds.append(start)
+        seen += held
+    return [(first, after - 1) for first, after in zip(bounds, [*bounds[1:], hi + 1])]

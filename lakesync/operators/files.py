@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lakesync.operators.ledger import committed_runs
@@ -56,3 +56,27 @@ def consolidation_plan(listing: DataFrame, spec: TableSpec = ORDERS) -> DataFram
         target.alias("target_files"),
         (F.col("small_files") >= 2).alias("rewrite"),
     )
+
+
+def compaction_choice(base: DataFrame, pending: DataFrame, most_share: float, spec: TableSpec = ORDERS) -> DataFrame:
+    """Per day with pending changes: stored rows, pending rows, and whether compaction folds it now.
+
+    Days with the most pending rows per stored row come first, ties to the earlier day. They are folded
+    up to the first one with which more than ``most_share`` of all stored rows would be written anew.
+    Copies of a change row count once.
+    """
+    changes = pending.groupBy(spec.partition, spec.batch, spec.key).count().groupBy(spec.partition).agg(
+        F.count(F.lit(1)).alias("pending_rows")
+    )
+    stored = base.groupBy(spec.partition).agg(F.count(F.lit(1)).alias("stored_rows"))
+    # Both sides hold one row per day, so the windows below stay small.
+    total = F.sum("stored_rows").over(Window.partitionBy())
+    by_cost = Window.orderBy(F.desc_nulls_first("_cost"), spec.partition).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    days = (
+        stored.withColumn("_total", total).join(changes, spec.partition, "full").where(F.col("pending_rows").isNotNull())
+        .withColumn("_total", F.coalesce(F.max("_total").over(Window.partitionBy()), F.lit(0)))
+        .withColumn("stored_rows", F.coalesce("stored_rows", F.lit(0)))
+        .withColumn("_cost", F.try_divide("pending_rows", "stored_rows"))
+    )
+    written = F.sum("stored_rows").over(by_cost)
+    return days.select(spec.partition, "stored_rows", "pending_rows", (written <= F.col("_total") * F.lit(most_share)).alias("folded"))

@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lakesync.functions import day_partition, is_soft_deleted
+from lakesync.operators.keys import days_holding
 from lakesync.spec import BASE_BATCH, ORDERS, TableSpec
 
 _RN = "_version_rank"
@@ -101,10 +102,10 @@ def kept_in_days(base: DataFrame, changes: DataFrame, first_day: str, last_day:
     """Kept rows whose day partition lies in ``[first_day, last_day]`` (``yyyy-MM-dd``, inclusive).
 
     Base partitions in the range are read in full (a partition filter). A key changed in the range
-    whose stored row sits under another day (a misfiled row) is located by scanning only the key
-    and partition columns outside the range; the few partitions found are then read by a partition
-    filter built from their values. Change rows are taken for every candidate key, so a key that
-    moved out of the range is judged by its newest version.
+    whose stored row is not there is looked for under other days (a misfiled row), reading only row
+    groups that can hold it; the few partitions found are then read by a partition filter built from
+    their values. Change rows are taken for every candidate key, so a key that moved out of the range
+    is judged by its newest version.
     """
     day = F.col(spec.partition)
     in_range = day.between(first_day, last_day)
@@ -113,9 +114,8 @@ def kept_in_days(base: DataFrame, changes: DataFrame, first_day: str, last_day:
     hi = F.date_add(F.lit(last_day).cast("date"), 1).cast("timestamp_ntz")
     created = F.col(spec.partition_source)
     changed_keys = changes.where((created >= lo) & (created < hi)).select(spec.key).distinct()
-    outside_keys = changed_keys.join(base_in.select(spec.key), spec.key, "left_anti")
-    found = base.where(~in_range).select(spec.key, spec.partition).join(outside_keys, spec.key, "left_semi")
-    other_days = sorted({r[0] for r in found.select(spec.partition).distinct().collect()})
+    outside_keys = changed_keys.join(base_in.select(spec.key), spec.key, "left_anti").persist()
+    other_days = sorted(days_holding(base.where(~in_range), outside_keys, spec.key, spec.partition))
     base_rows = base_in
     if other_days:
         base_rows = base_rows.unionByName(

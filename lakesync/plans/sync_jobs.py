@@ -1,8 +1,8 @@
 """Sync jobs over a folder of tables.
 
 The folder's ``lake_orders`` (base), ``order_changes`` (uncompacted batches) and ``sync_ledger``
-describe a lake as it stands; ``source_orders`` is the source table. Each job takes that lake over
-into a fresh folder under the session's work root, runs, and returns what a reader then sees.
+describe a lake as it stands; ``source_orders`` is the source table. Each job goes on from that lake in
+a fresh folder under the session's work root, runs, and returns what a reader then sees.
 """
 
 from __future__ import annotations
@@ -26,15 +26,11 @@ log = logging.getLogger(__name__)
 
 
 def take_over_lake(spark: SparkSession, tables_dir: str, name: str, with_rows: bool = True) -> Lake:
-    """A new lake holding the folder's base, change batches and ledger."""
+    """A new lake that goes on from the folder's base, which is read where it lies, change batches and ledger."""
     lake = Lake(new_work_dir(spark, name))
-    ledger = read_table(spark, tables_dir, "sync_ledger")
+    lake.create(spark, read_table(spark, tables_dir, "sync_ledger"))
     if with_rows:
-        lake.import_tables(spark, read_table(spark, tables_dir, "lake_orders"),
-                           read_table(spark, tables_dir, "order_changes"), ledger)
-    else:
-        lake.import_tables(spark, spark.createDataFrame([], read_table(spark, tables_dir, "lake_orders").schema),
-                           None, ledger)
+        lake.adopt(spark, table_path(tables_dir, "lake_orders"), read_table(spark, tables_dir, "order_changes"))
     return lake
 
 
@@ -101,7 +97,8 @@ def repair_lake_from_source(spark: SparkSession, tables_dir: str) -> DataFrame:
 def refile_misplaced_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Move stored orders under a wrong day to the partition of their creation day; returns the base."""
     lake = Lake(new_work_dir(spark, "refile"))
-    lake.import_tables(spark, read_table(spark, tables_dir, "lake_orders"))
+    lake.create(spark)
+    lake.adopt(spark, table_path(tables_dir, "lake_orders"))
     sync.refile(spark, lake)
     return synced_rows(lake.read_base(spark))
 

@@ -1,67 +1,71 @@
-"""The lake layout: a day-partitioned base, pending change batches and a run ledger.
-
-``root/versions``     names the folders below that hold the lake now (append only; the last row counts)
-``root/base/...``     compacted rows, deletes applied, partitioned by ``order_date``
-``root/pending/...``  change batches not yet compacted, delete flags kept; an append-only table
-                      with a ``batch_id`` column (compaction keeps it to a few batches)
-``root/ledger``       one row per committed run (append only)
-``root/validations``  validation result of each run (append only)
-``root/_staging``     per-run staging of the extracted window (a JDBC read is not repeatable)
-
-Reading the lake "as of now" merges the base with every pending batch (``snapshot``). Every read
-declares its schema, so ``order_date`` stays a string and an emptied table still reads.
+"""The lake on disk: a day-partitioned base, pending change batches and a run ledger.
+
+``root/versions``             one small row per published change; the newest says what the lake holds now
+``root/base/part=<id>/...``   rows of one load or merge, partitioned by day, deletes applied
+``root/pending/<id>``         change batches not yet folded into the base, delete flags kept
+``root/ledger``               one row per committed run (append only)
+``root/validations``          validation result of each run (append only)
+``root/_staging``             extracted windows that a run reads more than once
+
+Nothing stored is ever changed. A merge writes the days it touches to a new part, and one appended
+row then makes readers take those days from there. So readers see the lake before or after a change,
+never in between, and a run that stops anywhere leaves the lake as it was. Folders that no longer
+belong to the newest version stay, for readers that still use them and to go back to; ``former_folders``
+lists them for removal. One writer at a time is assumed. Every read declares its schema, so the day
+stays a string and an emptied table still reads.
 """
 
 from __future__ import annotations
 
+import dataclasses
 import datetime as dt
+import json
 import uuid
 from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, Observation, Row, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from lakesync.operators.merge import merge_into
 from lakesync.operators.versions import kept_in_days
-from lakesync.sinks.partitions import clear_partitions, write_partitioned
-from lakesync.spec import LEDGER_SCHEMA, ORDERS, TableSpec
-
-VERSION_SCHEMA = T.StructType(
-    [
-        T.StructField("version", T.LongType()),
-        T.StructField("base", T.StringType()),
-        T.StructField("pending", T.StringType()),
-    ]
-)
-VALIDATION_SCHEMA = T.StructType(
-    [
-        T.StructField("run_id", T.LongType()),
-        T.StructField("status", T.StringType()),
-        T.StructField("source_live_rows", T.LongType()),
-        T.StructField("lake_rows", T.LongType()),
-        T.StructField("checked_at", T.TimestampType()),
-    ]
+from lakesync.sinks.partitions import write_partitioned
+from lakesync.spec import BASE_BATCH, LEDGER_SCHEMA, ORDERS, TableSpec
+
+VERSION_SCHEMA = (
+    "number long, folded_run long, adopted string, parts array<struct<name: string, days: array<string>>>, pending array<string>"
 )
+VALIDATION_SCHEMA = "run_id long, status string, source_live_rows long, lake_rows long, checked_at timestamp"
+
 
+class MissingLake(RuntimeError):
+    """The lake has not been created by a full load."""
 
-def _observed_days(seen: Observation, rows: DataFrame) -> set[str]:
-    """Partition values an observed write produced.
 
-    When the rows are empty at planning time Spark writes nothing and never fills the
-    observation; that is accepted only after checking that the rows are indeed empty.
+@dataclass(frozen=True)
+class Version:
+    """What the lake holds at one moment.
+
+    ``parts`` are the base's folders, oldest first, each with the days that it took over from those
+    before it; a full load took over none. ``adopted`` is the path of a base table that was not written
+    here; it comes before all parts. ``folded_run`` is the greatest run whose changes are in the base.
     """
-    try:
-        return set(seen.get.get("days") or [])
-    except Exception as e:
-        if rows.isEmpty():
-            return set()
-        raise RuntimeError("could not observe which partitions were written") from e
 
+    number: int = 0
+    folded_run: int = 0
+    adopted: str | None = None
+    parts: tuple[tuple[str, list[str] | None], ...] = ()
+    pending: tuple[str, ...] = ()
 
-class MissingLake(RuntimeError):
-    """The lake has not been created by a full load."""
+    def with_days(self, part: str, days: set[str]) -> Version:
+        """The version in which ``part`` holds ``days``; parts left without any day are dropped."""
+        parts, taken = [(part, sorted(days))], set(days)
+        for name, own in reversed(self.parts):
+            if own is None or not taken.issuperset(own):
+                parts.insert(0, (name, own))
+                taken.update(own or ())
+        return dataclasses.replace(self, parts=tuple(parts))
 
 
 @dataclass(frozen=True)
@@ -70,86 +74,104 @@ class Lake:
     spec: TableSpec = ORDERS
     compression: str = "zstd"
 
-    @property
-    def versions_path(self) -> str:
-        return f"{self.root}/versions"
+    # -- versions -------------------------------------------------------------------------------
 
-    @property
-    def base_path(self) -> str:
-        """Folder of the current base."""
-        return self._folders().base
+    def version(self, spark: SparkSession, last_run: int | None = None) -> Version:
+        """The newest version, or the newest whose base holds no change after ``last_run``."""
+        rows = self._read(spark, [f"{self.root}/versions"], VERSION_SCHEMA)
+        if last_run is not None:
+            rows = rows.where(F.col("folded_run") <= last_run)
+        row = rows.orderBy(F.desc("number")).first()
+        if row is None:
+            raise MissingLake(f"no version of {self.root} without changes after run {last_run}")
+        return Version(row.number, row.folded_run, row.adopted, tuple((p.name, p.days) for p in row.parts), tuple(row.pending))
 
-    @property
-    def pending_path(self) -> str:
-        """Folder of the current pending batches."""
-        return self._folders().pending
-
-    def _folders(self) -> Row:
-        """The newest row of the versions table, which names the folders that hold the lake."""
-        return self._read(SparkSession.active(), self.versions_path, VERSION_SCHEMA).orderBy(F.desc("version")).first()
-
-    def _publish(self, spark: SparkSession, base: str | None = None, pending: str | None = None) -> None:
-        """Switch readers to new folders, both at once, by appending one small file."""
+    def publish(self, spark: SparkSession, new: Version) -> Version:
+        """Let readers see ``new`` from now on, by appending one small file."""
         try:
-            now = self._folders()
+            new = dataclasses.replace(new, number=self.version(spark).number + 1)
         except MissingLake:
-            now = Row(version=0, base=None, pending=None)
-        row = [(now.version + 1, base or now.base, pending or now.pending)]
-        spark.createDataFrame(row, VERSION_SCHEMA).coalesce(1).write.mode("append").parquet(self.versions_path)
-
-    @property
-    def ledger_path(self) -> str:
-        return f"{self.root}/ledger"
-
-    @property
-    def validations_path(self) -> str:
-        return f"{self.root}/validations"
-
-    def staging_path(self, run_id: int) -> str:
-        return f"{self.root}/_staging/run_id={run_id}"
+            new = dataclasses.replace(new, number=1)
+        parts = [{"name": name, "days": days} for name, days in new.parts]
+        self._append(spark, f"{self.root}/versions", VERSION_SCHEMA, **dataclasses.asdict(new) | {"parts": parts})
+        return new
+
+    def _append(self, spark: SparkSession, path: str, schema: T.StructType | str, **values) -> None:
+        """Append one row in one file, which readers see at once."""
+        row = F.from_json(F.lit(json.dumps(values, default=dt.datetime.isoformat)), schema)
+        spark.range(1, numPartitions=1).select(row.alias("row")).select("row.*").write.mode("append").parquet(path)
+
+    def former_folders(self, spark: SparkSession, keep: int = 1) -> list[str]:
+        """Folders that only versions before the newest ``keep`` ones use; remove them when nobody reads those."""
+        rows = self._read(spark, [f"{self.root}/versions"], VERSION_SCHEMA).orderBy(F.desc("number")).collect()
+        held = [{f"{self.root}/base/part={p.name}" for p in row.parts} | set(row.pending) for row in rows]
+        return sorted(set().union(*held[keep:]) - set().union(*held[:keep]))
 
     # -- reads ----------------------------------------------------------------------------------
 
-    def _read(self, spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    def _read(self, spark: SparkSession, paths: list[str], schema: T.StructType | str, base: str | None = None) -> DataFrame:
         try:
-            return spark.read.schema(schema).parquet(path)
+            reader = spark.read.schema(schema)
+            return (reader.option("basePath", base) if base else reader).parquet(*paths)
         except AnalysisException as e:
             if "PATH_NOT_FOUND" in str(e):
-                raise MissingLake(f"no lake table at {path}; run a full load first") from e
+                raise MissingLake(f"no lake table at {paths[0]}; run a full load first") from e
             raise
 
     def exists(self, spark: SparkSession) -> bool:
         try:
-            self._read(spark, self.ledger_path, LEDGER_SCHEMA)
-            self._read(spark, self.base_path, self.spec.lake_schema)
+            self.version(spark)
             return True
         except MissingLake:
             return False
 
-    def read_base(self, spark: SparkSession) -> DataFrame:
-        return self._read(spark, self.base_path, self.spec.lake_schema)
-
-    def read_pending(self, spark: SparkSession) -> DataFrame:
-        return self._read(spark, self.pending_path, self.spec.pending_schema)
+    def base_scans(self, spark: SparkSession, at: Version) -> list[DataFrame]:
+        """The base as one or two scans: an adopted table and the parts written here, each with its live days."""
+        day, taken, live = F.col(self.spec.partition), set(), F.lit(False)
+        for name, own in reversed(at.parts):
+            live = live | (F.col("part") == name) & ~F.coalesce(day.isin(sorted(taken)), F.lit(False))
+            taken.update(own or ())
+        scans = []
+        if at.adopted:
+            rest = ~F.coalesce(day.isin(sorted(taken)), F.lit(False)) if taken else F.lit(True)
+            scans.append(self._read(spark, [at.adopted], self.spec.lake_schema).where(rest))
+        if at.parts:
+            root, schema = f"{self.root}/base", T.StructType([*self.spec.lake_schema.fields, T.StructField("part", T.StringType())])
+            scans.append(self._read(spark, [f"{root}/part={name}" for name, _ in at.parts], schema, root).where(live))
+        return scans
+
+    def read_base(self, spark: SparkSession, at: Version | None = None) -> DataFrame:
+        """Rows of the base now, or in the given version."""
+        columns = self.spec.lake_schema.fieldNames()
+        scans = [scan.select(*columns) for scan in self.base_scans(spark, at or self.version(spark))]
+        rows = scans[0] if scans else spark.createDataFrame([], self.spec.lake_schema)
+        return rows.unionByName(scans[1]) if len(scans) > 1 else rows
+
+    def read_pending(self, spark: SparkSession, at: Version | None = None) -> DataFrame:
+        at = at or self.version(spark)
+        if not at.pending:
+            return spark.createDataFrame([], self.spec.pending_schema)
+        return self._read(spark, list(at.pending), self.spec.pending_schema)
 
     def read_ledger(self, spark: SparkSession) -> DataFrame:
         """Ledger rows; runs validated after their commit carry the validation status."""
-        ledger = self._read(spark, self.ledger_path, LEDGER_SCHEMA)
-        checks = self._read(spark, self.validations_path, VALIDATION_SCHEMA).groupBy("run_id").agg(
+        ledger = self._read(spark, [self.ledger_path], LEDGER_SCHEMA)
+        checks = self._read(spark, [self.validations_path], VALIDATION_SCHEMA).groupBy("run_id").agg(
             F.max_by("status", "checked_at").alias("_checked")
         )
         cols = [F.coalesce("status", "_checked").alias("status") if c == "status" else F.col(c)
                 for c in ledger.columns]
         return ledger.join(checks, "run_id", "left").select(*cols)
 
-    def snapshot(self, spark: SparkSession) -> DataFrame:
-        """Kept rows as of now: the base merged with every pending batch, deletes applied.
+    def snapshot(self, spark: SparkSession, at: Version | None = None) -> DataFrame:
+        """Kept rows: the base merged with every pending batch of the same version, deletes applied.
 
         Base rows whose key has no pending row pass through and only the colliding keys are ranked;
         when the pending keys are small, adaptive execution broadcasts them and the base is not
         shuffled. A stored row flagged deleted is dropped, whatever is pending.
         """
-        return merge_into(self.read_base(spark), self.read_pending(spark), self.spec)
+        at = at or self.version(spark)
+        return merge_into(self.read_base(spark, at), self.read_pending(spark, at), self.spec)
 
     def count_rows(self, spark: SparkSession) -> int:
         """Rows of the snapshot."""
@@ -157,122 +179,83 @@ class Lake:
 
     def read_days(self, spark: SparkSession, first_day: str, last_day: str) -> DataFrame:
         """Kept rows of the days ``[first_day, last_day]``; base partitions outside are not read."""
+        at = self.version(spark)
         cols = self.spec.columns.fieldNames() + ["ingested_at"]
-        rows = kept_in_days(self.read_base(spark), self.read_pending(spark), first_day, last_day, cols, self.spec)
+        rows = kept_in_days(self.read_base(spark, at), self.read_pending(spark, at), first_day, last_day, cols, self.spec)
         return rows.select(*self.spec.lake_schema.fieldNames())
 
-    def read_snapshot(self, spark: SparkSession) -> DataFrame:
+    def read_snapshot(self, spark: SparkSession, at: Version | None = None) -> DataFrame:
         """The snapshot with the stored lake columns."""
-        return self.snapshot(spark).select(*self.spec.lake_schema.fieldNames())
+        return self.snapshot(spark, at).select(*self.spec.lake_schema.fieldNames())
 
     # -- writes ---------------------------------------------------------------------------------
 
-    def create(self, spark: SparkSession) -> None:
-        """Create an empty lake (empty base, pending batches, ledger and validations)."""
-        self.replace_base(spark.createDataFrame([], self.spec.lake_schema))
-        spark.createDataFrame([], LEDGER_SCHEMA).write.mode("overwrite").parquet(self.ledger_path)
-        spark.createDataFrame([], VALIDATION_SCHEMA).write.mode("overwrite").parquet(self.validations_path)
+    @property
+    def ledger_path(self) -> str:
+        return f"{self.root}/ledger"
+
+    @property
+    def validations_path(self) -> str:
+        return f"{self.root}/validations"
+
+    def create(self, spark: SparkSession, ledger: DataFrame | None = None) -> None:
+        """Start an empty lake, or one that carries on the given run ledger."""
+        ledger = spark.createDataFrame([], LEDGER_SCHEMA) if ledger is None else ledger.select(*LEDGER_SCHEMA.fieldNames())
+        ledger.coalesce(1).write.parquet(self.ledger_path)
+        spark.createDataFrame([], VALIDATION_SCHEMA).write.parquet(self.validations_path)
+        self.publish(spark, Version())
 
-    def import_tables(self, spark: SparkSession, base: DataFrame, pending: DataFrame | None = None,
-                      ledger: DataFrame | None = None) -> None:
-        """Take over an existing lake: its base rows, its uncompacted change batches and its ledger.
+    def adopt(self, spark: SparkSession, base_path: str, pending: DataFrame | None = None) -> None:
+        """Take over a base table where it lies, and change batches that are not in it yet.
 
-        Change rows keep their batch; their extraction time becomes their ingestion time.
+        The table at ``base_path`` is only read; days that later runs change are written here. The
+        extraction time of change rows becomes their ingestion time.
         """
+        batches = ()
         if pending is not None:
-            pending = pending.select(
-                *self.spec.columns.fieldNames(),
-                F.col("extracted_at").alias("ingested_at"),
-                F.col(self.spec.partition_source).cast("date").cast("string").alias(self.spec.partition),
-                self.spec.batch,
-            )
-        self.replace_base(base, pending)
-        led = ledger if ledger is not None else spark.createDataFrame([], LEDGER_SCHEMA)
-        led.select(*LEDGER_SCHEMA.fieldNames()).coalesce(1).write.mode("overwrite").parquet(self.ledger_path)
-        spark.createDataFrame([], VALIDATION_SCHEMA).write.mode("overwrite").parquet(self.validations_path)
-
-    def stage(self, df: DataFrame, run_id: int, name: str, partition: str | None = None) -> DataFrame:
-        """Write ``df`` under this run's staging folder and return it read back (lineage cut)."""
-        path = f"{self.staging_path(run_id)}/{name}"
-        if partition is None:
-            df.write.mode("overwrite").option("compression", self.compression).parquet(path)
-        else:
-            write_partitioned(df, path, partition, compression=self.compression)
+            day = F.col(self.spec.partition_source).cast("date").cast("string").alias(self.spec.partition)
+            ingested = F.col("extracted_at").alias("ingested_at")
+            batches = (self.write_pending(pending.select(*self.spec.columns.fieldNames(), ingested, day, self.spec.batch)),)
+        self.publish(spark, Version(folded_run=BASE_BATCH, adopted=base_path, pending=batches))
+
+    def stage(self, df: DataFrame, run_id: int) -> DataFrame:
+        """Write what a run reads more than once to a folder of its own and read it back (lineage cut)."""
+        path = f"{self.root}/_staging/run_id={run_id}-{uuid.uuid4().hex[:12]}"
+        df.write.option("compression", self.compression).parquet(path)
         return df.sparkSession.read.schema(df.schema).parquet(path)
 
     def keep_issues(self, issues: DataFrame, run_id: int) -> DataFrame:
         """Record what a repair run found, and return it read back; it stays readable after the run."""
-        path = f"{self.root}/repairs/run_id={run_id}"
-        issues.write.mode("overwrite").option("compression", self.compression).parquet(path)
+        path = f"{self.root}/repairs/run_id={run_id}-{uuid.uuid4().hex[:12]}"
+        issues.write.option("compression", self.compression).parquet(path)
         return issues.sparkSession.read.schema(issues.schema).parquet(path)
 
-    def discard_staging(self, spark: SparkSession, run_id: int) -> None:
-        """Empty this run's staging folder once its content is published (or abandoned)."""
-        spark.createDataFrame([], "staged string").write.mode("overwrite").parquet(self.staging_path(run_id))
-
-    def replace_base(self, rows: DataFrame, pending: DataFrame | None = None) -> None:
-        """Replace the whole lake by ``rows`` and the given pending batches, or none.
+    def write_part(self, rows: DataFrame, rebalance: bool = True) -> str:
+        """Write base rows to a new part, which no version names yet; returns its name."""
+        part = uuid.uuid4().hex[:12]
+        write_partitioned(rows.select(*self.spec.lake_schema.fieldNames()), f"{self.root}/base/part={part}", self.spec.partition,
+                          self.spec.key, self.compression, rebalance)
+        return part
 
-        Both are written aside to new folders. Readers see the old lake until the write is complete
-        and keep it if the write fails. Former folders stay, for readers that still use them.
-        """
-        spark = rows.sparkSession
-        base = f"{self.root}/base/{uuid.uuid4().hex[:12]}"
-        write_partitioned(rows.select(*self.spec.lake_schema.fieldNames()), base, self.spec.partition, compression=self.compression)
-        self._publish(spark, base, self._new_pending(spark.createDataFrame([], self.spec.pending_schema) if pending is None else pending))
-
-    def publish_base_partitions(self, spark: SparkSession, rows: DataFrame, touched: set[str]) -> set[str]:
-        """Replace the ``touched`` base partitions by ``rows``; partitions of ``touched`` that get
-        no row are emptied. Returns the emptied partitions.
-
-        One dynamic partition overwrite does the staging: Spark writes the new partitions to a
-        job staging folder and swaps them in at job commit, after every read of the old ones has
-        finished, so ``rows`` may be computed from the partitions it replaces. Partitions not in
-        ``rows`` keep their files. The written partition values are observed during the write.
-        """
-        seen = Observation(f"publish_{uuid.uuid4().hex[:8]}")
-        observed = rows.select(*self.spec.lake_schema.fieldNames()).observe(
-            seen, F.collect_set(self.spec.partition).alias("days")
-        )
-        write_partitioned(observed, self.base_path, self.spec.partition, dynamic=True, compression=self.compression)
-        present = _observed_days(seen, rows)
-        emptied = set(touched) - present
-        clear_partitions(spark, self.base_path, self.spec.lake_schema, self.spec.partition, emptied)
-        return emptied
-
-    def _new_pending(self, rows: DataFrame) -> str:
-        """Write pending rows to a new folder, which no reader uses yet."""
+    def write_pending(self, rows: DataFrame) -> str:
+        """Write change rows to a new folder, which no version names yet; returns its path."""
         path = f"{self.root}/pending/{uuid.uuid4().hex[:12]}"
         rows.select(*self.spec.pending_schema.fieldNames()).write.option("compression", self.compression).parquet(path)
         return path
 
-    def append_pending(self, batch: DataFrame, run_id: int) -> None:
-        """Record a prepared batch as pending batch ``run_id``."""
-        rows = batch.select(*[c for c in self.spec.pending_schema.fieldNames() if c != self.spec.batch]).withColumn(
-            self.spec.batch, F.lit(run_id).cast("long")
-        )
-        rows.select(*self.spec.pending_schema.fieldNames()).write.mode("append").option("compression", self.compression).parquet(
-            self.pending_path
-        )
-
-    def clear_pending(self, spark: SparkSession) -> None:
-        """Drop every pending batch."""
-        self.replace_pending(spark.createDataFrame([], self.spec.pending_schema))
-
-    def replace_pending(self, rows: DataFrame) -> None:
-        """Replace all pending rows by ``rows``; the old ones stay readable until the write is complete."""
-        self._publish(rows.sparkSession, pending=self._new_pending(rows))
+    def replace_base(self, rows: DataFrame, run_id: int = BASE_BATCH) -> None:
+        """Replace the whole lake, pending batches included, by ``rows``, which hold all changes up to a run."""
+        self.publish(rows.sparkSession, Version(folded_run=run_id, parts=((self.write_part(rows), None),)))
 
     def commit_run(self, spark: SparkSession, run_id: int, mode: str, started_at: dt.datetime,
-                   watermark: dt.datetime | None, status: str | None = None) -> None:
+                   watermark: dt.datetime | None, status: str | None = None, overlap_minutes: int | None = None) -> None:
         """Append the run's ledger row: the watermark is committed from here on."""
-        row = [(run_id, self.spec.table_name, mode, started_at, watermark, self.spec.overlap_minutes, status,
-                dt.datetime.now(dt.timezone.utc))]
-        spark.createDataFrame(row, LEDGER_SCHEMA).coalesce(1).write.mode("append").parquet(self.ledger_path)
+        overlap = self.spec.overlap_minutes if overlap_minutes is None else overlap_minutes
+        self._append(spark, self.ledger_path, LEDGER_SCHEMA, run_id=run_id, table_name=self.spec.table_name, mode=mode,
+                     started_at=started_at, watermark=watermark, overlap_minutes=overlap, status=status,
+                     committed_at=dt.datetime.now(dt.timezone.utc))
 
     def record_validation(self, spark: SparkSession, run_id: int, status: str, source_rows: int,
                           lake_rows: int) -> None:
-        row = [(run_id, status, source_rows, lake_rows, dt.datetime.now(dt.timezone.utc))]
-        spark.createDataFrame(row, VALIDATION_SCHEMA).coalesce(1).write.mode("append").parquet(
-            self.validations_path
-        )
+        self._append(spark, self.validations_path, VALIDATION_SCHEMA, run_id=run_id, status=status, source_live_rows=source_rows,
+                     lake_rows=lake_rows, checked_at=dt.datetime.now(dt.timezone.utc))

@@ -1,55 +1,25 @@
-"""Partition-level writes on Parquet folders.
-
-Replacing a set of partitions is Spark's dynamic partition overwrite. A partition that should end
-up empty cannot be replaced that way (it has no rows to write), so it is overwritten through a
-temporary external catalog table with ``INSERT OVERWRITE ... PARTITION (...)`` and an empty
-query; dropping the external table afterwards leaves the data alone.
-"""
+"""Partitioned writes, laid out so that a few keys can be found without reading whole days."""
 
 from __future__ import annotations
 
-import re
-import uuid
-from collections.abc import Iterable
-
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import types as T
+from pyspark.sql import DataFrame
 
-_SAFE_VALUE = re.compile(r"^[A-Za-z0-9_\-:. ]+$")
+# Bloom filters of up to a megabyte are tried in so many sizes, each half the one before; the smallest that fits stays.
+_FILTER_SIZES = 14
 
 
-def write_partitioned(df: DataFrame, path: str, partition: str, mode: str = "overwrite",
-                      dynamic: bool = False, compression: str = "zstd", rebalance: bool = True) -> None:
-    """Write ``df`` partitioned by ``partition``.
+def write_partitioned(df: DataFrame, path: str, partition: str, key: str, compression: str = "zstd",
+                      rebalance: bool = True) -> None:
+    """Write ``df`` to a new folder, one folder per ``partition`` value, each file sorted by ``key``.
 
-    ``rebalance`` asks adaptive execution to size the write tasks per partition value, so a large
-    day is split over several files and small days are coalesced instead of one task per value.
+    Sorted files have narrow key ranges in their row groups, and a Bloom filter on the key tells a
+    single key's absence, so a pushed key filter skips most of them. ``rebalance`` asks adaptive
+    execution to size the write tasks per partition value, so a large day is split over several files
+    and small days are coalesced instead of one task per value.
     """
     if rebalance:
         df = df.hint("rebalance", partition)
-    writer = df.write.mode(mode).option("compression", compression)
-    if dynamic:
-        writer = writer.option("partitionOverwriteMode", "dynamic")
-    writer.partitionBy(partition).parquet(path)
-
-
-def clear_partitions(spark: SparkSession, path: str, schema: T.StructType, partition: str,
-                     values: Iterable[str]) -> None:
-    """Remove every row of the given partitions of the Parquet table at ``path``."""
-    values = sorted(set(values))
-    if not values:
-        return
-    for v in values:
-        if not _SAFE_VALUE.match(v):
-            raise ValueError(f"unexpected partition value {v!r}")
-    name = f"lakesync_clear_{uuid.uuid4().hex[:12]}"
-    cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
-    data_cols = [f for f in schema.fields if f.name != partition]
-    empty = ", ".join(f"CAST(NULL AS {f.dataType.simpleString()}) AS `{f.name}`" for f in data_cols)
-    location = path.replace("'", "\\'")
-    spark.sql(f"CREATE TABLE {name} ({cols}) USING parquet PARTITIONED BY (`{partition}`) LOCATION '{location}'")
-    try:
-        for v in values:
-            spark.sql(f"INSERT OVERWRITE TABLE {name} PARTITION (`{partition}` = '{v}') SELECT {empty} WHERE false")
-    finally:
-        spark.sql(f"DROP TABLE IF EXISTS {name}")
+    writer = df.sortWithinPartitions(partition, key).write.option("compression", compression)
+    for setting, value in (("enabled", True), ("candidates.number", _FILTER_SIZES)):
+        writer = writer.option(f"parquet.bloom.filter.{setting}#{key}", value)
+    writer.option("parquet.bloom.filter.adaptive.enabled", True).partitionBy(partition).parquet(path)

@@ -122,6 +122,9 @@ class TableSpec:
 
     ``columns`` are the source's columns with the types the lake stores. The source may lack those
     named in ``optional``, such as a column it gained later; rows read without them hold null there.
+
+    A database is read in key slices of equal width, or with ``balanced_slices`` of about equal row
+    counts, which suits sparse keys and costs a few more counts at the source.
     """
 
     table_name: str = "shop.orders"
@@ -135,6 +138,7 @@ class TableSpec:
     max_slices: int = 8
     fetch_size: int = 10_000
     rows_per_slice: int = 1_000
+    balanced_slices: bool = False
     compact_every: int = 3
     max_file_bytes: int = 128 * 1024 * 1024
     small_file_bytes: int = 100 * 1024 * 1024

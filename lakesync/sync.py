@@ -1,32 +1,33 @@
-"""Sync jobs: full load, incremental runs merged on write or on read, compaction, repair and
+"""Sync jobs: full load, incremental runs merged on write or on read, compaction, repair, restore and
 small-file consolidation.
 
-A run fixes its upper bound before reading, reads the window once into staging (a JDBC read is
-not repeatable), publishes the lake partitions it changes, and only then appends its ledger row.
-Jobs return a ``SyncOutcome``; they never exit the process.
+A run fixes its upper bound before reading, writes what it changes aside, lets readers see all of it at
+once, and only then appends its ledger row. Jobs return a ``SyncOutcome``; they never exit the process.
 
 Re-runs are safe: a stopped attempt commits no watermark, so the next run reads the same window
-again and the merge (newest version wins) is idempotent. Staged data of a stopped attempt is never
-read again; a published pending batch of a stopped attempt stays and merges to the same result.
+again and the merge (newest version wins) is idempotent. What a stopped attempt wrote is either not
+visible to anyone, or a whole change that merges to the same result when it is applied again.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 import logging
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from functools import reduce
 from itertools import accumulate
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from lakesync.functions import day_partition, is_soft_deleted
-from lakesync.operators.files import consolidation_plan
+from lakesync.operators.files import compaction_choice, consolidation_plan
+from lakesync.operators.keys import days_holding
 from lakesync.operators.ledger import committed_runs, last_bookmark, next_run_id
 from lakesync.operators.merge import ingestion_stamp, merge_into, prepare_batch
 from lakesync.operators.reconcile import value_differences
-from lakesync.sinks.lake import Lake
-from lakesync.sinks.partitions import write_partitioned
+from lakesync.sinks.lake import Lake, MissingLake, Version
 from lakesync.sources.source import bind
 from lakesync.spec import TableSpec
 
@@ -86,17 +87,15 @@ def check_source_columns(window: DataFrame, spec: TableSpec) -> None:
         raise SchemaDrift(f"source columns changed: added {added}, removed {removed}")
 
 
-def stage_window(lake: Lake, window: DataFrame, run_id: int, ingested_at) -> tuple[DataFrame, int, int]:
-    """Prepare the window, write it to staging once, and count rows and deletes on the way."""
+def prepared_window(lake: Lake, window: DataFrame, run_id: int, ingested_at) -> tuple[DataFrame, Observation]:
+    """The window shaped for the lake; its ``rows`` and ``deletes`` are counted when it is written."""
     metrics = Observation(f"window_{run_id}")
     prepared = prepare_batch(window, ingested_at, lake.spec).observe(
         metrics,
         F.count(F.lit(1)).alias("rows"),
         F.count_if(is_soft_deleted(lake.spec.delete_flag)).alias("deletes"),
     )
-    staged = lake.stage(prepared, run_id, "window")
-    got = metrics.get
-    return staged, int(got.get("rows", 0)), int(got.get("deletes", 0))
+    return prepared.withColumn(lake.spec.batch, F.lit(run_id).cast("long")), metrics
 
 
 def full_load(spark: SparkSession, lake: Lake, source, ingested_at: dt.datetime | None = None,
@@ -112,43 +111,40 @@ def full_load(spark: SparkSession, lake: Lake, source, ingested_at: dt.datetime
         return SyncOutcome(exit_code=0)
     if not lake.exists(spark):
         lake.create(spark)
-    run_id = next_run_id(lake.read_ledger(spark), lake.read_pending(spark).select(lake.spec.batch))
-    stats = src.window_stats(None, upper)
-    window = src.read_window(None, upper, stats)
-    check_source_columns(window, lake.spec)
-    staged, rows, deletes = stage_window(lake, window, run_id, ingested_at)
-    lake.replace_base(staged.where(~is_soft_deleted(lake.spec.delete_flag)))
-    lake.commit_run(spark, run_id, "full", started, upper)
-    lake.discard_staging(spark, run_id)
-    status = _validate(spark, lake, src, run_id, upper) if validate else None
-    return SyncOutcome(0 if status != "MISMATCH" else 3, run_id, rows, deletes, upper, status)
+    run = plan_run(spark, lake, src, None, upper, lake.version(spark))
+    prepared, counts = prepared_window(lake, run.window, run.run_id, ingested_at)
+    lake.replace_base(prepared.where(~is_soft_deleted(lake.spec.delete_flag)), run.run_id)
+    lake.commit_run(spark, run.run_id, "full", started, upper)
+    status = _validate(spark, lake, src, run.run_id, upper) if validate else None
+    return SyncOutcome(0 if status != "MISMATCH" else 3, run.run_id, counts.get["rows"], counts.get["deletes"], upper, status)
 
 
 def touched_partitions(lake: Lake, base: DataFrame, incoming: DataFrame) -> set[str]:
     """Day partitions a merge of ``incoming`` rewrites: the days of the incoming rows, plus any
     base partition that stores one of their keys under another day (rows misfiled by an older
-    writer). The lookup reads the key column and the partition value only."""
-    spec = lake.spec
-    keys = incoming.select(spec.key).distinct()
-    days = incoming.select(day_partition(spec.partition_source).alias(spec.partition))
-    stored_days = base.select(spec.key, spec.partition).join(keys, spec.key, "left_semi").select(spec.partition)
-    return _collect_values(days.unionByName(stored_days), spec.partition)
+    writer). Only keys that their own day lacks are looked for elsewhere, by key ranges."""
+    spec, day = lake.spec, F.col(lake.spec.partition)
+    days = _collect_values(incoming.select(day_partition(spec.partition_source).alias(spec.partition)), spec.partition)
+    own = day.isin(sorted(days))
+    unseen = incoming.select(spec.key).join(base.where(own).select(spec.key), spec.key, "left_anti").distinct().persist()
+    try:
+        return days | days_holding(base.where(~own), unseen, spec.key, spec.partition)
+    finally:
+        unseen.unpersist()
 
 
-def fold_into_base(spark: SparkSession, lake: Lake, incoming: DataFrame, run_id: int) -> set[str]:
-    """Merge ``incoming`` change rows into the base, rewriting only the partitions they touch.
+def fold(spark: SparkSession, lake: Lake, at: Version, incoming: DataFrame, run_id: int) -> Version:
+    """Merge change rows up to a run into the base; only the partitions they touch are written anew.
 
-    Returns the partitions that were rewritten.
+    Returns the version that holds them, which is not published yet.
     """
-    base = lake.read_base(spark)
+    base = lake.read_base(spark, at)
     touched = touched_partitions(lake, base, incoming)
     if not touched:
-        return set()
-    stored = base.where(F.col(lake.spec.partition).isin(sorted(touched)))
-    merged = merge_into(stored, incoming, lake.spec)
-    emptied = lake.publish_base_partitions(spark, merged, touched)
-    log.info("run %s rewrote %s partitions, emptied %s", run_id, len(touched), len(emptied))
-    return touched
+        return at
+    part = lake.write_part(merge_into(base.where(F.col(lake.spec.partition).isin(sorted(touched))), incoming, lake.spec))
+    log.info("run %s wrote %s partitions", run_id, len(touched))
+    return replace(at.with_days(part, touched), folded_run=max(at.folded_run, run_id))
 
 
 def _delta_commits_since_full(ledger: DataFrame) -> int:
@@ -173,27 +169,26 @@ def incremental_run(spark: SparkSession, lake: Lake, source, mode: str = MERGE_O
     upper = src.upper_bound()
     if upper is None:
         return SyncOutcome(exit_code=0)
-    if not lake.exists(spark):
+    try:
+        at = lake.version(spark)
+    except MissingLake:
         log.error("no lake at %s: run a full load first", lake.root)
         return SyncOutcome(exit_code=2)
-    ledger = lake.read_ledger(spark)
-    bookmark = last_bookmark(ledger, lake.spec.table_name)
+    bookmark = last_bookmark(lake.read_ledger(spark), lake.spec.table_name)
     if bookmark is None:
         log.error("no committed watermark: run a full load first")
         return SyncOutcome(exit_code=2)
-    run = plan_run(spark, lake, src, bookmark.lower, upper, ledger)
-    leftovers(spark, lake, bookmark.run_id, run.run_id)
+    run = plan_run(spark, lake, src, bookmark.lower, upper, at)
     if run.rows_read == 0:
         lake.commit_run(spark, run.run_id, "incremental", started, upper)
         _compact_if_due(spark, lake, mode, compact_every)
         return SyncOutcome(0, run.run_id, 0, 0, upper, None)
-    staged, rows, deletes = stage_window(lake, run.window, run.run_id, ingested_at)
-    publish_run(spark, lake, staged, run.run_id, mode)
+    new, counts = apply_window(spark, lake, at, run, mode, ingested_at)
+    lake.publish(spark, new)
     lake.commit_run(spark, run.run_id, "incremental", started, upper)
-    lake.discard_staging(spark, run.run_id)
     _compact_if_due(spark, lake, mode, compact_every)
     status = _validate(spark, lake, src, run.run_id, upper) if validate else None
-    return SyncOutcome(3 if status == "MISMATCH" else 0, run.run_id, rows, deletes, upper, status)
+    return SyncOutcome(3 if status == "MISMATCH" else 0, run.run_id, counts["rows"], counts["deletes"], upper, status)
 
 
 def _compact_if_due(spark: SparkSession, lake: Lake, mode: str, compact_every: int | None) -> None:
@@ -203,24 +198,6 @@ def _compact_if_due(spark: SparkSession, lake: Lake, mode: str, compact_every: i
         compact(spark, lake)
 
 
-def leftovers(spark: SparkSession, lake: Lake, last_committed: int, run_id: int) -> set[int]:
-    """Deal with what a stopped attempt left behind before this run writes anything.
-
-    Staged data under this run's id (an attempt that stopped before its ledger commit gets the same
-    id again) is discarded: it is never published, and this run stages afresh. Pending batches newer
-    than the last committed run were published without a commit; they stay, because this run reads
-    the same window again and merging a version twice changes nothing. Returns those batch ids.
-    """
-    lake.discard_staging(spark, run_id)
-    uncommitted = _collect_values(
-        lake.read_pending(spark).where(F.col(lake.spec.batch) > last_committed), lake.spec.batch
-    )
-    if uncommitted:
-        log.warning("pending batches %s were published without a ledger commit; they merge idempotently",
-                    sorted(uncommitted))
-    return uncommitted
-
-
 @dataclass(frozen=True)
 class PlannedRun:
     run_id: int
@@ -230,55 +207,93 @@ class PlannedRun:
     window: DataFrame
 
 
-def plan_run(spark: SparkSession, lake: Lake, src, lower, upper, ledger: DataFrame | None = None) -> PlannedRun:
+def plan_run(spark: SparkSession, lake: Lake, src, lower: dt.datetime | None, upper: dt.datetime, at: Version) -> PlannedRun:
     """Fix the run id and size the window with one min/max/count; the rows are not read yet."""
-    ledger = ledger if ledger is not None else lake.read_ledger(spark)
-    run_id = next_run_id(ledger, lake.read_pending(spark).select(lake.spec.batch))
+    run_id = next_run_id(lake.read_ledger(spark), lake.read_pending(spark, at).select(lake.spec.batch))
     stats = src.window_stats(lower, upper)
     window = src.read_window(lower, upper, stats)
     check_source_columns(window, lake.spec)
     return PlannedRun(run_id, lower, upper, stats.rows, window)
 
 
-def publish_run(spark: SparkSession, lake: Lake, staged: DataFrame, run_id: int, mode: str) -> None:
-    """Apply a staged, prepared window to the lake.
+def apply_window(spark: SparkSession, lake: Lake, at: Version, run: PlannedRun, mode: str,
+                 ingested_at: dt.datetime | None = None) -> tuple[Version, dict[str, int]]:
+    """Write a planned window to the lake, as a pending batch or merged into the base.
 
+    Returns the version that holds it, which is not published yet, and the counts of rows and deletes.
     Merged on write, only the window's keys are folded; pending versions of other keys stay pending.
     """
+    prepared, counts = prepared_window(lake, run.window, run.run_id, ingested_at)
     if mode == MERGE_ON_READ:
-        lake.append_pending(staged, run_id)
-        return
-    spec = lake.spec
-    pending = lake.read_pending(spark)
-    keys = staged.select(spec.key)
-    incoming = staged.withColumn(spec.batch, F.lit(run_id).cast("long")).select(*spec.pending_schema.fieldNames())
-    # A key's pending versions go into the base with the window's, or they would outlive its delete there.
-    same_keys = pending.join(keys, spec.key, "left_semi")
-    folds_pending = not same_keys.isEmpty()
-    if folds_pending:
-        incoming = incoming.unionByName(same_keys)
-    fold_into_base(spark, lake, incoming, run_id)
-    if folds_pending:
-        lake.replace_pending(pending.join(keys, spec.key, "left_anti"))
+        return replace(at, pending=(*at.pending, lake.write_pending(prepared))), counts.get
+    # A database read is not repeatable, and the merge reads the window several times.
+    incoming = lake.stage(prepared.select(*lake.spec.pending_schema.fieldNames()), run.run_id)
+    if at.pending:
+        # A key's pending versions go into the base with the window's, or they would outlive its delete there.
+        pending, keys = lake.read_pending(spark, at), incoming.select(lake.spec.key)
+        same_keys = lake.stage(pending.join(keys, lake.spec.key, "left_semi"), run.run_id)
+        if not same_keys.isEmpty():
+            incoming = incoming.unionByName(same_keys)
+            at = replace(at, pending=(lake.write_pending(pending.join(keys, lake.spec.key, "left_anti")),))
+    return fold(spark, lake, at, incoming, run.run_id), counts.get
 
 
 def compact(spark: SparkSession, lake: Lake) -> set[int]:
-    """Fold every pending batch into the base, then drop the folded batches.
+    """Fold every pending batch into the base and drop the folded batches, both at once for readers.
 
-    Only partitions holding pending rows are rewritten; the snapshot is unchanged. Returns the
+    Only partitions holding pending rows are written; the snapshot is unchanged. Returns the
     folded batch ids.
     """
-    pending = lake.read_pending(spark)
+    at = lake.version(spark)
+    pending = lake.read_pending(spark, at)
     batch_ids = _collect_values(pending, lake.spec.batch)
-    if not batch_ids:
-        return set()
-    run_id = max(batch_ids)
-    fold_into_base(spark, lake, pending, run_id)
-    lake.clear_pending(spark)
-    lake.discard_staging(spark, run_id)
+    if batch_ids:
+        lake.publish(spark, replace(fold(spark, lake, at, pending, max(batch_ids)), pending=()))
     return batch_ids
 
 
+def compact_busiest(spark: SparkSession, lake: Lake, most_share: float = 0.25) -> DataFrame:
+    """Fold the pending rows of the days where they cost readers most per stored row written anew.
+
+    At most ``most_share`` of the stored rows are written; other days' changes stay pending and the
+    snapshot is unchanged. An order's changes all belong to the day it was created, so they are folded
+    together. Returns one row per day with pending changes (see ``compaction_choice``).
+    """
+    spec, at = lake.spec, lake.version(spark)
+    pending = lake.read_pending(spark, at)
+    choice = compaction_choice(lake.read_base(spark, at), pending, most_share, spec)
+    rows = choice.collect()  # one row per day
+    days = sorted(row[spec.partition] for row in rows if row.folded)
+    if days:
+        due = F.col(spec.partition).isin(days)
+        new = fold(spark, lake, at, pending.where(due), at.folded_run)
+        last = pending.where(due).agg(F.max(spec.batch)).first()[0]
+        rest = lake.write_pending(pending.where(~due))
+        lake.publish(spark, replace(new, pending=(rest,), folded_run=max(new.folded_run, last)))
+    return spark.createDataFrame(rows, choice.schema)
+
+
+def restore_to_run(spark: SparkSession, lake: Lake, run_id: int) -> dt.datetime:
+    """Put the lake back to its state after an earlier run; the next run starts from that run's watermark.
+
+    Batches of later runs are discarded. Where some were folded into the base since, the base goes back
+    to its newest version without them. The ledger keeps all entries and gets one more (mode
+    'restore'). Returns the restored watermark. Fails, changing nothing, when no run up to ``run_id``
+    committed a watermark or no such version is left.
+    """
+    started = _now()
+    ledger = lake.read_ledger(spark)
+    bookmark = last_bookmark(ledger.where(F.col("run_id") <= run_id), lake.spec.table_name)
+    if bookmark is None:
+        raise RuntimeError(f"no committed watermark up to run {run_id}")
+    now, at = lake.version(spark), lake.version(spark, last_run=run_id)
+    restore_id = next_run_id(ledger, lake.read_pending(spark, now).select(lake.spec.batch))
+    kept = lake.read_pending(spark, at).where(F.col(lake.spec.batch) <= run_id)
+    lake.publish(spark, replace(at, pending=(lake.write_pending(kept),)))
+    lake.commit_run(spark, restore_id, "restore", started, bookmark.watermark, overlap_minutes=bookmark.overlap_minutes)
+    return bookmark.watermark
+
+
 def repair_from_source(spark: SparkSession, lake: Lake, source: DataFrame,
                        ingested_at: dt.datetime | None = None) -> tuple[int, DataFrame]:
     """Repair the orders that row-by-row reconciliation flags at the last watermark.
@@ -294,9 +309,10 @@ def repair_from_source(spark: SparkSession, lake: Lake, source: DataFrame,
     bookmark = last_bookmark(ledger, spec.table_name)
     if bookmark is None:
         raise RuntimeError("no committed watermark to reconcile at")
-    base, pending = lake.read_base(spark), lake.read_pending(spark)
+    at = lake.version(spark)
+    base, pending = lake.read_base(spark, at), lake.read_pending(spark, at)
     run_id = next_run_id(ledger, pending.select(spec.batch))
-    issues = value_differences(source, lake.snapshot(spark), bookmark.watermark, spec).where(
+    issues = value_differences(source, lake.snapshot(spark, at), bookmark.watermark, spec).where(
         F.col("issue").isNotNull()
     )
     issues = lake.keep_issues(issues, run_id)
@@ -310,17 +326,14 @@ def repair_from_source(spark: SparkSession, lake: Lake, source: DataFrame,
         ingestion_stamp(ingested_at).alias("ingested_at"),
         day_partition(spec.partition_source).alias(spec.partition),
     )
-    stored_days = _collect_values(base.join(keys, spec.key, "left_semi"), spec.partition)
-    touched = stored_days | _collect_values(replacement, spec.partition)
+    touched = _collect_values(replacement, spec.partition) | days_holding(base, keys, spec.key, spec.partition)
     if touched:
         kept = base.where(F.col(spec.partition).isin(sorted(touched))).join(keys, spec.key, "left_anti")
-        lake.publish_base_partitions(
-            spark, kept.unionByName(replacement), touched
-        )
+        at = at.with_days(lake.write_part(kept.unionByName(replacement)), touched)
     if not pending.join(keys, spec.key, "left_semi").isEmpty():
-        lake.replace_pending(lake.stage(pending.join(keys, spec.key, "left_anti"), run_id, "pending"))
+        at = replace(at, pending=(lake.write_pending(pending.join(keys, spec.key, "left_anti")),))
+    lake.publish(spark, at)
     lake.commit_run(spark, run_id, "repair", started, bookmark.watermark)
-    lake.discard_staging(spark, run_id)
     return run_id, issues.select(spec.key, "issue")
 
 
@@ -328,27 +341,29 @@ def refile(spark: SparkSession, lake: Lake) -> set[str]:
     """Move base rows stored under a wrong day into the partition of their creation day.
 
     Misplaced rows are found from the creation time and the partition value alone. Only partitions
-    that hold or receive one are rewritten, and those left without rows are removed; pending batches
-    stay as they are. Returns the days concerned, none when every row is in its place.
+    that hold or receive one are written anew, all visible at once, and those left without rows are gone;
+    pending batches stay as they are. Returns the days concerned, none when every row is in its place.
     """
-    partition = lake.spec.partition
-    base = lake.read_base(spark)
+    partition, at = lake.spec.partition, lake.version(spark)
+    base = lake.read_base(spark, at)
     day = day_partition(lake.spec.partition_source)
     moves = base.select(partition, day.alias("day")).where(~F.col(partition).eqNullSafe(F.col("day")))
     touched = _collect_values(moves.select(F.explode(F.array(partition, "day")).alias(partition)), partition)
     if touched:
         rows = base.where(F.col(partition).isin(sorted(touched))).withColumn(partition, day)
-        lake.publish_base_partitions(spark, rows, touched)
+        lake.publish(spark, at.with_days(lake.write_part(rows), touched))
     return touched
 
 
 def file_listing(spark: SparkSession, lake: Lake) -> DataFrame:
     """The base's data files with partition, size and row count, from Parquet file metadata."""
-    base = lake.read_base(spark)
-    return (
-        base.select(F.col("_metadata.file_path").alias("file_path"),
-                    F.col("_metadata.file_size").alias("file_size_bytes"),
+    files = [
+        scan.select(F.col("_metadata.file_path").alias("file_path"), F.col("_metadata.file_size").alias("file_size_bytes"),
                     F.col(lake.spec.partition).alias("partition_value"))
+        for scan in lake.base_scans(spark, lake.version(spark))
+    ]
+    return (
+        reduce(DataFrame.unionByName, files)
         .groupBy("file_path", "file_size_bytes", "partition_value")
         .agg(F.count(F.lit(1)).alias("record_count"))
     )
@@ -358,11 +373,12 @@ def consolidate(spark: SparkSession, lake: Lake) -> DataFrame:
     """Rewrite fragmented base partitions into files of at most ``max_file_bytes``.
 
     The plan comes from the base's own file listing. Each flagged partition that has more files than
-    its target is split by a hash of the key into exactly ``target_files`` files, in one dynamic
-    partition overwrite; a partition already at its target is not written again. Returns the plan.
+    its target is split by key ranges of equal size into exactly ``target_files`` files; a partition
+    already at its target is not written again. Returns the plan.
     """
     spec = lake.spec
     # One row per day; kept on the driver because the listing it comes from changes below.
+    at = lake.version(spark)
     days = consolidation_plan(file_listing(spark, lake), spec)
     rows = days.collect()
     plan = spark.createDataFrame(rows, days.schema)
@@ -373,9 +389,15 @@ def consolidate(spark: SparkSession, lake: Lake) -> DataFrame:
             [(r.partition_value, start, r.target_files) for r, start in zip(due, starts)],
             f"{spec.partition} string, _first bigint, _files bigint",
         )
-        stored = lake.read_base(spark).where(F.col(spec.partition).isin([r.partition_value for r in due]))
-        file_no = (F.col("_first") + F.pmod(F.xxhash64(spec.key), F.col("_files"))).cast("int")
-        split = stored.join(slots, spec.partition).repartitionById(sum(r.target_files for r in due), file_no)
-        write_partitioned(split.select(*spec.lake_schema.fieldNames()), lake.base_path, spec.partition, dynamic=True,
-                          compression=lake.compression, rebalance=False)
+        stored = lake.read_base(spark, at).where(F.col(spec.partition).isin([r.partition_value for r in due]))
+        place = F.col(spec.key) if isinstance(stored.schema[spec.key].dataType, T.NumericType) else F.xxhash64(spec.key)
+        steps = 4 * max(r.target_files for r in due)
+        bounds = stored.groupBy(spec.partition).agg(
+            F.percentile_approx(place, [step / steps for step in range(1, steps)]).alias("_bounds")
+        )
+        passed = F.size(F.filter("_bounds", lambda bound: bound < place))
+        file_no = (F.col("_first") + F.floor(passed * F.col("_files") / steps)).cast("int")
+        split = stored.join(slots.join(bounds, spec.partition), spec.partition)
+        part = lake.write_part(split.repartitionById(sum(r.target_files for r in due), file_no), rebalance=False)
+        lake.publish(spark, at.with_days(part, {r.partition_value for r in due}))
     return plan

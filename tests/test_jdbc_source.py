@@ -1,5 +1,6 @@
 """The JDBC source against an in-process Derby database (no server, no port)."""
 
+import dataclasses
 import datetime as dt
 import uuid
 from decimal import Decimal
@@ -7,7 +8,9 @@ from decimal import Decimal
 from pyspark.sql import functions as F
 
 from lakesync.sources.source import JdbcSource, TableSource
-from lakesync.spec import SOURCE_SCHEMA
+from lakesync.operators.extract import balanced_slices
+from lakesync.sources.tables import read_table
+from lakesync.spec import ORDERS, SOURCE_SCHEMA
 
 DERBY = "org.apache.derby.jdbc.EmbeddedDriver"
 T0 = dt.datetime(2026, 9, 7, 12, 0)
@@ -52,3 +55,30 @@ def test_jdbc_source_matches_dataframe_source(spark):
         assert jdbc.live_count(spark, upper) == plain.live_count(upper)
     finally:
         spark.conf.set("spark.sql.session.timeZone", old)
+
+
+def test_balanced_slices_hold_equal_shares_of_sparse_keys(spark):
+    df = spark.createDataFrame(_rows(), SOURCE_SCHEMA)
+    jdbc = dataclasses.replace(_derby(spark, df), spec=dataclasses.replace(ORDERS, balanced_slices=True, rows_per_slice=300))
+    upper = jdbc.upper_bound(spark)
+    window = jdbc.read_window(spark, None, upper)
+    sizes = [r["count"] for r in window.groupBy(F.spark_partition_id()).count().collect()]
+    assert len(sizes) == 8 and max(sizes) <= 2 * sum(sizes) / 8
+    assert sorted(r.order_id for r in window.collect()) == sorted(row[0] for row in _rows())
+    ranges = [(None, 5), (5, 10**9 + 1200), (10**9 + 1200, None)]
+    assert sum(jdbc.read_keys(spark, *r, upper).count() for r in ranges) == 2500
+
+
+def test_balanced_slices_of_the_given_orders(spark, sf001):
+    keys = sorted(r.order_id for r in read_table(spark, sf001, "source_orders").select("order_id").collect())
+
+    def count(first, last, width):
+        cells = {}
+        for key in keys:
+            if first <= key <= last:
+                cells[(key - first) // width] = cells.get((key - first) // width, 0) + 1
+        return cells.items()
+
+    slices = balanced_slices(count, keys[0], keys[-1], len(keys), 8)
+    held = [sum(first <= key <= last for key in keys) for first, last in slices]
+    assert sum(held) == len(keys) and max(held) <= 2 * len(keys) / 8

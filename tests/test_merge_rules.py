@@ -2,8 +2,10 @@
 
 import dataclasses
 import datetime as dt
+import os
 from decimal import Decimal
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
@@ -15,23 +17,21 @@ from lakesync.operators.merge import merge_into, prepare_batch
 from lakesync.operators.versions import current_lake, newest_per_key, newest_first
 from lakesync.session import new_work_dir
 from lakesync.sinks.hudi import hudi_options
-from lakesync.sinks.lake import Lake
+from lakesync.sinks.lake import Lake, Version
 from lakesync.sources.source import TableSource
 from lakesync.sources.tables import check_schema
 from lakesync.spec import LAKE_SCHEMA, ORDERS, SOURCE_SCHEMA, TableSpec
 
-T0 = dt.datetime(2026, 9, 1, 10, 0)
-CREATED = dt.datetime(2026, 7, 1, 10, 0)
+# A live order of the given tables; cases change the fields they are about.
+GIVEN = pq.read_table(f"{os.environ['TEST_DATA_DIR']}/sf0.001/source_orders.parquet", filters=[("is_deleted", "=", 0)]).slice(0, 1).to_pylist()[0]
+CREATED, CHANGED = GIVEN["created_at"], GIVEN["updated_at"]
+DAY = f"{CREATED:%Y-%m-%d}"
 
 
-def src_row(key, amount, flag, minute, created=CREATED, city="Lyon"):
-    """An order as the source holds it ``minute`` minutes after 10:00 (made up for these tests)."""
-    changed = T0 + dt.timedelta(minutes=minute)
-    order = {
-        "order_id": key, "customer_id": 70 + key % 3, "city": city, "category": "garden", "amount": Decimal(amount),
-        "status": "PAID", "is_deleted": flag, "created_at": created, "updated_at": changed,
-    }
-    return tuple(order[field] for field in SOURCE_SCHEMA.fieldNames())
+def order(order_id, minutes, amount, **fields):
+    """The given order under another id, last changed some minutes later."""
+    changed = GIVEN | {"order_id": order_id, "updated_at": CHANGED + dt.timedelta(minutes=minutes), "amount": Decimal(amount)} | fields
+    return tuple(changed[column] for column in SOURCE_SCHEMA.fieldNames())
 
 
 def source_df(spark, rows):
@@ -53,18 +53,18 @@ def by_key(df):
 
 
 def test_equal_change_times_go_to_the_later_batch(spark):
-    stored = lake_rows(spark, [src_row(8, "5.00", 0, 3), src_row(9, "6.00", 0, 3)])
-    changes = pending_rows(spark, [src_row(8, "5.50", 0, 3)], 4).unionByName(
-        pending_rows(spark, [src_row(8, "5.75", 0, 3)], 6)
+    stored = lake_rows(spark, [order(8, 3, amount="5.00"), order(9, 3, amount="6.00")])
+    changes = pending_rows(spark, [order(8, 3, amount="5.50")], 4).unionByName(
+        pending_rows(spark, [order(8, 3, amount="5.75")], 6)
     )
     got = by_key(merge_into(stored, changes))
     assert (got[8].amount, got[9].amount) == (Decimal("5.75"), Decimal("6.00"))
 
 
 def test_deleted_order_returns_with_odd_flags(spark):
-    stored = lake_rows(spark, [src_row(k, "20", 0, 0) for k in (21, 22, 23)])
-    gone = pending_rows(spark, [src_row(k, "20", 1, 10) for k in (21, 22, 23)], 2)
-    back = pending_rows(spark, [src_row(21, "25", 2, 20), src_row(22, "26", None, 20)], 3)
+    stored = lake_rows(spark, [order(k, 0, amount="20") for k in (21, 22, 23)])
+    gone = pending_rows(spark, [order(k, 10, amount="20", is_deleted=1) for k in (21, 22, 23)], 2)
+    back = pending_rows(spark, [order(21, 20, amount="25", is_deleted=2), order(22, 20, amount="26", is_deleted=None)], 3)
     assert by_key(merge_into(stored, gone)) == {}
     got = by_key(merge_into(stored, gone.unionByName(back)))
     assert {key: row.is_deleted for key, row in got.items()} == {21: 2, 22: None}
@@ -73,17 +73,18 @@ def test_deleted_order_returns_with_odd_flags(spark):
 def test_stored_deleted_row_is_dropped_whatever_is_pending(spark):
     for changed in (0, 2, 30):
         lake = Lake(new_work_dir(spark, "flagged"))
-        stored = lake_rows(spark, [src_row(k, "1", int(k == 39), 0) for k in range(40)])
-        changes = source_df(spark, [src_row(k, "2", 0, 5) for k in range(changed)])
+        stored = lake_rows(spark, [order(k, 0, amount="1", is_deleted=int(k == 39)) for k in range(40)])
+        changes = source_df(spark, [order(k, 5, amount="2") for k in range(changed)])
         lake.create(spark)
         lake.replace_base(stored)
-        lake.append_pending(prepare_batch(changes), 2)
+        batch = prepare_batch(changes).withColumn("batch_id", F.lit(2).cast("long"))
+        lake.publish(spark, dataclasses.replace(lake.version(spark), pending=(lake.write_pending(batch),)))
         assert set(by_key(lake.read_snapshot(spark))) == set(range(39))
         assert lake.count_rows(spark) == 39
 
 
 def test_failed_full_load_leaves_the_lake_readable(spark):
-    rows = [src_row(k, "3", 0, k) for k in range(12)]
+    rows = [order(k, k, amount="3") for k in range(12)]
     lake = Lake(new_work_dir(spark, "interrupted"))
     sync.full_load(spark, lake, TableSource(source_df(spark, rows)))
     broken = lake.read_base(spark).withColumn(
@@ -92,7 +93,7 @@ def test_failed_full_load_leaves_the_lake_readable(spark):
     with pytest.raises(PySparkException):
         lake.replace_base(broken)
     assert set(by_key(lake.read_snapshot(spark))) == set(range(12))
-    later = rows + [src_row(50, "4", 0, 60)]
+    later = rows + [order(50, 60, amount="4")]
     assert sync.incremental_run(spark, lake, TableSource(source_df(spark, later))).exit_code == 0
     assert set(by_key(lake.read_snapshot(spark))) == set(range(12)) | {50}
 
@@ -104,10 +105,10 @@ def test_unsigned_keys_and_boolean_flags(spark, mode):
         return df.withColumn("order_id", F.col("order_id").cast("decimal(20,0)")).withColumn("is_deleted", F.col("is_deleted") == 1)
 
     lake = Lake(new_work_dir(spark, "database-types"))
-    rows = [src_row(1, "1", 0, 1), src_row(2, "2", 1, 1), src_row(3, "3", 0, 1)]
+    rows = [order(1, 1, amount="1"), order(2, 1, amount="2", is_deleted=1), order(3, 1, amount="3")]
     assert sync.full_load(spark, lake, TableSource(typed(rows))).status == "OK"
     assert set(by_key(lake.read_snapshot(spark))) == {1, 3}
-    out = sync.incremental_run(spark, lake, TableSource(typed([*rows[:2], src_row(3, "3", 1, 9), src_row(4, "4", 0, 9)])), mode=mode)
+    out = sync.incremental_run(spark, lake, TableSource(typed([*rows[:2], order(3, 9, amount="3", is_deleted=1), order(4, 9, amount="4")])), mode=mode)
     assert out.exit_code == 0 and set(by_key(lake.read_snapshot(spark))) == {1, 4}
     too_large = typed(rows).withColumn("order_id", F.lit("18446744073709551615").cast("decimal(20,0)"))
     with pytest.raises(PySparkException, match="order_id does not fit"):
@@ -116,7 +117,7 @@ def test_unsigned_keys_and_boolean_flags(spark, mode):
 
 def test_repair_returns_readable_issues(spark):
     lake = Lake(new_work_dir(spark, "repaired"))
-    rows = [src_row(k, "9", 0, k) for k in range(6)]
+    rows = [order(k, k, amount="9") for k in range(6)]
     sync.full_load(spark, lake, TableSource(source_df(spark, rows)))
     lake.replace_base(lake.read_base(spark).where("order_id <> 4"))
     _, issues = sync.repair_from_source(spark, lake, source_df(spark, rows))
@@ -174,30 +175,30 @@ def _merge(spark, stored, incoming, batch=5):
 
 
 def test_older_incoming_row_loses(spark):
-    got = _merge(spark, [src_row(1, "100", 0, 10)], [src_row(1, "90", 0, 5)])
+    got = _merge(spark, [order(1, 10, amount="100")], [order(1, 5, amount="90")])
     assert got[1].amount == Decimal("100.00")
 
 
 def test_same_version_incoming_wins(spark):
-    got = _merge(spark, [src_row(1, "100", 0, 10)], [src_row(1, "90", 0, 10)])
+    got = _merge(spark, [order(1, 10, amount="100")], [order(1, 10, amount="90")])
     assert got[1].amount == Decimal("90.00")
 
 
 def test_stale_or_unknown_delete_changes_nothing(spark):
-    got = _merge(spark, [src_row(1, "100", 0, 10)], [src_row(1, "100", 1, 5), src_row(7, "5", 1, 20)])
+    got = _merge(spark, [order(1, 10, amount="100")], [order(1, 5, amount="100", is_deleted=1), order(7, 20, amount="5", is_deleted=1)])
     assert set(got) == {1} and got[1].amount == Decimal("100.00")
 
 
 def test_delete_then_newer_live_row_returns(spark):
-    stored = lake_rows(spark, [src_row(1, "100", 0, 1)])
-    pending = pending_rows(spark, [src_row(1, "100", 1, 5)], 3).unionByName(
-        pending_rows(spark, [src_row(1, "120", 0, 9)], 4))
+    stored = lake_rows(spark, [order(1, 1, amount="100")])
+    pending = pending_rows(spark, [order(1, 5, amount="100", is_deleted=1)], 3).unionByName(
+        pending_rows(spark, [order(1, 9, amount="120")], 4))
     assert by_key(current_lake(stored, pending))[1].amount == Decimal("120.00")
 
 
 def test_null_version_ranks_last(spark):
-    df = spark.createDataFrame([(1, None, 1), (1, T0, 1)], "order_id long, updated_at timestamp_ntz, batch_id long")
-    assert newest_per_key(df, ["order_id"], newest_first()).first().updated_at == T0
+    df = spark.createDataFrame([(1, None, 1), (1, CHANGED, 1)], "order_id long, updated_at timestamp_ntz, batch_id long")
+    assert newest_per_key(df, ["order_id"], newest_first()).first().updated_at == CHANGED
 
 
 def _lake_with(spark, rows):
@@ -211,44 +212,44 @@ def data_files(spark, lake):
 
 
 def test_full_load_drops_deleted_rows_and_records_run(spark):
-    lake, out = _lake_with(spark, [src_row(1, "1", 0, 1), src_row(2, "2", 1, 2), src_row(3, "3", None, 3)])
+    lake, out = _lake_with(spark, [order(1, 1, amount="1"), order(2, 2, amount="2", is_deleted=1), order(3, 3, amount="3", is_deleted=None)])
     assert set(by_key(lake.read_base(spark))) == {1, 3}
     assert out.exit_code == 0 and out.status == "OK"
-    assert lake.read_ledger(spark).first().watermark == T0 + dt.timedelta(minutes=3)
+    assert lake.read_ledger(spark).first().watermark == CHANGED + dt.timedelta(minutes=3)
 
 
 def test_emptied_partition_and_table_stay_readable(spark):
     other = dt.datetime(2026, 7, 2, 9, 0)
-    rows = [src_row(1, "1", 0, 1), src_row(2, "2", 0, 2, created=other)]
+    rows = [order(1, 1, amount="1"), order(2, 2, amount="2", created_at=other)]
     lake, _ = _lake_with(spark, rows)
-    later = [src_row(1, "1", 0, 1), src_row(2, "2", 1, 30, created=other)]
+    later = [order(1, 1, amount="1"), order(2, 30, amount="2", is_deleted=1, created_at=other)]
     out = sync.incremental_run(spark, lake, TableSource(source_df(spark, later)), mode=sync.MERGE_ON_WRITE)
     assert out.exit_code == 0
     base = lake.read_base(spark)
-    assert {r.order_date for r in base.collect()} == {"2026-07-01"}
-    gone = [src_row(1, "1", 1, 40), src_row(2, "2", 1, 30, created=other)]
+    assert {r.order_date for r in base.collect()} == {DAY}
+    gone = [order(1, 40, amount="1", is_deleted=1), order(2, 30, amount="2", is_deleted=1, created_at=other)]
     sync.incremental_run(spark, lake, TableSource(source_df(spark, gone)), mode=sync.MERGE_ON_WRITE)
     assert lake.read_base(spark).count() == 0 and lake.read_snapshot(spark).count() == 0
 
 
 def test_late_commit_inside_and_outside_overlap(spark):
-    lake, _ = _lake_with(spark, [src_row(1, "1", 0, 60)])
+    lake, _ = _lake_with(spark, [order(1, 60, amount="1")])
     # Made-up late commits: one 5 minutes before the watermark, one 15 minutes before it.
-    late = [src_row(1, "1", 0, 60), src_row(2, "2", 0, 55), src_row(3, "3", 0, 45)]
+    late = [order(1, 60, amount="1"), order(2, 55, amount="2"), order(3, 45, amount="3")]
     out = sync.incremental_run(spark, lake, TableSource(source_df(spark, late)), mode=sync.MERGE_ON_READ)
     assert set(by_key(lake.read_snapshot(spark))) == {1, 2}
     assert out.status == "MISMATCH" and out.exit_code == 3
 
 
 def test_incremental_without_watermark_or_lake_fails(spark):
-    src = TableSource(source_df(spark, [src_row(1, "1", 0, 1)]))
+    src = TableSource(source_df(spark, [order(1, 1, amount="1")]))
     missing = Lake(new_work_dir(spark, "missing"))
     assert sync.incremental_run(spark, missing, src).exit_code == 2
     assert not missing.exists(spark)
 
 
 def test_empty_source_changes_nothing(spark):
-    lake, _ = _lake_with(spark, [src_row(1, "1", 0, 1)])
+    lake, _ = _lake_with(spark, [order(1, 1, amount="1")])
     empty = TableSource(spark.createDataFrame([], SOURCE_SCHEMA))
     assert sync.incremental_run(spark, lake, empty).exit_code == 0
     assert sync.full_load(spark, lake, empty).exit_code == 0
@@ -256,15 +257,15 @@ def test_empty_source_changes_nothing(spark):
 
 
 def test_empty_window_commits_watermark(spark):
-    lake, _ = _lake_with(spark, [src_row(1, "1", 0, 1)])
-    out = sync.incremental_run(spark, lake, TableSource(source_df(spark, [src_row(1, "1", 0, 1)])))
-    assert out.exit_code == 0 and out.rows_read >= 0 and out.watermark == T0 + dt.timedelta(minutes=1)
+    lake, _ = _lake_with(spark, [order(1, 1, amount="1")])
+    out = sync.incremental_run(spark, lake, TableSource(source_df(spark, [order(1, 1, amount="1")])))
+    assert out.exit_code == 0 and out.rows_read >= 0 and out.watermark == CHANGED + dt.timedelta(minutes=1)
 
 
 def test_merge_on_read_equals_merge_on_write_and_compaction_keeps_snapshot(spark):
-    first = [src_row(k, str(k), 0, k) for k in range(1, 30)]
-    later = first[:10] + [src_row(k, str(k * 2), 0, 100 + k) for k in range(10, 20)] + \
-        [src_row(k, str(k), 1, 200 + k) for k in range(20, 25)] + [src_row(40 + k, "7", 0, 300) for k in range(5)]
+    first = [order(k, k, amount=str(k)) for k in range(1, 30)]
+    later = first[:10] + [order(k, 100 + k, amount=str(k * 2)) for k in range(10, 20)] + \
+        [order(k, 200 + k, amount=str(k), is_deleted=1) for k in range(20, 25)] + [order(40 + k, 300, amount="7") for k in range(5)]
     snaps = []
     for mode in (sync.MERGE_ON_READ, sync.MERGE_ON_WRITE):
         lake, _ = _lake_with(spark, first)
@@ -279,9 +280,9 @@ def test_merge_on_read_equals_merge_on_write_and_compaction_keeps_snapshot(spark
 
 
 def test_replay_changes_nothing(spark):
-    first = [src_row(k, str(k), 0, k) for k in range(1, 10)]
+    first = [order(k, k, amount=str(k)) for k in range(1, 10)]
     lake, _ = _lake_with(spark, first)
-    src = TableSource(source_df(spark, first[:5] + [src_row(k, "9", 1, 50) for k in range(5, 10)]))
+    src = TableSource(source_df(spark, first[:5] + [order(k, 50, amount="9", is_deleted=1) for k in range(5, 10)]))
     sync.incremental_run(spark, lake, src, mode=sync.MERGE_ON_WRITE)
     once = sorted(tuple(r) for r in lake.read_snapshot(spark).drop("ingested_at").collect())
     sync.incremental_run(spark, lake, src, mode=sync.MERGE_ON_WRITE)
@@ -296,16 +297,15 @@ def test_schema_check_names_columns(spark, tmp_path):
 
 
 def test_consolidation_keeps_rows_and_leaves_other_partitions(spark):
-    rows = [src_row(k, str(k), 0, k, created=CREATED + dt.timedelta(days=k % 3)) for k in range(60)]
+    rows = [order(k, k, amount=str(k), created_at=CREATED + dt.timedelta(days=k % 3)) for k in range(60)]
     lake, _ = _lake_with(spark, rows)
     # Fragment the lake with several small merged-on-write runs.
     for step in range(3):
-        upd = [src_row(k, str(k + step), 0, 100 + step * 10 + k, created=CREATED + dt.timedelta(days=k % 3))
+        upd = [order(k, 100 + step * 10 + k, amount=str(k + step), created_at=CREATED + dt.timedelta(days=k % 3))
                for k in range(step, 60, 7)]
         sync.incremental_run(spark, lake, TableSource(source_df(spark, rows + upd)), mode=sync.MERGE_ON_WRITE)
     # Fragment every day into several small files, as many small appends would (made-up layout).
-    (lake.read_base(spark).repartition(5).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("order_date").parquet(lake.base_path))
+    lake.publish(spark, Version(parts=((lake.write_part(lake.read_base(spark).repartition(5), rebalance=False), None),)))
     before = sorted(tuple(r) for r in lake.read_base(spark).collect())
     files_before = {r.partition_value: r.n for r in sync.file_listing(spark, lake).groupBy("partition_value")
                     .agg(F.count(F.lit(1)).alias("n")).collect()}
@@ -326,9 +326,8 @@ def test_consolidation_keeps_rows_and_leaves_other_partitions(spark):
 def test_large_days_are_split_into_their_target_files(spark):
     small = dataclasses.replace(ORDERS, max_file_bytes=6_000, small_file_bytes=5_000)
     lake = Lake(new_work_dir(spark, "edge"), small)
-    sync.full_load(spark, lake, TableSource(source_df(spark, [src_row(k, str(k), 0, k) for k in range(300)])))
-    (lake.read_base(spark).repartition(8).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("order_date").parquet(lake.base_path))
+    sync.full_load(spark, lake, TableSource(source_df(spark, [order(k, k, amount=str(k)) for k in range(300)])))
+    lake.publish(spark, Version(parts=((lake.write_part(lake.read_base(spark).repartition(8), rebalance=False), None),)))
     (day,) = sync.consolidate(spark, lake).collect()
     assert len(data_files(spark, lake)) == day.target_files > 1
     assert lake.read_base(spark).count() == 300
@@ -336,13 +335,13 @@ def test_large_days_are_split_into_their_target_files(spark):
 
 def test_merge_on_write_leaves_other_days_and_other_pending_keys(spark):
     other = dt.datetime(2026, 7, 2, 9, 0)
-    first = [src_row(1, "1", 0, 1), src_row(2, "2", 0, 2, created=other)]
+    first = [order(1, 1, amount="1"), order(2, 2, amount="2", created_at=other)]
     lake, _ = _lake_with(spark, first)
     # The overlap reads ten minutes again, which order 2 is older than.
-    second = [src_row(1, "10", 0, 30), src_row(2, "20", 0, 12, created=other)]
+    second = [order(1, 30, amount="10"), order(2, 12, amount="20", created_at=other)]
     sync.incremental_run(spark, lake, TableSource(source_df(spark, second)), mode=sync.MERGE_ON_READ)
     before = data_files(spark, lake)
-    third = [src_row(1, "10", 1, 60), second[1]]
+    third = [order(1, 60, amount="10", is_deleted=1), second[1]]
     sync.incremental_run(spark, lake, TableSource(source_df(spark, third)), mode=sync.MERGE_ON_WRITE)
     assert {f for f in before if "2026-07-02" in f} == data_files(spark, lake)
     assert set(by_key(lake.read_pending(spark))) == {2}
@@ -368,14 +367,15 @@ def test_watermark_text_round_trip(spark, text):
 
 
 def test_read_days_prunes_base_partitions(spark):
-    rows = [src_row(k, str(k), 0, k, created=CREATED + dt.timedelta(days=k % 10)) for k in range(40)]
+    rows = [order(k, k, amount=str(k), created_at=CREATED + dt.timedelta(days=k % 10)) for k in range(40)]
     lake, _ = _lake_with(spark, rows)
-    # Made-up change of order 3 (stored under 2026-07-04) and a delete of order 5 (2026-07-06).
-    changed = rows + [src_row(3, "333", 0, 90, created=CREATED + dt.timedelta(days=3)),
-                      src_row(5, "5", 1, 95, created=CREATED + dt.timedelta(days=5))]
+    days = [f"{CREATED + dt.timedelta(days=k):%Y-%m-%d}" for k in range(10)]
+    # Made-up change of order 3, stored under the fourth day, and a delete of order 5.
+    changed = rows + [order(3, 90, amount="333", created_at=CREATED + dt.timedelta(days=3)),
+                      order(5, 95, amount="5", is_deleted=1, created_at=CREATED + dt.timedelta(days=5))]
     sync.incremental_run(spark, lake, TableSource(source_df(spark, changed)), mode=sync.MERGE_ON_READ,
                          compact_every=0)
-    df = lake.read_days(spark, "2026-07-04", "2026-07-06")
+    df = lake.read_days(spark, days[3], days[5])
     got = by_key(df)
     assert set(got) == {k for k in range(40) if k % 10 in (3, 4, 5) and k != 5}
     assert got[3].amount == Decimal("333.00")
@@ -387,8 +387,8 @@ def test_read_days_prunes_base_partitions(spark):
 
 @pytest.mark.parametrize("change", ["added", "removed"])
 def test_schema_drift_stops_the_run(spark, change):
-    lake, _ = _lake_with(spark, [src_row(1, "1", 0, 1)])
-    df = source_df(spark, [src_row(1, "1", 0, 1), src_row(2, "2", 0, 9)])
+    lake, _ = _lake_with(spark, [order(1, 1, amount="1")])
+    df = source_df(spark, [order(1, 1, amount="1"), order(2, 9, amount="2")])
     df = df.withColumn("coupon_code", F.lit("X")) if change == "added" else df.drop("category")
     with pytest.raises(sync.SchemaDrift, match="coupon_code" if change == "added" else "category"):
         sync.incremental_run(spark, lake, TableSource(df))
@@ -419,13 +419,13 @@ def berths(spark, rows, more=""):
 def test_another_table_from_its_spec(spark, mode):
     lake = Lake(new_work_dir(spark, "berths"), BERTHS)
     sync.full_load(spark, lake, berths(spark, [
-        (Decimal(4), "north", None, CREATED, T0), (Decimal(5), "north", False, CREATED, T0), (Decimal(6), "west", True, CREATED, T0),
+        (Decimal(4), "north", None, CREATED, CHANGED), (Decimal(5), "north", False, CREATED, CHANGED), (Decimal(6), "west", True, CREATED, CHANGED),
     ]))
-    later = T0 + dt.timedelta(minutes=4)
-    changed = [(Decimal(5), "north", True, CREATED, later, 9.5), (Decimal(7), "east", False, T0, later, 12.0)]
+    later = CHANGED + dt.timedelta(minutes=4)
+    changed = [(Decimal(5), "north", True, CREATED, later, 9.5), (Decimal(7), "east", False, CHANGED, later, 12.0)]
     outcome = sync.incremental_run(spark, lake, berths(spark, changed, ", depth double"), mode=mode)
     got = {r.berth: (r.quay, r.depth, r.opened_day) for r in lake.read_snapshot(spark).collect()}
-    assert got == {4: ("north", None, "2026-07-01"), 7: ("east", 12.0, "2026-09-01")}
+    assert got == {4: ("north", None, DAY), 7: ("east", 12.0, f"{CHANGED:%Y-%m-%d}")}
     assert outcome.watermark == later
 
     with pytest.raises(sync.SchemaDrift, match="tide"):
@@ -438,13 +438,13 @@ def test_another_table_from_its_spec(spark, mode):
 def test_refiling_rewrites_only_the_days_concerned(spark):
     lake = Lake(new_work_dir(spark, "misplaced"))
     days = [dt.datetime(2026, 7, d, 22) for d in (1, 2, 3)]
-    stored = lake_rows(spark, [src_row(k, "3", 0, 0, created=days[k % 3]) for k in range(9)])
+    stored = lake_rows(spark, [order(k, 0, amount="3", created_at=days[k % 3]) for k in range(9)])
     wrong = F.when(F.col("order_id").isin(0, 3, 6), F.lit("2026-07-09")).when(F.col("order_id") == 1, F.lit("2026-07-01"))
     lake.create(spark)
     lake.replace_base(stored.withColumn("order_date", F.coalesce(wrong, "order_date")))
 
     def files(day):
-        return set(lake.read_base(spark).where(F.col("order_date") == day).select("_metadata.file_path").distinct().toPandas().file_path)
+        return {r.file_path for r in sync.file_listing(spark, lake).where(F.col("partition_value") == day).collect()}
 
     untouched = files("2026-07-03")
     assert sync.refile(spark, lake) == {"2026-07-01", "2026-07-02", "2026-07-09"}
