@@ -79,6 +79,36 @@ def value_differences(source: DataFrame, kept: DataFrame, upper: dt.datetime,
     return j.withColumn("issue", issue)
 
 
+def differing_ranges(source: DataFrame, kept: DataFrame, upper: dt.datetime, keys_per_range: int = 100,
+                     spec: TableSpec = ORDERS) -> DataFrame:
+    """Key ranges in which source and lake differ, with the number of orders missing, extra or different.
+
+    Both sides are summed up per range by row count and an order-free checksum of whole rows, so only a
+    row per range is compared. Full rows are fetched for the unequal ranges alone. Ranges start at
+    multiples of ``keys_per_range``.
+    """
+    start = (F.col(spec.key) - F.pmod(F.col(spec.key), F.lit(keys_per_range))).alias("range_start")
+    compared = [c for c in spec.columns.fieldNames() if c != spec.delete_flag]
+    later = source.where(F.col(spec.change_time) > ntz_literal(upper)).select(spec.key)
+    sides = {"source": live_at(source, upper, spec), "lake": kept.join(later, spec.key, "left_anti")}
+
+    def summed(side: str) -> DataFrame:
+        # Nulls do not change a hash, so which columns are null goes in as well.
+        row = F.xxhash64(*compared, F.array(*[F.col(c).isNull() for c in compared]))
+        return sides[side].select(start, row.alias("_row")).groupBy("range_start").agg(
+            F.struct(F.count(F.lit(1)).alias("rows"), F.bit_xor("_row").alias("checksum")).alias(side)
+        )
+
+    unequal = (
+        summed("source").join(summed("lake"), "range_start", "full").where(~F.col("source").eqNullSafe(F.col("lake")))
+        .select("range_start")
+    )
+    near_source = source.withColumn("range_start", start).join(unequal, "range_start", "left_semi").drop("range_start")
+    near_lake = kept.withColumn("range_start", start).join(unequal, "range_start", "left_semi").drop("range_start")
+    issues = value_differences(near_source, near_lake, upper, spec).where(F.col("issue").isNotNull())
+    return issues.groupBy(start).agg(*[F.count_if(F.col("issue") == kind).alias(kind) for kind in ("missing", "extra", "different")])
+
+
 def value_reconciliation(source: DataFrame, kept: DataFrame, upper: dt.datetime) -> DataFrame:
     """One row per order with an issue: 'missing', 'extra' or 'different'."""
     return value_differences(source, kept, upper).where(F.col("issue").isNotNull()).select("order_id", "issue")

@@ -52,6 +52,19 @@ issues AS (
 VALUE_RECONCILIATION_SQL = _RECONCILE_CTE + "SELECT * FROM issues WHERE issue IS NOT NULL"
 
 
+def differing_key_ranges(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ranges of 100 order ids in which lake and source differ, found by comparing checksums of ranges."""
+    source, base, changes, ledger = _inputs(spark, tables_dir)
+    return RC.differing_ranges(source, current_lake(base, changes), _watermark(ledger))
+
+
+DIFFERING_KEY_RANGES_SQL = _RECONCILE_CTE + """
+SELECT order_id - ((order_id % 100) + 100) % 100 AS range_start, count(*) FILTER (issue = 'missing') AS missing,
+       count(*) FILTER (issue = 'extra') AS extra, count(*) FILTER (issue = 'different') AS different
+FROM issues WHERE issue IS NOT NULL GROUP BY 1
+"""
+
+
 def sampled_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Value reconciliation restricted to the orders with ``order_id % 100 == 7``.
 

@@ -7,10 +7,12 @@ a fresh folder under the session's work root, runs, and returns what a reader th
 
 from __future__ import annotations
 
+import dataclasses
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from lakesync import sync
 from lakesync.operators.merge import deleted_marker
@@ -20,7 +22,7 @@ from lakesync.sinks.lake import Lake
 from lakesync.sources.source import TableSource
 from lakesync.sources.tables import check_schema, read_table, table_path
 from lakesync.functions import day_partition, money
-from lakesync.spec import CHANGES_SCHEMA, SOURCE_COLUMNS
+from lakesync.spec import CHANGES_SCHEMA, ORDERS, SOURCE_COLUMNS, TableSpec
 
 log = logging.getLogger(__name__)
 
@@ -87,6 +89,90 @@ def compact_pending_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
     return lake.read_base(spark).select(*SOURCE_COLUMNS, "order_date")
 
 
+def compact_busiest_days(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fold pending changes of the days where they cost readers most; returns every day's cost and choice."""
+    lake = take_over_lake(spark, tables_dir, "compact-busiest")
+    before = lake.version(spark)
+    choice = sync.compact_busiest(spark, lake)
+    if lake.checksum(spark, before) != lake.checksum(spark, lake.version(spark)):
+        raise RuntimeError("compaction changed the snapshot")
+    return choice
+
+
+# Days by pending rows per stored row, folded while they hold at most a quarter of all stored rows.
+COMPACT_BUSIEST_DAYS_SQL = """
+WITH stored AS (SELECT order_date, count(*) AS stored_rows FROM lake_orders GROUP BY 1),
+pending AS (
+  SELECT strftime(created_at, '%Y-%m-%d') AS order_date, count(DISTINCT (batch_id, order_id)) AS pending_rows
+  FROM order_changes GROUP BY 1),
+days AS (SELECT order_date, coalesce(stored_rows, 0) AS stored_rows, pending_rows FROM pending LEFT JOIN stored USING (order_date))
+SELECT order_date, stored_rows, pending_rows,
+       sum(stored_rows) OVER (ORDER BY CASE WHEN stored_rows = 0 THEN 1e300 ELSE pending_rows / stored_rows END DESC, order_date
+                              ROWS UNBOUNDED PRECEDING) * 4 <= (SELECT count(*) FROM lake_orders) AS folded
+FROM days
+"""
+
+
+def restore_to_run(spark: SparkSession, tables_dir: str, run_id: int = 150) -> DataFrame:
+    """Undo all runs after ``run_id``, then catch up with one incremental run; returns the lake after it."""
+    lake = take_over_lake(spark, tables_dir, "restore")
+    sync.restore_to_run(spark, lake, run_id)
+    _succeeded(sync.incremental_run(spark, lake, source(spark, tables_dir), compact_every=0))
+    return lake.read_snapshot(spark).select(*SOURCE_COLUMNS, "order_date")
+
+
+PARCELS = TableSpec(
+    table_name="parcels",
+    key="parcel_id",
+    change_time="touched_at",
+    delete_flag="voided",
+    partition_source="booked_at",
+    partition="booked_day",
+    columns=T.StructType([
+        T.StructField("parcel_id", T.LongType()),
+        T.StructField("carrier", T.StringType()),
+        T.StructField("weight_g", T.IntegerType()),
+        T.StructField("fee", T.DecimalType(9, 3)),
+        T.StructField("voided", T.BooleanType()),
+        T.StructField("booked_at", T.TimestampNTZType()),
+        T.StructField("touched_at", T.TimestampNTZType()),
+    ]),
+)
+
+
+def sync_all_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Replicate orders and parcels, first in full, then by an incremental run; returns each run's report.
+
+    The parcels source gains a column before the second run, which stops that table and not the orders.
+    """
+    orders = dataclasses.replace(ORDERS, table_name="orders")
+    lakes = [Lake(new_work_dir(spark, spec.table_name), spec) for spec in (orders, PARCELS)]
+    reports = []
+    for run, names in enumerate([("source_orders", "parcels_at_load"), ("source_orders", "source_parcels")], 1):
+        sources = [TableSource(read_table(spark, tables_dir, name), lake.spec) for name, lake in zip(names, lakes)]
+        for found in sync.sync_tables(spark, zip(lakes, sources), full=run == 1):
+            out, failed = found.run, found.run.status == "FAILED"
+            counts = (None, None) if failed else (out.rows_read or 0, out.deletes or 0)
+            reports.append((run, found.table_name, out.status or "OK", *counts, out.watermark, found.lake_rows))
+    return spark.createDataFrame(
+        reports,
+        "run int, table_name string, status string, rows_read bigint, deletes bigint, watermark timestamp_ntz, lake_rows bigint",
+    )
+
+
+# A full load of both tables, then an incremental run that fails for parcels.
+SYNC_ALL_TABLES_SQL = """
+WITH o AS (SELECT *, coalesce(is_deleted = 1, false) AS gone FROM source_orders),
+p AS (SELECT *, coalesce(voided, false) AS gone FROM parcels_at_load)
+SELECT 1 AS run, 'orders' AS table_name, 'OK' AS status, count(*) AS rows_read, count(*) FILTER (gone) AS deletes,
+       max(updated_at) AS watermark, count(*) FILTER (NOT gone) AS lake_rows FROM o
+UNION ALL SELECT 1, 'parcels', 'OK', count(*), count(*) FILTER (gone), max(touched_at), count(*) FILTER (NOT gone) FROM p
+UNION ALL SELECT 2, 'orders', 'OK', count(*) FILTER (late), count(*) FILTER (late AND gone), max(updated_at), count(*) FILTER (NOT gone)
+          FROM (SELECT *, updated_at > (SELECT max(updated_at) FROM o) - INTERVAL 10 MINUTE AS late FROM o)
+UNION ALL SELECT 2, 'parcels', 'FAILED', NULL, NULL, NULL, count(*) FILTER (NOT gone) FROM p
+"""
+
+
 def repair_lake_from_source(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Repair the orders reconciliation flags from the source; returns the repaired lake."""
     lake = take_over_lake(spark, tables_dir, "repair")
@@ -197,6 +283,11 @@ SELECT order_id, customer_id, city, category, amount, status, is_deleted, create
 FROM source_orders WHERE coalesce(is_deleted, 0) <> 1
 """
 
+# The lake without batches after run 150, and one incremental run from the watermark that held then.
+RESTORE_TO_RUN_SQL = INCREMENTAL_SYNC_SQL.replace("FROM order_changes", "FROM order_changes WHERE batch_id <= 150").replace(
+    "WHERE watermark IS NOT NULL", "WHERE watermark IS NOT NULL AND run_id <= 150"
+)
+
 # The repaired lake: source rows for orders flagged missing or different, flagged extra orders
 # removed, every other kept order as it was.
 REPAIR_LAKE_FROM_SOURCE_SQL = """

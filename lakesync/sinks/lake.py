@@ -5,6 +5,7 @@
 ``root/pending/<id>``         change batches not yet folded into the base, delete flags kept
 ``root/ledger``               one row per committed run (append only)
 ``root/validations``          validation result of each run (append only)
+``root/loads``                key ranges that an unfinished full load has written (append only)
 ``root/_staging``             extracted windows that a run reads more than once
 
 Nothing stored is ever changed. A merge writes the days it touches to a new part, and one appended
@@ -36,6 +37,9 @@ from lakesync.spec import BASE_BATCH, LEDGER_SCHEMA, ORDERS, TableSpec
 VERSION_SCHEMA = (
     "number long, folded_run long, adopted string, parts array<struct<name: string, days: array<string>>>, pending array<string>"
 )
+LOAD_SCHEMA = (
+    "load string, upper timestamp_ntz, bounds array<long>, range int, part string, rows long, deletes long, finished boolean"
+)
 VALIDATION_SCHEMA = "run_id long, status string, source_live_rows long, lake_rows long, checked_at timestamp"
 
 
@@ -173,6 +177,12 @@ class Lake:
         at = at or self.version(spark)
         return merge_into(self.read_base(spark, at), self.read_pending(spark, at), self.spec)
 
+    def checksum(self, spark: SparkSession, at: Version) -> tuple[int, int]:
+        """Row count and an order-free checksum of a version's snapshot, to check that a job left it as it was."""
+        columns = self.spec.columns.fieldNames()
+        row = F.xxhash64(*columns, F.array(*[F.col(c).isNull() for c in columns]))
+        return tuple(self.snapshot(spark, at).agg(F.count(F.lit(1)), F.coalesce(F.bit_xor(row), F.lit(0))).first())
+
     def count_rows(self, spark: SparkSession) -> int:
         """Rows of the snapshot."""
         return int(self.snapshot(spark).count())
@@ -188,8 +198,19 @@ class Lake:
         """The snapshot with the stored lake columns."""
         return self.snapshot(spark, at).select(*self.spec.lake_schema.fieldNames())
 
+    def read_loads(self, spark: SparkSession) -> DataFrame:
+        """Full loads in key ranges: a row for the plan of each, for each range written, and for its end."""
+        try:
+            return self._read(spark, [f"{self.root}/loads"], LOAD_SCHEMA)
+        except MissingLake:
+            return spark.createDataFrame([], LOAD_SCHEMA)
+
     # -- writes ---------------------------------------------------------------------------------
 
+    def record_load(self, spark: SparkSession, load: str, **values) -> None:
+        """Record the plan of a full load in key ranges, a range that it has written, or its end."""
+        self._append(spark, f"{self.root}/loads", LOAD_SCHEMA, load=load, **values)
+
     @property
     def ledger_path(self) -> str:
         return f"{self.root}/ledger"

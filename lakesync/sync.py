@@ -13,11 +13,13 @@ from __future__ import annotations
 
 import datetime as dt
 import logging
+import uuid
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass, replace
 from functools import reduce
 from itertools import accumulate
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, Observation, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -55,6 +57,16 @@ class SyncOutcome:
         )
 
 
+@dataclass(frozen=True)
+class TableOutcome:
+    """What became of one table in a run over several."""
+
+    table_name: str
+    run: SyncOutcome
+    lake_rows: int
+    error: str | None = None
+
+
 def _now() -> dt.datetime:
     return dt.datetime.now(dt.timezone.utc)
 
@@ -119,6 +131,69 @@ def full_load(spark: SparkSession, lake: Lake, source, ingested_at: dt.datetime
     return SyncOutcome(0 if status != "MISMATCH" else 3, run.run_id, counts.get["rows"], counts.get["deletes"], upper, status)
 
 
+def full_load_in_ranges(spark: SparkSession, lake: Lake, source, bounds: Sequence[int],
+                        ingested_at: dt.datetime | None = None, validate: bool = True) -> SyncOutcome:
+    """A full load that goes on where an earlier attempt stopped.
+
+    ``bounds`` are the last keys of all key ranges but the last one. Each range is written aside and then
+    recorded; a later call reads only the ranges that are not, up to the upper bound that the first
+    attempt fixed, whatever bounds it is given itself. Readers see the old lake until the last range is
+    written, and the watermark is committed after it. Changes made meanwhile are newer than the
+    watermark or within its overlap, so the next incremental run brings them.
+    """
+    src = bind(source, spark)
+    started = _now()
+    rows = lake.read_loads(spark)
+    open_load = rows.join(rows.where("finished").select("load"), "load", "left_anti").collect()  # a row per range
+    plan = next((row for row in open_load if row.range is None), None)
+    if plan is None:
+        upper = src.upper_bound()
+        if upper is None:
+            return SyncOutcome(exit_code=0)
+        plan = Row(load=uuid.uuid4().hex, upper=upper, bounds=sorted(bounds))
+        lake.record_load(spark, **plan.asDict())
+    done = {row.range: row for row in open_load if row.range is not None}
+    if not lake.exists(spark):
+        lake.create(spark)
+    run_id = next_run_id(lake.read_ledger(spark), lake.read_pending(spark).select(lake.spec.batch))
+    for number, (after, upto) in enumerate(zip([None, *plan.bounds], [*plan.bounds, None])):
+        if number in done:
+            continue
+        window = src.read_keys(after, upto, plan.upper)
+        check_source_columns(window, lake.spec)
+        prepared, counts = prepared_window(lake, window, run_id, ingested_at)
+        part = lake.write_part(prepared.where(~is_soft_deleted(lake.spec.delete_flag)))
+        done[number] = Row(part=part, **counts.get)
+        lake.record_load(spark, plan.load, range=number, **done[number].asDict())
+    ranges = [done[number] for number in sorted(done)]
+    lake.publish(spark, Version(folded_run=run_id, parts=tuple((row.part, None) for row in ranges)))
+    lake.record_load(spark, plan.load, finished=True)
+    lake.commit_run(spark, run_id, "full", started, plan.upper)
+    status = _validate(spark, lake, src, run_id, plan.upper) if validate else None
+    return SyncOutcome(0 if status != "MISMATCH" else 3, run_id, sum(row.rows for row in ranges),
+                       sum(row.deletes for row in ranges), plan.upper, status)
+
+
+def sync_tables(spark: SparkSession, tables: Iterable[tuple[Lake, object]], full: bool = False,
+                mode: str = MERGE_ON_READ) -> list[TableOutcome]:
+    """Run every table once, one after the other; a table that fails is reported and the others go on.
+
+    ``tables`` pairs each lake with its source. The failure's message names what stopped the table, such as
+    the column that it gained. Its lake and ledger stay as they were.
+    """
+    outcomes = []
+    for lake, source in tables:
+        try:
+            outcome, error = full_load(spark, lake, source) if full else incremental_run(spark, lake, source, mode), None
+            if outcome.exit_code == 2:
+                outcome, error = SyncOutcome(2, status="FAILED"), "no committed watermark: run a full load first"
+        except Exception as e:  # whatever stops one table must not stop the rest
+            log.exception("%s failed", lake.spec.table_name)
+            outcome, error = SyncOutcome(1, status="FAILED"), str(e)
+        outcomes.append(TableOutcome(lake.spec.table_name, outcome, lake.count_rows(spark) if lake.exists(spark) else 0, error))
+    return outcomes
+
+
 def touched_partitions(lake: Lake, base: DataFrame, incoming: DataFrame) -> set[str]:
     """Day partitions a merge of ``incoming`` rewrites: the days of the incoming rows, plus any
     base partition that stores one of their keys under another day (rows misfiled by an older
