@@ -43,8 +43,12 @@ def streaming_deleted_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def streaming_dedup_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The change stream without repeated deliveries of a version."""
-    return S.dedup_changes(spark, table_path(tables_dir, "order_changes"), _paths(spark, "stream-dedup"))
+    """The change stream without repeated deliveries of a version.
+
+    A run re-reads ten minutes and a failed one is repeated within hours, so state is kept for 30 days of
+    change time and then dropped.
+    """
+    return S.dedup_changes(spark, table_path(tables_dir, "order_changes"), _paths(spark, "stream-dedup"), state_horizon="30 days")
 
 
 def streaming_change_counts_hourly(spark: SparkSession, tables_dir: str) -> DataFrame:

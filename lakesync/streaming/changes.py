@@ -1,6 +1,7 @@
 """Streaming jobs over change rows: upsert, latest status, deletes feed, dedup and hourly counts.
 
-Upserts append what arrives and merge it with the base table on read. The others keep, per key, the
+Upserts append what arrives and merge it with the base table on read; revenue adds up the differences
+that each micro-batch makes. The others keep, per key, the
 greatest version seen so far - a stateful streaming aggregation (``max`` over a struct that starts with
 the ordering columns). The maximum is commutative, so the
 final state does not depend on how rows are split into micro-batches or in which order they
@@ -17,13 +18,23 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from lakesync.functions import day_partition, is_soft_deleted, ntz_epoch_micros, ntz_hour
-from lakesync.operators.versions import current_lake, drop_deleted, lake_projection, newest_per_key
-from lakesync.spec import BASE_BATCH, CHANGES_SCHEMA, LAKE_SCHEMA, MONEY_SUM, SOURCE_COLUMNS, SOURCE_LOG_SCHEMA
+from lakesync.operators.keys import in_ranges, key_ranges
+from lakesync.operators.versions import (
+    base_versions,
+    change_versions,
+    current_lake,
+    drop_deleted,
+    lake_projection,
+    newest_first,
+    newest_per_key,
+    newest_versions,
+)
+from lakesync.spec import CHANGES_SCHEMA, LAKE_SCHEMA, MONEY_SUM, SOURCE_COLUMNS, SOURCE_LOG_SCHEMA
 
 _EPOCH = "_epoch"
 
@@ -135,23 +146,6 @@ def read_log(spark: SparkSession, paths: StreamPaths, keys: Sequence[str], schem
 
 # -- the jobs ------------------------------------------------------------------------------------
 
-_LAKE_PAYLOAD = [c for c in SOURCE_COLUMNS if c not in ("order_id", "updated_at")] + ["order_date"]
-_UPSERT_STATE = T.StructType(
-    [T.StructField("order_id", T.LongType()), T.StructField("updated_at", T.TimestampNTZType()),
-     T.StructField("batch_id", T.LongType())]
-    + [f for f in LAKE_SCHEMA.fields if f.name in _LAKE_PAYLOAD]
-)
-
-
-def lake_state_updates(base_stream: DataFrame, change_stream: DataFrame) -> DataFrame:
-    """Per order, the newest version among base rows (batch 1) and change rows, deletes included."""
-    base = base_stream.select(
-        *SOURCE_COLUMNS, F.lit(BASE_BATCH).cast("long").alias("batch_id"), "order_date"
-    )
-    changes = change_stream.select(*SOURCE_COLUMNS, "batch_id", day_partition("created_at").alias("order_date"))
-    return newest_by_key(base.unionByName(changes), ["order_id"], ["updated_at", "batch_id"], _LAKE_PAYLOAD)
-
-
 def upsert_changes(spark: SparkSession, base_path: str, changes_path: str, paths: StreamPaths,
                    max_files_per_trigger: int | None = None) -> DataFrame:
     """Upsert the change stream into the lake; returns the kept orders.
@@ -191,74 +185,62 @@ def _contribution(state: DataFrame, sign: int) -> DataFrame:
     )
 
 
-def _revenue_snapshot(spark: SparkSession, path: str, before_epoch: int | None = None) -> DataFrame:
-    """Revenue per city as of the newest epoch (before ``before_epoch`` when given)."""
-    schema = "city string, total_amount decimal(38,2), orders bigint, amounts bigint, _epoch bigint"
-    try:
-        rows = spark.read.schema(schema).parquet(path)
-    except Exception as e:
-        if "PATH_NOT_FOUND" not in str(e):
-            raise
-        return spark.createDataFrame([], schema).drop(_EPOCH)
+_REVENUE = "city string, total_amount decimal(38,2), orders bigint, amounts bigint, _epoch bigint"
+
+
+def _revenue_after(spark: SparkSession, path: str, before_epoch: int | None = None) -> DataFrame:
+    """Revenue per city after the newest micro-batch, or after the newest before a given one."""
+    rows = spark.read.schema(_REVENUE).parquet(path)
     if before_epoch is not None:
         rows = rows.where(F.col(_EPOCH) < before_epoch)
     last = rows.agg(F.max(_EPOCH)).first()[0]
     return rows.where(F.col(_EPOCH) == F.lit(last)).drop(_EPOCH)
 
 
-def _upsert_with_revenue(paths: StreamPaths):
-    """foreachBatch writer: append the batch's new winners to the state log, and derive the
-    epoch's revenue snapshot from the previous one plus the batch's deltas (new winners in,
-    the winners they replace out). Both writes overwrite this epoch only, so a replay is exact."""
-    revenue_path = f"{paths.root}/revenue"
-
-    def write(batch: DataFrame, epoch_id: int) -> None:
-        spark = batch.sparkSession
-        new = batch
-        keys = new.select("order_id")
-        try:
-            logged = spark.read.schema(
-                T.StructType(list(_UPSERT_STATE.fields) + [T.StructField(_EPOCH, T.LongType())])
-            ).parquet(paths.log).where(F.col(_EPOCH) < epoch_id)
-            w = Window.partitionBy("order_id").orderBy(F.col(_EPOCH).desc())
-            old = (logged.join(keys, "order_id", "left_semi")
-                   .withColumn("_rn", F.row_number().over(w)).where("_rn = 1").drop("_rn", _EPOCH))
-        except Exception as e:
-            if "PATH_NOT_FOUND" not in str(e):
-                raise
-            old = spark.createDataFrame([], _UPSERT_STATE)
-        deltas = _contribution(new, 1).unionByName(_contribution(old, -1))
-        previous = _revenue_snapshot(spark, revenue_path, before_epoch=epoch_id)
-        current = (
-            previous.unionByName(deltas.select(
-                "city", F.col("total_amount").cast("decimal(38,2)").alias("total_amount"), "orders", "amounts"))
-            .groupBy("city")
-            .agg(F.sum("total_amount").cast("decimal(38,2)").alias("total_amount"),
-                 F.sum("orders").cast("long").alias("orders"), F.sum("amounts").cast("long").alias("amounts"))
-            .where(F.col("orders") > 0)
-        )
-        (current.withColumn(_EPOCH, F.lit(epoch_id).cast("long")).coalesce(1)
-         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(_EPOCH).parquet(revenue_path))
-        _write_epoch(paths.log)(new, epoch_id)
-
-    return write
+def _write_revenue(rows: DataFrame, path: str, epoch_id: int) -> None:
+    summed = rows.groupBy("city").agg(
+        F.sum("total_amount").cast("decimal(38,2)").alias("total_amount"),
+        F.sum("orders").cast("long").alias("orders"), F.sum("amounts").cast("long").alias("amounts"),
+    ).where(F.col("orders") > 0)
+    _write_epoch(path)(summed.coalesce(1), epoch_id)
 
 
 def revenue_by_city(spark: SparkSession, base_path: str, changes_path: str, paths: StreamPaths,
                     max_files_per_trigger: int | None = None) -> DataFrame:
-    """Revenue by exact city over the upserted lake state, kept current batch by batch."""
-    base = stream_parquet(spark, base_path, LAKE_SCHEMA)
+    """Revenue by exact city over the upserted lake state, kept current batch by batch.
+
+    The base table is summed up once, before the first micro-batch. Each micro-batch then looks up what
+    its orders were before, in the base and the log, and adds the difference between their old and new
+    image. Nothing is kept in streaming state, and the lookup skips row groups without these orders.
+    """
+    revenue = f"{paths.root}/revenue"
+    base = spark.read.schema(LAKE_SCHEMA).parquet(base_path)
+    columns = ["city", "amount"]
+    try:
+        _revenue_after(spark, revenue)
+    except AnalysisException:
+        _write_revenue(_contribution(base, 1), revenue, -1)
+
+    def write(batch: DataFrame, epoch_id: int) -> None:
+        new = newest_per_key(change_versions(batch, columns, with_partition=False), ["order_id"], newest_first()).persist()
+        near = in_ranges("order_id", key_ranges(new, "order_id"))
+        logged = log_rows(spark, paths, new.schema).where(F.col(_EPOCH) < epoch_id)
+        before = base_versions(base.where(near), columns, with_partition=False).unionByName(logged.where(near).drop(_EPOCH))
+        old = newest_versions(before.join(new.select("order_id"), "order_id", "left_semi")).persist()
+        after = newest_versions(old.unionByName(new))
+        changed = _contribution(after, 1).unionByName(_contribution(old, -1))
+        _write_revenue(_revenue_after(spark, revenue, before_epoch=epoch_id).unionByName(changed), revenue, epoch_id)
+        _write_epoch(paths.log)(new.sortWithinPartitions("order_id"), epoch_id)
+        old.unpersist()
+        new.unpersist()
+
     changes = read_change_stream(spark, changes_path, max_files_per_trigger)
     query = (
-        lake_state_updates(base, changes).writeStream.outputMode("update")
-        .option("checkpointLocation", paths.checkpoint)
-        .foreachBatch(_upsert_with_revenue(paths))
-        .trigger(availableNow=True)
-        .start()
+        changes.writeStream.option("checkpointLocation", paths.checkpoint)
+        .foreachBatch(write).trigger(availableNow=True).start()
     )
     query.awaitTermination()
-    snap = _revenue_snapshot(spark, f"{paths.root}/revenue")
-    return snap.select(
+    return _revenue_after(spark, revenue).select(
         "city",
         F.when(F.col("amounts") > 0, F.col("total_amount")).cast(MONEY_SUM).alias("total_amount"),
         F.col("orders").cast("long").alias("orders"),
