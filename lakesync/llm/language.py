@@ -21,12 +21,18 @@ from pyspark.sql import functions as F
 from lakesync.llm.work import columns
 
 _BUCKET_BITS = 16
-_LETTER = re.compile(r"[^\W\d_]")
+_PLAIN_LETTER = re.compile("[A-Za-z]")
 _KEEP = np.zeros(256, np.uint8)
 _KEEP[97:123] = np.arange(97, 123)
 _KEEP[128:] = np.arange(128, 256)
 UNKNOWN = "und"
 _SMOOTH = 0.02
+_STRICTNESS = 0.65
+
+
+def has_letter(text: str) -> bool:
+    """Whether any character is a letter; digits such as ``½`` or ``Ⅷ`` are none."""
+    return bool(_PLAIN_LETTER.search(text)) or any(map(str.isalpha, text))
 
 
 def subwords(text: str) -> np.ndarray:
@@ -119,17 +125,19 @@ def _calibrated(model: LanguageModel, texts: list[str], target: np.ndarray) -> L
     best = float(temperatures[int(np.argmin(losses))])
     scores = _softmax(logits / best)
     right = scores.argmax(axis=1) == target
-    # Well below what the weakest right answers score: texts of a known language stay.
-    lowest = float(np.quantile(scores.max(axis=1)[right], 0.001)) if right.any() else 0.0
+    # Below what the weakest right answers score, so texts of a known language stay. Texts of a language
+    # left out of training mostly score in the lower half between guessing and that.
+    lowest = float(np.quantile(scores.max(axis=1)[right], 0.01)) if right.any() else 0.0
     floor = 1 / len(model.languages)
-    return LanguageModel(model.languages, model.weights, model.bias, best, floor + 0.4 * (min(lowest, 0.9) - floor))
+    return LanguageModel(model.languages, model.weights, model.bias, best, floor + _STRICTNESS * (min(lowest, 0.9) - floor))
 
 
 def fit(labelled: DataFrame, rows: int = 3000, chars: int = 500, text_col: str = "text", label_col: str = "lang", id_col: str = "doc_id") -> LanguageModel:
     """Train on about ``rows`` labelled documents, taken by a hash of their id.
 
     Each gives one run of at most ``chars`` characters from a hashed position, so what reaches the
-    driver is bounded. Rows without a text or label are passed over. Fails when no row is left.
+    driver is bounded. Rows without a text or label are passed over. Without any row left, the model knows
+    no language and rejects every text.
     """
     labelled = labelled.where(F.col(text_col).isNotNull() & F.col(label_col).isNotNull())
     count = labelled.count()
@@ -141,7 +149,7 @@ def fit(labelled: DataFrame, rows: int = 3000, chars: int = 500, text_col: str =
     order = np.argsort(table.column("text").to_numpy(), kind="stable")  # the same model whatever order tasks end in
     table = table.take(pa.array(order))
     if not table.num_rows:
-        raise ValueError("no labelled text to learn languages from")
+        return LanguageModel((), np.zeros((1 << _BUCKET_BITS, 0), np.float32), np.zeros(0, np.float32), 1.0, 0.0)
     return train(table.column("text").to_pylist(), table.column("lang").to_pylist())
 
 
@@ -150,7 +158,8 @@ def identify(docs: DataFrame, model: LanguageModel, text_col: str = "text") -> D
 
     ``label`` is the likeliest language and ``score`` its calibrated probability. A null text, or one
     without any letter, gets the label ``und``, score 0, and is rejected; so is a text whose score
-    lies below the model's threshold, which keeps its label. A column already called ``language`` is
+    lies below the model's threshold, which keeps its label. A model without languages rejects all as
+    ``und``. A column already called ``language`` is
     replaced; other columns and repeated rows stay.
     """
     docs = docs.drop("language")
@@ -162,7 +171,7 @@ def identify(docs: DataFrame, model: LanguageModel, text_col: str = "text") -> D
             labels, scores = [], []
             for text in batch.column(0):
                 text = text.as_py()
-                if text is None or not _LETTER.search(text):
+                if text is None or not known.languages or not has_letter(text):
                     labels.append(UNKNOWN)
                     scores.append(0.0)
                     continue
