@@ -21,16 +21,23 @@ from pyspark.sql import functions as F
 from lakesync.llm.work import columns, stored
 
 # Elements that never hold the article's own text.
-SKIPPED_TAGS = frozenset("script style noscript template head nav footer aside form button select textarea iframe svg canvas object dialog menu".split())
+SKIPPED_TAGS = frozenset("script style noscript template head nav footer aside button select textarea iframe svg canvas object dialog menu".split())
 # Words of a class, id or role that mark the same.
 SKIPPED_NAMES = frozenset(
     "ad ads advert adverts advertisement advertising sponsor sponsored promo banner cookie cookies consent notice notices "
     "newsletter subscribe popup modal sidebar menu nav navbar navigation breadcrumb breadcrumbs comment comments disqus "
     "respond share sharing social related recommended footer masthead pagination pager login signup".split()
 )
+# Those that are also everyday words: in a longer name they count only beside words that name a page's structure.
+_EVERYDAY = frozenset("ad ads banner comment consent menu notice notices promo recommended related respond share sharing social sponsor".split())
+_STRUCTURE = frozenset(
+    "a article area bar blog body bottom box btn button buttons center column container content desktop element entry facebook "
+    "fixed form google group header holder icon icons inner item items js left link links list main mobile module outer page "
+    "pages panel post posts reader region right row section site slot text title tools top unit user widget widgets wrap wrapper".split()
+)
 # Those that name text of its own kind, which can be longer than a short article.
 _OWN_TEXT = frozenset("ad ads advert adverts advertisement advertising sponsor sponsored cookie cookies consent comment comments disqus respond".split())
-_CONTAINERS = frozenset("body main article section div table tbody thead tr td th ul ol li dl dt dd blockquote figure details header fieldset center".split())
+_CONTAINERS = frozenset("body main article section div table tbody thead tr td th ul ol li dl dt dd blockquote figure details header fieldset center form".split())
 _BLOCKS = _CONTAINERS | frozenset("p h1 h2 h3 h4 h5 h6 pre hr figcaption summary caption address title html".split())
 # What may stand in a head; anything else ends a head that the page leaves open.
 _HEAD = frozenset("html head title base link meta style script noscript template".split())
@@ -50,6 +57,8 @@ class _Blocks(HTMLParser):
         self.blocks: list[tuple[str, str, int, tuple[int, ...]]] = []
         self.open: list[tuple[str, str, bool, tuple[int, ...]]] = [("", "", False, ())]  # tag, path, skipped, marked
         self.marked: list[tuple[tuple[int, ...], bool]] = []  # marked elements around, whether it names its own text
+        self.headers: dict[int, str] = {}  # marked headers outside articles, and the path of what they stand in
+        self.with_headline: set[int] = set()
         self.with_main: set[int] = set()  # marked elements that hold a main element
         self.with_lead: set[int] = set()  # or an article or headline
         self.parts: list[str] = []
@@ -80,13 +89,18 @@ class _Blocks(HTMLParser):
             self.with_main.update(around)
         if (tag == "h1" or tag == "article" and not names) and not skipped:
             self.with_lead.update(mark for mark in around if tag == "h1" or not self.marked[mark][1])
-        named = bool(names) and tag not in ("html", "body", *_ARTICLE)
-        skip = tag in SKIPPED_TAGS or (tag == "header" and not any(x[0] in _ARTICLE for x in self.open))
+        if tag in ("h1", "h2") and not skipped:
+            self.with_headline.update(around)
+        loose_header = tag == "header" and not any(x[0] in _ARTICLE for x in self.open)
+        named = (bool(names) or tag == "form" or loose_header) and tag not in ("html", "body", *_ARTICLE)
+        skip = tag in SKIPPED_TAGS
         if skip or named or tag in _CONTAINERS:
             if tag in _SIBLINGS and self.open[-1][0] == tag:
                 self.open.pop()
                 _, path, skipped, around = self.open[-1]
             if named:
+                if loose_header:
+                    self.headers[len(self.marked)] = "" if names or self.open[-1][0] in ("", "html", "body") else path
                 self.marked.append((around, not names.isdisjoint(_OWN_TEXT)))
                 around = (*around, len(self.marked) - 1)
             classes = next((value for name, value in attrs if name == "class" and value), "")
@@ -115,18 +129,24 @@ class _Blocks(HTMLParser):
     def kept(self) -> list[tuple[str, str, int]]:
         """Blocks outside marked elements.
 
-        A marked element around the page's main text is layout, such as ``content-sidebar-wrap``: only
-        marked parts inside it are left out.
+        A marked element around the page's main text is layout, such as ``content-sidebar-wrap`` or a form
+        around the whole page: only marked parts inside it are left out. A header belongs to the text if it
+        holds a headline and running text stands right beside it.
         """
-        inside, direct = Counter(), Counter()
-        for _, text, linked, marks in self.blocks:
+        inside, direct, beside = Counter(), Counter(), Counter()
+        for path, text, linked, marks in self.blocks:
             size = _running(text, linked)
+            beside[path, marks] += size
             direct[marks[-1] if marks else None] += size
             for mark in marks:
                 inside[mark] += size
         layout: set[int] = set()
         outside = direct[None]
         for mark, (around, own_text) in enumerate(self.marked):
+            if mark in self.headers:
+                if layout.issuperset(around) and mark in self.with_headline and beside[self.headers[mark], around]:
+                    layout.add(mark)
+                continue
             size = inside[mark]
             most = size > outside and mark in self.with_lead
             nearly_all = size > 0 and size >= _MOST * (size + outside) and not own_text
@@ -142,9 +162,18 @@ def _running(text: str, linked: int) -> int:
 
 
 def _skipped_names(value: str) -> set[str]:
-    """Words of a class, id or role that mark skipped content; ``has-sidebar`` or ``no-comments`` have none."""
-    names = (re.split(r"[^a-z]+", name) for name in value.lower().split())
-    return {word for words in names if words[0] not in ("has", "no", "with", "without") for word in words} & SKIPPED_NAMES
+    """Words of a class, id or role that mark skipped content.
+
+    ``has-sidebar`` and ``no-comments`` have none, nor have ``share-price`` and ``social-history``.
+    """
+    found: set[str] = set()
+    for name in value.lower().split():
+        words = {word for word in re.split(r"[^a-z]+", name) if word}
+        if name.startswith(("has-", "no-", "with-", "without-")):
+            continue
+        known = words & SKIPPED_NAMES
+        found |= known if words <= SKIPPED_NAMES | _STRUCTURE else known - _EVERYDAY
+    return found
 
 
 def read_blocks(html: str) -> list[tuple[str, str, int]]:

@@ -23,6 +23,28 @@ def test_languages_of_held_out_documents(spark, data_root):
     assert strange[-1].label == strange[-2].label == "und" and all(x.rejected for x in strange.values())
 
 
+@pytest.mark.parametrize("left_out", ["de", "en", "es", "fr"])
+def test_languages_left_out_of_training_are_rejected(spark, data_root, left_out):
+    docs = spark.read.parquet(f"{data_root}/sf0.1/documents.parquet").where("text IS NOT NULL AND lang IS NOT NULL")
+    model = language.fit(docs.where(F.col("lang") != left_out))
+    found = language.identify(docs.where("doc_id % 5 = 0"), model).groupBy((F.col("lang") == left_out).alias("strange"))
+    rejected = {row.strange: row.share for row in found.agg(F.avg(F.col("language.rejected").cast("int")).alias("share")).collect()}
+    assert rejected[True] >= 0.5 and rejected[False] <= 0.02
+
+
+def test_only_letters_make_a_text(spark, documents):
+    model = language.train(["the cat"] * 20 + ["le chat"] * 20, ["en"] * 20 + ["fr"] * 20, epochs=1)
+    got = language.identify(documents(["½ ² Ⅷ _", "", None, "é", "9a"]), model).orderBy("doc_id").collect()
+    assert [row.language.label == "und" for row in got] == [True, True, True, False, False]
+
+
+def test_without_labels_every_text_is_rejected(documents):
+    docs = documents(["some text", None]).withColumn("lang", F.lit(None).cast("string"))
+    for labelled in (docs, docs.limit(0)):
+        got = language.identify(docs, language.fit(labelled)).collect()
+        assert [tuple(row.language) for row in got] == [("und", 0.0, True)] * 2
+
+
 PAGE = (
     '<html class="has-sidebar"><head><title>t</title></head><body><nav><a>Menu</a></nav><div class="cookie-notice">Cookies</div>'
     '<{tag}><h1>Head &amp; tail</h1><p>One<br>two\n  three<p><b>Four</b> five<script>var x="</p>";</script></{tag}>'
@@ -68,6 +90,19 @@ def test_headline_and_lead_belong_to_the_text():
     assert own_text(page) == ["Head", "Lead", ("word " * 99).strip()]
 
 
+@pytest.mark.parametrize("page, text", [
+    ('<form id="page"><div class="top"><a>Home</a></div><div class="text"><h2>Head</h2><p>One two three four</p></div><input></form>', ["Head", "One two three four"]),
+    ('<form><article><h1>Head</h1><p>One two</p><form class="signup">Your address</form></article></form>', ["Head", "One two"]),
+    ('<div class="post"><header><h1>Head</h1></header><p>One two three</p></div>', ["Head", "One two three"]),
+    ('<header><h1>Site</h1></header><div class="post"><h1>Head</h1><p>One two three</p></div>', ["Head", "One two three"]),
+    ('<div id="all"><header><h1>Site</h1></header><div class="post"><h2>Head</h2><p>One two</p></div></div>', ["Head", "One two"]),
+    ('<article><h1>Head</h1><p class="share-price">Up five</p><section class="social-history"><p>Long ago</p></section>'
+     '<div class="share-buttons">Tell others</div><div class="related-posts">More</div><div id="ad-7">Buy</div></article>', ["Head", "Up five", "Long ago"]),
+])
+def test_layout_that_looks_like_something_else(page, text):
+    assert own_text(f"<body>{page}</body>") == text
+
+
 def test_pages_unlike_their_host_keep_their_text(spark):
     usual = '<body><div class="post"><h1>Head</h1><p>Usual text</p></div>'
     other = '<body><div class="post">Teaser</div><div class="story"><h1>Story</h1><p>Other text of this page</p></div>'
