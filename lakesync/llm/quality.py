@@ -30,6 +30,7 @@ _UPPER[65:91] = True
 _FORCED = np.zeros(256, bool)
 _FORCED[list(b"!?")] = True
 _REPEAT = 3
+_WORTH_COPYING = 0.6
 
 
 def _per_text(marks: np.ndarray, bounds: np.ndarray) -> np.ndarray:
@@ -41,12 +42,21 @@ class Texts:
     """A few texts and the measures rules need, each computed on first use."""
 
     def __init__(self, data: np.ndarray, offsets: np.ndarray):
-        self.data, self.offsets = data, offsets
+        self._bytes, self.offsets = (lambda: data), offsets
+
+    @cached_property
+    def data(self) -> np.ndarray:
+        return self._bytes()
 
     def some(self, keep: np.ndarray) -> Texts:
-        """The texts that ``keep`` marks."""
+        """The texts that ``keep`` marks, with the measures made so far; their bytes are copied if a rule reads them."""
         size = np.diff(self.offsets)
-        return Texts(self.data[np.repeat(keep, size)], np.concatenate([[0], np.cumsum(size[keep])]))
+        left = Texts(self.data[:0], np.concatenate([[0], np.cumsum(size[keep])]))
+        left._bytes = lambda: self.data[np.repeat(keep, size)]
+        for name in _PER_TEXT & self.__dict__.keys():
+            found = self.__dict__[name]
+            left.__dict__[name] = tuple(x[keep] for x in found) if isinstance(found, tuple) else found[keep]
+        return left
 
     @cached_property
     def words(self) -> Words:
@@ -108,6 +118,10 @@ class Texts:
         return _per_text(covered, words.bounds)
 
 
+# Measures with a value for each text.
+_PER_TEXT = {"n_words", "word_chars", "n_symbols", "n_forced", "n_upper", "n_letters", "lines", "n_repeat_words"}
+
+
 @dataclass(frozen=True)
 class Rule:
     """``fails`` marks the texts that the rule rejects."""
@@ -128,23 +142,48 @@ BASE_RULES = (TOO_SHORT, REPETITIVE)
 PROSE_RULES = (SYMBOLS, SHOUTED, FORCED_MARKS, REPEATED_LINES, WORD_LENGTH, FEW_LETTERS)
 
 
-def order_rules(sample: pa.Array, rules: Sequence[Rule]) -> list[Rule]:
-    """Rules by rejections per second on a sample, the most first."""
-    seconds, rejected = dict.fromkeys(rules, 1e-9), dict.fromkeys(rules, 0)
-    for _, data, offsets in text_slices(sample):
-        for rule in rules:
-            began = time.perf_counter()
-            rejected[rule] += int(rule.fails(Texts(data, offsets)).sum())
-            seconds[rule] += time.perf_counter() - began
-    return sorted(rules, key=lambda rule: -(rejected[rule] + 0.5) / seconds[rule])
+def _measured(data: np.ndarray, offsets: np.ndarray) -> tuple[Texts, list[np.ndarray]]:
+    """Texts with the measures that every verdict holds, which the rules use for free."""
+    texts = Texts(data, offsets)
+    return texts, [texts.n_words, texts.word_chars, texts.n_symbols, texts.lines[1], texts.n_repeat_words]
 
 
-def passes(texts: Texts, rules: Sequence[Rule]) -> np.ndarray:
-    """Which texts no rule rejects; a rule measures only what the rules before it let through."""
-    kept = np.ones(len(texts.offsets) - 1, bool)
+def order_rules(sample: DataFrame, rules: Sequence[Rule]) -> list[Rule]:
+    """Rules by rejections per second on a sample of texts, the most first.
+
+    The texts are measured in tasks; only counts and times reach the driver.
+    """
+
+    def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for _, data, offsets in text_slices(batch.column(0)):
+                texts, found = _measured(data, offsets)[0], []
+                for rule in rules:
+                    began = time.perf_counter()
+                    rejected = int(rule.fails(texts.some(np.ones(len(offsets) - 1, bool))).sum())
+                    found.append((rejected, time.perf_counter() - began))
+                columns = [list(range(len(rules))), *map(list, zip(*found))]
+                yield pa.RecordBatch.from_arrays([pa.array(c, kind) for c, kind in zip(columns, (pa.int32(), pa.int64(), pa.float64()))], ["rule", "rejected", "seconds"])
+
+    found = sample.mapInArrow(measure, "rule int, rejected bigint, seconds double").groupBy("rule").agg(F.sum("rejected"), F.sum("seconds"))
+    gain = {rule: (rejected + 0.5) / (seconds + 1e-9) for rule, rejected, seconds in found.collect()}
+    return [rules[k] for k in sorted(range(len(rules)), key=lambda k: -gain.get(k, 0))]
+
+
+def passes(texts: Texts, kept: np.ndarray, rules: Sequence[Rule]) -> np.ndarray:
+    """Which of the ``kept`` texts no rule rejects.
+
+    A rule measures only what the rules before it let through, once that is so little that setting it
+    aside costs less than measuring the rest again.
+    """
+    kept, left, at = kept.copy(), texts, np.arange(len(kept))
     for rule in rules:
-        left = texts if kept.all() else texts.some(kept)
-        kept[kept] = ~rule.fails(left)
+        alive = kept[at]
+        if not alive.any():
+            break
+        if alive.mean() < _WORTH_COPYING:
+            left, at = left.some(alive), at[alive]
+        kept[at] &= ~rule.fails(left)
     return kept
 
 
@@ -168,19 +207,16 @@ def judge_quality(
     ``sample_rows`` texts and never changes the outcome.
     """
     docs = docs.drop("verdict")
-    sample = docs.select(F.col(text_col).alias("text")).limit(sample_rows).toArrow().column("text")
-    ordered = order_rules(sample.combine_chunks(), rules)
+    ordered = order_rules(docs.select(F.col(text_col).alias("text")).limit(sample_rows), rules) if rules else []
 
     def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row, data, offsets in text_slices(batch.column(0)):
-                texts = Texts(data, offsets)
+                texts, values = _measured(data, offsets)
                 failed = np.zeros(len(offsets) - 1, bool)
                 for rule in base_rules:
                     failed |= rule.fails(texts)
-                kept = ~failed
-                kept[kept] = passes(texts.some(kept), ordered)
-                values = [texts.n_words, texts.word_chars, texts.n_symbols, texts.lines[1], texts.n_repeat_words]
+                kept = passes(texts, ~failed, ordered)
                 verdict = pa.StructArray.from_arrays(
                     [*(pa.array(v, pa.int64()) for v in values), pa.array(failed), pa.array(kept)],
                     [*MEASURES, "base_failed", "kept"],
