@@ -50,6 +50,7 @@ FORMAT_RULES = (
     SecretRule("chat_token", r"xox[abprs]-[A-Za-z0-9-]{10,}", hint="xox"),
     SecretRule("web_token", r"eyJ[A-Za-z0-9_-]{10,}\.eyJ[A-Za-z0-9_-]{10,}\.[A-Za-z0-9_-]{10,}", hint="eyJ"),
 )
+_BLOCK = 200
 _SPANS = "array<struct<rule: string, start: bigint, end: bigint>>"
 _LEDGER = f"blob string, rules array<string>, spans {_SPANS}"
 
@@ -58,24 +59,38 @@ def find_spans(text: Column, rule: SecretRule) -> Column:
     """Spans of a rule's secrets in a text: ``rule, start, end`` in characters, end exclusive.
 
     The text around the matches and the matches themselves alternate, so their lengths add up to the
-    positions.
+    positions. They are added up in blocks, and the blocks moved to their places afterwards, as every span
+    added to an array copies it.
     """
     matches = F.regexp_extract_all(text, F.lit(f"({rule.pattern})"), F.lit(1))
     between = F.split(text, rule.pattern, -1)
+    none = F.array().cast(_SPANS)
+
+    def span(start: Column, end: Column) -> Column:
+        return F.struct(F.lit(rule.name).alias("rule"), start.alias("start"), end.alias("end"))
 
     def add(state: Column, pair: Column) -> Column:
         start = state["at"] + F.length(pair["between"])
         end = start + F.length(pair["match"])
         value = pair["match"] if rule.value is None else F.regexp_extract(pair["match"], rule.value, 1)
-        span = F.struct(F.lit(rule.name).alias("rule"), start.alias("start"), end.alias("end"))
-        spans = F.when(F.length(value) >= rule.least, F.concat(state["spans"], F.array(span))).otherwise(state["spans"])
+        spans = F.when(F.length(value) >= rule.least, F.concat(state["spans"], F.array(span(start, end)))).otherwise(state["spans"])
         return F.struct(end.alias("at"), spans.alias("spans"))
 
-    none = F.array().cast(_SPANS)
+    def blocks(pairs: Column) -> Column:
+        first = F.sequence(F.lit(1), F.greatest(F.size(pairs), F.lit(1)), F.lit(_BLOCK))
+        nothing = F.struct(F.lit(0).cast("bigint").alias("at"), none.alias("spans"))
+        return F.transform(first, lambda k: F.aggregate(F.slice(pairs, k, F.lit(_BLOCK)), nothing, add))
+
+    def place(state: Column, block: Column) -> Column:
+        moved = F.transform(block["spans"], lambda s: span(s["start"] + state["at"], s["end"] + state["at"]))
+        return F.struct((state["at"] + block["at"]).alias("at"), F.concat(state["spans"], F.array(moved)).alias("spans"))
+
     pairs = F.arrays_zip(F.slice(between, F.lit(1), F.size(matches)).alias("between"), matches.alias("match"))
-    found = F.aggregate(pairs, F.struct(F.lit(0).cast("bigint").alias("at"), none.alias("spans")), add)["spans"]
+    start = F.struct(F.lit(0).cast("bigint").alias("at"), F.array().cast(f"array<{_SPANS}>").alias("spans"))
+    # An array of one holds the pairs, so that they are made once and not for every block.
+    placed = F.aggregate(F.flatten(F.transform(F.array(pairs), blocks)), start, place)["spans"]
     maybe = text.rlike(rule.pattern) if rule.hint is None else text.contains(rule.hint)
-    return F.when(maybe, found).otherwise(none)
+    return F.when(maybe, F.flatten(placed)).otherwise(none)
 
 
 def open_ledger(spark: SparkSession, ledger_path: str) -> DataFrame:
