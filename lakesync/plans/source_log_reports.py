@@ -82,6 +82,25 @@ SELECT r.run_id, count(fate) AS changes, count(*) FILTER (fate = 'captured') AS
 FROM runs r LEFT JOIN judged j ON j.run_id = r.run_id GROUP BY r.run_id
 """
 
+# The state of every order at the end of every day, one row each, then counted by status.
+BACKLOG_BY_DAY_END_SQL = """
+WITH log AS (SELECT DISTINCT ON (log_pos) * FROM source_log),
+days AS (SELECT CAST(unnest(generate_series(min(commit_time)::date, max(commit_time)::date, INTERVAL 1 DAY)) AS date) AS day FROM log),
+first_entry AS (SELECT order_id, min(log_pos) AS first_pos FROM log GROUP BY 1),
+last_pos AS (
+  SELECT day, f.order_id, first_pos, max(log_pos) AS log_pos FROM days CROSS JOIN first_entry f
+  LEFT JOIN log l ON l.order_id = f.order_id AND l.commit_time < day + INTERVAL 1 DAY GROUP BY ALL),
+states AS (
+  SELECT p.day, l.status, l.amount, l.is_deleted FROM last_pos p JOIN log l ON l.log_pos = p.log_pos WHERE l.op <> 'delete'
+  UNION ALL
+  SELECT p.day, l.before.status, l.before.amount, l.before.is_deleted FROM last_pos p JOIN log l ON l.log_pos = p.first_pos
+  WHERE p.log_pos IS NULL AND l.before IS NOT NULL
+  UNION ALL
+  SELECT day, status, amount, is_deleted FROM days CROSS JOIN lake_orders WHERE order_id NOT IN (SELECT order_id FROM first_entry))
+SELECT day, upper(trim(status)) AS status, count(*) AS orders, CAST(sum(coalesce(amount, 0)) AS decimal(22,2)) AS amount
+FROM states WHERE is_deleted IS DISTINCT FROM 1 GROUP BY ALL
+"""
+
 _FATES = ("captured", "overwritten", "late", "lost")
 _HOUR = 3_600_000_000
 _STORED = 0  # stands for the base table among the batches that hold a version
@@ -194,3 +213,48 @@ def sync_history_replay(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.count("*").alias("changes"), *[F.count_if(F.col("fate") == name).alias(name) for name in _FATES]
     )
     return ledger.select("run_id").join(counts, "run_id", "left").na.fill(0)
+
+
+def backlog_by_day_end(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Live orders and their value by status at the end of every day that the change log spans.
+
+    Each state of an order adds to its status on the first day it ends and takes away on the day after
+    its last one, so an order costs a few rows however many days there are; running sums over days and
+    statuses give the stock. Before its first entry an order had that entry's old values, and an order
+    without entries had its stored ones throughout.
+    """
+    log = spark.read.parquet(table_path(tables_dir, "source_log"))
+    first_day, last_day = log.agg(F.min("commit_time").cast("date"), F.max("commit_time").cast("date")).first()
+    values = ["status", "amount", "is_deleted"]
+    stored = read_table(spark, tables_dir, "lake_orders").join(log.select("order_id"), "order_id", "left_anti")
+    always = stored.select(*values, F.lit(first_day).alias("since"), F.lit(None).cast("date").alias("until"))
+
+    order = Window.partitionBy("order_id")
+    newest_first = order.orderBy(F.desc("log_pos"))
+    day = F.col("commit_time").cast("date")
+    entries = log.select(
+        *values, "op", "before", day.alias("since"),
+        # A later entry of the same day takes over, and so does a copy of this one.
+        F.min(day).over(newest_first.rowsBetween(Window.unboundedPreceding, -1)).alias("until"),
+        F.min(day).over(order).alias("first_day"), F.lead("log_pos").over(newest_first).isNull().alias("is_first"),
+    )
+    logged = entries.where("op <> 'delete'").select(*values, "since", "until")
+    earlier = entries.where("is_first AND before IS NOT NULL").select(
+        *[F.col(f"before.{name}") for name in values], F.lit(first_day).alias("since"), F.col("first_day").alias("until")
+    )
+    states = always.unionByName(logged).unionByName(earlier)
+    states = states.where(~is_soft_deleted("is_deleted") & (F.col("until").isNull() | (F.col("until") > F.col("since"))))
+
+    moves = states.select(F.upper(F.trim("status")).alias("status"), F.coalesce("amount", F.lit(0)).alias("amount"), F.explode(F.array(
+        F.struct(F.col("since").alias("day"), F.lit(1).alias("sign")), F.struct(F.col("until").alias("day"), F.lit(-1).alias("sign"))
+    )).alias("move")).where("move.day IS NOT NULL")
+    changed = moves.groupBy("status", "move.day").agg(
+        F.sum("move.sign").alias("orders"), F.sum(F.col("amount") * F.col("move.sign")).alias("amount")
+    )
+    # From here on there is at most a row per status and day.
+    by_day = Window.partitionBy("status").orderBy("day")
+    stock = changed.select(
+        "status", F.sum("orders").over(by_day).alias("orders"), F.sum("amount").over(by_day).cast("decimal(22,2)").alias("amount"),
+        "day", F.coalesce(F.date_sub(F.lead("day").over(by_day), 1), F.lit(last_day)).alias("last"),
+    )
+    return stock.where("orders > 0").select(F.explode(F.sequence("day", "last")).alias("day"), "status", "orders", "amount")

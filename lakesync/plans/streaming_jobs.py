@@ -26,6 +26,25 @@ def change_log_to_lake(spark: SparkSession, tables_dir: str) -> DataFrame:
                               _paths(spark, "stream-log"))
 
 
+def streaming_stalled_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Orders that stayed paid for more than a day, from the source's change log."""
+    return S.stalled_orders(spark, table_path(tables_dir, "source_log"), _paths(spark, "stream-stalled"))
+
+
+STREAMING_STALLED_ORDERS_SQL = """
+WITH log AS (
+  SELECT DISTINCT ON (log_pos) *, coalesce(upper(trim(status)) = 'PAID' AND is_deleted IS DISTINCT FROM 1 AND op <> 'delete', false) AS paid
+  FROM source_log),
+runs AS (
+  SELECT *, count(*) FILTER (NOT paid) OVER (PARTITION BY order_id ORDER BY log_pos) AS spell,
+         lead(commit_time) OVER (PARTITION BY order_id ORDER BY log_pos) AS next_time FROM log),
+spells AS (
+  SELECT order_id, arg_min(commit_time, log_pos) AS paid_since, arg_max(struct_pack(t := next_time), log_pos).t AS left_at
+  FROM runs WHERE paid GROUP BY order_id, spell)
+SELECT * FROM spells WHERE coalesce(left_at, (SELECT max(commit_time) FROM log)) > paid_since + INTERVAL 24 HOUR
+"""
+
+
 def streaming_revenue_by_city(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Revenue by city over the streamed lake state."""
     return S.revenue_by_city(spark, table_path(tables_dir, "lake_orders"), table_path(tables_dir, "order_changes"),

@@ -18,7 +18,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -175,6 +175,40 @@ def apply_change_log(spark: SparkSession, base_path: str, log_path: str, paths:
     return drop_deleted(lake_projection(stored).unionByName(lake_projection(logged)))
 
 
+_PAID_SCHEMA = "order_id long, log_pos long, commit_time timestamp_ntz, paid boolean"
+
+
+def stalled_orders(spark: SparkSession, log_path: str, paths: StreamPaths, hours: int = 24,
+                   max_files_per_trigger: int | None = None) -> DataFrame:
+    """Orders that stay paid for more than ``hours``, from the change log as it arrives.
+
+    Returns ``order_id``, ``paid_since`` and ``left_at``, which is null while the order still waits; such an
+    order is reported as soon as any entry is ``hours`` newer. Every micro-batch is only appended in short
+    form, so late or repeated deliveries and restarts change nothing, and updates that leave an order paid do
+    not start its time anew.
+    """
+    paid = (F.upper(F.trim("status")) == "PAID") & ~is_soft_deleted("is_deleted") & (F.col("op") != "delete")
+
+    def write(batch: DataFrame, epoch_id: int) -> None:
+        short = batch.select("order_id", "log_pos", "commit_time", F.coalesce(paid, F.lit(False)).alias("paid"))
+        _write_epoch(paths.log)(short, epoch_id)
+
+    entries = stream_parquet(spark, log_path, SOURCE_LOG_SCHEMA, max_files_per_trigger)
+    query = entries.writeStream.option("checkpointLocation", paths.checkpoint).foreachBatch(write).trigger(availableNow=True).start()
+    query.awaitTermination()
+
+    seen = log_rows(spark, paths, spark.createDataFrame([], _PAID_SCHEMA).schema)
+    now = seen.agg(F.max("commit_time")).first()[0]
+    by_place = Window.partitionBy("order_id").orderBy("log_pos")
+    left = F.first(F.when(~F.col("paid"), F.col("commit_time")), ignorenulls=True).over(by_place.rowsBetween(1, Window.unboundedFollowing))
+    spells = seen.select(
+        "order_id", F.col("commit_time").alias("paid_since"), left.alias("left_at"),
+        (F.col("paid") & ~F.coalesce(F.lag("paid").over(by_place), F.lit(False))).alias("starts"),
+    ).where("starts")
+    until = F.coalesce("left_at", F.lit(now).cast("timestamp_ntz"))
+    return spells.where(until > F.col("paid_since") + F.make_dt_interval(hours=F.lit(hours))).drop("starts")
+
+
 def _contribution(state: DataFrame, sign: int) -> DataFrame:
     """Revenue contribution of kept rows per city, signed (+ for new winners, - for replaced ones)."""
     kept = state.where(~is_soft_deleted("is_deleted"))

@@ -16,7 +16,7 @@ from lakesync.functions import day_partition, is_soft_deleted, money, ntz_hour,
 from lakesync.operators.merge import merge_into, prepare_batch
 from lakesync.operators.versions import current_lake, newest_per_key, newest_first
 from lakesync.session import new_work_dir
-from lakesync.sinks.hudi import hudi_options
+from lakesync.sinks.hudi import table_options
 from lakesync.sinks.lake import Lake, Version
 from lakesync.sources.source import TableSource
 from lakesync.sources.tables import check_schema
@@ -349,13 +349,13 @@ def test_merge_on_write_leaves_other_days_and_other_pending_keys(spark):
     assert set(got) == {2} and got[2].amount == Decimal("20.00")
 
 
-def test_hudi_options_map_the_spec():
-    opts = hudi_options(operation="upsert")
-    assert opts["hoodie.datasource.write.recordkey.field"] == "order_id"
-    assert opts["hoodie.datasource.write.precombine.field"] == "updated_at"
-    assert opts["hoodie.datasource.write.partitionpath.field"] == "order_date"
-    assert opts["hoodie.compact.inline.max.delta.commits"] == "3"
-    assert opts["hoodie.parquet.max.file.size"] == str(128 * 1024 * 1024)
+def test_hudi_gets_the_column_roles_of_a_table():
+    assert table_options(BERTHS) == {
+        "hoodie.table.name": "port_berths",
+        "hoodie.datasource.write.recordkey.field": "berth",
+        "hoodie.datasource.write.precombine.field": "seen",
+        "hoodie.datasource.write.partitionpath.field": "opened_day",
+    }
 
 
 @pytest.mark.parametrize("text", ["1999-12-31 23:59:59.000001", "2026-03-29 02:30:00.500000", "2026-01-01 00:00:00.000000"])

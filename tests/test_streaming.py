@@ -127,3 +127,28 @@ def test_change_log_resumes_without_losing_or_repeating_entries(spark, data_root
         log.limit(5).write.mode("append").parquet(arriving)
         got = S.apply_change_log(spark, base, arriving, paths, max_files_per_trigger=1)
     assert_same(got, duck(tables), SJ.CHANGE_LOG_TO_LAKE_SQL)
+
+
+def test_stalled_orders_are_reported_once_whatever_the_order_of_arrival(spark, data_root):
+    tables = f"{data_root}/odd"
+    log = spark.read.parquet(table_path(tables, "source_log"))
+    arriving, paths = tempfile.mkdtemp(prefix="log-"), _paths()
+    for part in (1, 2, 0):  # with repeated entries, and a new run of the stream after each delivery
+        log.where(F.pmod(F.xxhash64("log_pos"), F.lit(3)) == part).coalesce(2).write.mode("append").parquet(arriving)
+        log.limit(40).write.mode("append").parquet(arriving)
+        got = S.stalled_orders(spark, arriving, paths, max_files_per_trigger=1)
+    assert_same(got, duck(tables), SJ.STREAMING_STALLED_ORDERS_SQL)
+
+
+def test_an_order_is_reported_while_it_still_waits(spark):
+    arriving, paths = tempfile.mkdtemp(prefix="log-"), _paths()
+
+    def deliver(pos, order, status, hour):  # made-up entries
+        spark.sql(f"""SELECT {order}L AS order_id, {pos}L AS log_pos, 'update' AS op, '{status}' AS status, 0 AS is_deleted,
+                      TIMESTAMP_NTZ '2026-09-01 00:00:00' + INTERVAL {hour} HOUR AS commit_time""").write.mode("append").parquet(arriving)
+        return {(r.order_id, r.left_at is None) for r in S.stalled_orders(spark, arriving, paths).collect()}
+
+    assert deliver(1, 7, " paid", 0) == set()
+    assert deliver(2, 7, "PAID", 20) == set()
+    assert deliver(3, 8, "NEW", 25) == {(7, True)}
+    assert deliver(4, 7, "PACKED", 30) == {(7, False)}
