@@ -3,14 +3,17 @@
 A passage is a window of 20 words. The smallest hash among a window's four-word runs is its
 minimiser; neighbouring windows mostly share it. Such a run of windows travels as one packed string
 to the bucket of its minimiser, where equal windows meet and sorting finds the first of each. Windows
-are compared by 64-bit hashes of all their words, as a frequent minimiser gathers many unlike ones.
+are compared by 64-bit hashes of all their words, as a frequent minimiser gathers many unlike ones; its
+bucket is split by those hashes, so that no bucket grows with the corpus.
 Map tasks first settle repeats among the texts at hand, so a passage that a third of all documents
 hold reaches its bucket once per batch.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
+from dataclasses import dataclass
 from itertools import compress
 
 import numpy as np
@@ -24,6 +27,7 @@ from lakesync.llm.words import mix, split_words, text_slices, windows, within_te
 
 _RUN = 4
 _BUCKET_CHARS = 8_000_000
+_SAMPLE = 0.01
 _HEAD = np.dtype([("doc", "<u4"), ("start", "<u4"), ("count", "u1")])
 
 
@@ -59,23 +63,55 @@ def _stretches(ids: pa.Array, docs: np.ndarray, starts: np.ndarray) -> tuple[pa.
     return ids.take(pa.array(docs[first][head])), packed
 
 
-def drop_repeated_passages(docs: DataFrame, window: int = 20, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """Remove every word inside a window of ``window`` words whose words also start earlier.
+@dataclass(frozen=True)
+class _Buckets:
+    """Where windows meet: the bucket of their minimiser, or a part of it that their own hash chooses.
 
-    Earlier means in a document with a smaller id, or before in the same document; windows are judged
-    on the texts as given. Replaces the text column by the words left, joined by one space, and adds
-    ``words``, a struct of ``n_words`` (before) and ``n_removed``, which replaces a column of that name.
-    A null text has no words. Rows with equal ids count as one place: equal windows at equal positions
-    in them do not remove each other for certain, so give rows distinct ids. Rows without an id come
-    first of all. All rows and other columns stay.
+    ``crowded`` are the buckets that frequent minimisers fill, in order, and ``parts`` how many further
+    buckets share the windows of each. Equal windows always meet.
     """
-    docs = docs.drop("words")
-    id_type = docs.schema[id_col].dataType.simpleString()
-    chars = docs.agg(F.sum(F.length(text_col))).first()[0] or 0
-    buckets = 1 + chars // _BUCKET_CHARS
-    span = window - _RUN + 1
-    if span < 1:
-        raise ValueError(f"a window needs at least {_RUN} words")
+
+    buckets: int
+    crowded: np.ndarray
+    parts: np.ndarray
+
+    def of(self, minimisers: np.ndarray, keys: np.ndarray) -> np.ndarray:
+        bucket = (mix(minimisers) % np.uint64(self.buckets)).astype(np.int64)
+        if len(self.crowded):
+            at = np.minimum(np.searchsorted(self.crowded, bucket), len(self.crowded) - 1)
+            full = self.crowded[at] == bucket
+            first, parts = self.buckets + np.cumsum(self.parts) - self.parts, self.parts[at[full]]
+            bucket[full] = first[at[full]] + (mix(keys[full]) % parts.astype(np.uint64)).astype(np.int64)
+        return bucket
+
+
+def _plan_buckets(texts: DataFrame, window: int) -> _Buckets:
+    """Buckets of about equal size, as told by a sample; which bucket a window goes to never changes the result."""
+    chars = texts.agg(F.sum(F.length("text"))).first()[0] or 0
+    plain = _Buckets(1 + chars // _BUCKET_CHARS, np.zeros(0, np.int64), np.zeros(0, np.int64))
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for _, data, offsets in text_slices(batch.column(0)):
+                words = split_words(data, offsets)
+                at = np.flatnonzero(within_text(words.bounds, window))
+                if len(at):
+                    minimisers = _minimisers(windows(words.hashes, _RUN), window - _RUN + 1)[at]
+                    bucket, held = np.unique(plain.of(minimisers, minimisers), return_counts=True)
+                    yield pa.RecordBatch.from_arrays([pa.array(bucket), pa.array(held)], ["bucket", "held"])
+
+    if plain.buckets == 1:
+        return plain
+    sample = texts.select("text").sample(_SAMPLE, seed=1)
+    sizes = sample.mapInArrow(count, "bucket bigint, held bigint").groupBy("bucket").agg(F.sum("held").alias("held")).persist()
+    usual = (sizes.agg(F.sum("held")).first()[0] or 0) / plain.buckets
+    full = sorted(sizes.where(F.col("held") > 3 * usual + 100).collect())
+    sizes.unpersist()
+    return _Buckets(plain.buckets, np.array([row.bucket for row in full], np.int64), np.array([math.ceil(row.held / usual) for row in full], np.int64))
+
+
+def _sender(window: int, places: _Buckets):
+    """A function for ``mapInArrow`` that sends the windows of texts to their buckets, settling repeats at hand."""
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -88,21 +124,22 @@ def drop_repeated_passages(docs: DataFrame, window: int = 20, id_col: str = "doc
                 doc = np.repeat(np.arange(len(ids)), np.diff(words.bounds))[at]
                 start = at - words.bounds[doc]
                 keys = windows(words.hashes, window)[at]
-                minimiser = _minimisers(windows(words.hashes, _RUN), span)[at]
+                minimiser = _minimisers(windows(words.hashes, _RUN), window - _RUN + 1)[at]
                 rank = pc.rank(ids, null_placement="at_start", tiebreaker="dense").to_numpy().astype(np.int64)
                 repeated = _repeats(keys, (rank[doc] << 32) + start)
                 if len(repeated):
                     names, packed = _stretches(ids, doc[repeated], start[repeated])
-                    spread = np.arange(len(names)) % buckets
-                    for bucket in np.unique(spread):
-                        mine = pa.array(np.flatnonzero(spread == bucket))
-                        yield _packet(bucket, names.take(mine), b"", packed.take(mine))
+                    spread = np.arange(len(names)) % places.buckets
+                    for target in np.unique(spread):
+                        mine = pa.array(np.flatnonzero(spread == target))
+                        yield _packet(target, names.take(mine), b"", packed.take(mine))
                 left = np.ones(len(at), bool)
                 left[repeated] = False
                 doc, start, keys, minimiser = doc[left], start[left], keys[left], minimiser[left]
+                bucket = places.of(minimiser, keys)
                 if not len(doc):
                     continue
-                fresh = (np.diff(doc) != 0) | (np.diff(start) != 1) | (minimiser[1:] != minimiser[:-1])
+                fresh = (np.diff(doc) != 0) | (np.diff(start) != 1) | (minimiser[1:] != minimiser[:-1]) | (np.diff(bucket) != 0)
                 first = np.flatnonzero(np.concatenate([[True], fresh]))
                 # A minimiser met again right after itself can make a run longer than a byte counts.
                 length = np.diff(np.append(first, len(doc)))
@@ -111,23 +148,40 @@ def drop_repeated_passages(docs: DataFrame, window: int = 20, id_col: str = "doc
                     length = np.diff(np.append(first, len(doc)))
                 head = np.zeros(len(first), _HEAD)
                 head["start"], head["count"] = start[first], length
-                target = (mix(minimiser[first]) % np.uint64(buckets)).astype(np.int64)
-                order = np.argsort(target, kind="stable")
-                cuts = np.searchsorted(target[order], np.arange(buckets + 1))
-                for bucket in np.flatnonzero(np.diff(cuts)):
-                    mine = order[cuts[bucket] : cuts[bucket + 1]]
+                order = np.argsort(bucket[first], kind="stable")
+                targets, cuts = np.unique(bucket[first][order], return_index=True)
+                for target, mine in zip(targets.tolist(), np.split(order, cuts[1:])):
                     used, head["doc"][mine] = np.unique(doc[first[mine]], return_inverse=True)
                     rows = _expand(first[mine], length[mine])
-                    yield _packet(bucket, ids.take(pa.array(used)), head[mine].tobytes() + keys[rows].astype("<u8").tobytes(), None, len(mine))
+                    yield _packet(target, ids.take(pa.array(used)), head[mine].tobytes() + keys[rows].astype("<u8").tobytes(), None, len(mine))
+
+    return send
+
+
+def _packet(bucket: int, ids: pa.Array, strings: bytes, repeats: pa.Array | None, count: int = 0) -> pa.RecordBatch:
+    repeats = pa.array([], pa.binary()) if repeats is None else repeats
+    return pa.RecordBatch.from_arrays(
+        [pa.array([bucket], pa.int64()), pa.ListArray.from_arrays(pa.array([0, len(ids)], pa.int32()), ids),
+         pa.array([count], pa.int64()), pa.array([strings], pa.binary()),
+         pa.ListArray.from_arrays(pa.array([0, len(repeats)], pa.int32()), repeats)],
+        ["bucket", "ids", "strings", "packed", "repeats"],
+    )
+
+
+def drop_repeated_passages(docs: DataFrame, window: int = 20, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """Remove every word inside a window of ``window`` words whose words also start earlier.
 
-    def _packet(bucket: int, ids: pa.Array, strings: bytes, repeats: pa.Array | None, count: int = 0) -> pa.RecordBatch:
-        repeats = pa.array([], pa.binary()) if repeats is None else repeats
-        return pa.RecordBatch.from_arrays(
-            [pa.array([bucket], pa.int64()), pa.ListArray.from_arrays(pa.array([0, len(ids)], pa.int32()), ids),
-             pa.array([count], pa.int64()), pa.array([strings], pa.binary()),
-             pa.ListArray.from_arrays(pa.array([0, len(repeats)], pa.int32()), repeats)],
-            ["bucket", "ids", "strings", "packed", "repeats"],
-        )
+    Earlier means in a document with a smaller id, or before in the same document; windows are judged
+    on the texts as given. Replaces the text column by the words left, joined by one space, and adds
+    ``words``, a struct of ``n_words`` (before) and ``n_removed``, which replaces a column of that name.
+    A null text has no words. Rows with equal ids count as one place: equal windows at equal positions
+    in them do not remove each other for certain, so give rows distinct ids. Rows without an id come
+    first of all. All rows and other columns stay.
+    """
+    docs = docs.drop("words")
+    id_type = docs.schema[id_col].dataType.simpleString()
+    if window < _RUN:
+        raise ValueError(f"a window needs at least {_RUN} words")
 
     def compare(rows: pa.Table) -> pa.Table:
         known_ids, known, ids, heads, hashes = [], [], [], [], []
@@ -174,9 +228,9 @@ def drop_repeated_passages(docs: DataFrame, window: int = 20, id_col: str = "doc
             counts = pa.StructArray.from_arrays([pa.array(before, pa.int64()), pa.array(removed, pa.int64())], ["n_words", "n_removed"])
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(texts, pa.string()), counts], ["doc", "text", "words"])
 
+    texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     repeats = (
-        docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-        .mapInArrow(send, f"bucket bigint, ids array<{id_type}>, strings bigint, packed binary, repeats array<binary>")
+        texts.mapInArrow(_sender(window, _plan_buckets(texts, window)), f"bucket bigint, ids array<{id_type}>, strings bigint, packed binary, repeats array<binary>")
         .groupBy("bucket")
         .applyInArrow(compare, f"doc {id_type}, repeats binary")
         .groupBy("doc")
