@@ -4,8 +4,9 @@ One hash of every shingle fills all bins of a signature; an empty bin takes the
 filled one. Bands of the signature name buckets. In each bucket every document is compared with one
 centre only, the document that meets the most others, so that a group of copies becomes one component
 by a star of links and not by all its pairs. Only buckets that then still hold several components are
-looked at again: documents of different components are compared there by parity sketches, which never
-miss a link, and those that may be alike by their full sets.
+looked at again: documents of different components and of like size are compared there by parity sketches,
+which never miss a link, and those that may be alike by their full sets. Bands get longer as the corpus
+grows, so that few unlike documents share a bucket.
 """
 
 from __future__ import annotations
@@ -23,14 +24,21 @@ from pyspark.sql import functions as F
 from lakesync.llm.words import mix, split_words, text_slices, windows
 from lakesync.llm.work import stored
 
-_ROWS = 5
 _MISSED = 1e-5
 _SKETCH_WORDS = 16
 
 
-def band_count(similarity: float) -> int:
-    """Bands of five rows that miss a pair of the given similarity once in 100,000 times."""
-    return math.ceil(math.log(_MISSED) / math.log(1 - similarity**_ROWS))
+def band_rows(docs: int) -> int:
+    """Rows per band, five at least, so that a document meets about one unlike document per band.
+
+    Documents with a tenth of their shingles in common agree on a row once in ten times.
+    """
+    return max(5, math.ceil(math.log10(max(1, docs))))
+
+
+def band_count(similarity: float, rows: int) -> int:
+    """Bands that miss a pair of the given similarity once in 100,000 times."""
+    return math.ceil(math.log(_MISSED) / math.log(1 - similarity**rows))
 
 
 def shingle_sets(column: pa.Array, size: int) -> Iterator[np.ndarray]:
@@ -61,11 +69,11 @@ def parity_sketch(shingles: np.ndarray) -> np.ndarray:
 class Signatures:
     """Band hashes of shingle sets."""
 
-    def __init__(self, bands: int):
-        self.bins = bands * _ROWS
+    def __init__(self, bands: int, rows: int):
+        self.bins, self.rows = bands * rows, rows
         # For every bin, the order in which an empty one asks the others for a value.
         self.donors = np.random.default_rng(0).permuted(np.tile(np.arange(self.bins), (self.bins, 1)), axis=1)
-        self.factors = mix(np.arange(1, _ROWS + 1, dtype=np.uint64)) | np.uint64(1)
+        self.factors = mix(np.arange(1, rows + 1, dtype=np.uint64)) | np.uint64(1)
         self.names = mix(np.arange(1, bands + 1, dtype=np.uint64))
 
     def bands(self, shingles: np.ndarray) -> np.ndarray:
@@ -76,7 +84,7 @@ class Signatures:
             filled = least != np.iinfo(np.uint64).max
             order = self.donors[empty]
             least[empty] = least[order[np.arange(len(empty)), filled[order].argmax(axis=1)]]
-        return mix((mix(least).reshape(-1, _ROWS) * self.factors).sum(axis=1, dtype=np.uint64) + self.names)
+        return mix((mix(least).reshape(-1, self.rows) * self.factors).sum(axis=1, dtype=np.uint64) + self.names)
 
 
 def near_duplicates(
@@ -92,11 +100,12 @@ def near_duplicates(
     """
     id_type = docs.schema[id_col].dataType.simpleString()
     per_cent = round(100 * similarity)
-    bands = band_count(similarity)
+    rows = band_rows(docs.count())
+    bands = band_count(similarity, rows)
     docs = docs.select(F.col(id_col).alias("doc"), F.col(text_col).alias("text"))
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        signatures = Signatures(bands)
+        signatures = Signatures(bands, rows)
         for batch in batches:
             size, names, found = [], [], []
             for shingles in shingle_sets(batch.column(1), shingle_words):
@@ -154,11 +163,17 @@ def near_duplicates(
     labels = members.join(components(stars), "doc", "left").select("bucket", "doc", "size", F.coalesce("component", "doc").alias("component"))
     mixed = labels.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low <> high")
     apart = stored(labels.join(mixed.select("bucket"), "bucket").join(sets.select("doc", "sketch"), "doc"), "unlinked-members")
-    one, other = (apart.select("bucket", *[F.col(c).alias(f"{side}_{c}") for c in apart.columns if c != "bucket"]) for side in "ab")
+    # Sizes of sets that are similar enough fall into the same class or into neighbouring ones.
+    own = F.floor(F.log("size") / (1e-9 - math.log(per_cent / 100))) if per_cent < 100 else F.col("size")
+    classes_met = {"a": F.array(own), "b": F.array(own - 1, own, own + 1)}
+    one, other = (
+        apart.select("bucket", *[F.col(c).alias(f"{side}_{c}") for c in apart.columns if c != "bucket"], F.explode(met_in).alias("sizes"))
+        for side, met_in in classes_met.items()
+    )
     # Sets that are similar enough differ in at most this share of their shingles.
     unlike = reduce(add, [F.bit_count(F.col("a_sketch")[i].bitwiseXOR(F.col("b_sketch")[i])) for i in range(_SKETCH_WORDS)])
     near = (100 + per_cent) * unlike <= (100 - per_cent) * (F.col("a_size") + F.col("b_size"))
-    between = one.join(other, "bucket").where((F.col("a_component") < F.col("b_component")) & near)
+    between = one.join(other, ["bucket", "sizes"]).where((F.col("a_component") < F.col("b_component")) & near)
     links = stars.unionByName(alike(between.select(F.col("a_doc").alias("a"), F.col("b_doc").alias("b")).distinct()))
 
     found = classes.select("set_a", "set_b", F.col("first").alias("doc"))
