@@ -3,8 +3,8 @@
 A text is the average of the embeddings of its hashed three- and four-byte subwords; a linear layer
 and a softmax turn the average into a score per language. Both are trained together by stochastic
 gradient descent in numpy. Scores are then calibrated on texts that training did not see: a
-temperature makes the score match the share of right answers, and texts scoring below a threshold
-learnt there are rejected as no known language.
+temperature makes the score match the share of right answers. Texts whose subwords say much less about
+any language than usual there are rejected as no known language; texts in several known ones are not.
 """
 
 from __future__ import annotations
@@ -12,6 +12,7 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -27,7 +28,7 @@ _KEEP[97:123] = np.arange(97, 123)
 _KEEP[128:] = np.arange(128, 256)
 UNKNOWN = "und"
 _SMOOTH = 0.02
-_STRICTNESS = 0.65
+_LEAST_STRENGTH = 0.55
 
 
 def has_letter(text: str) -> bool:
@@ -55,6 +56,15 @@ class LanguageModel:
     temperature: float
     threshold: float
 
+    @cached_property
+    def _sizes(self) -> np.ndarray:
+        return np.abs(self.weights).mean(axis=1) if self.languages else np.zeros(len(self.weights))
+
+    def strength(self, text: str) -> float:
+        """How much a text's subwords say about any language, for or against, on average."""
+        found = subwords(text)
+        return float(self._sizes[found].mean()) if len(found) else 0.0
+
     def scores(self, text: str) -> np.ndarray:
         """Calibrated probability of each language."""
         return _softmax(self.logits(text) / self.temperature)
@@ -123,13 +133,9 @@ def _calibrated(model: LanguageModel, texts: list[str], target: np.ndarray) -> L
     temperatures = np.geomspace(1, 20, 40)  # softer than trained, never sharper
     losses = [-np.log(_softmax(logits / t)[rows, target] + 1e-12).mean() for t in temperatures]
     best = float(temperatures[int(np.argmin(losses))])
-    scores = _softmax(logits / best)
-    right = scores.argmax(axis=1) == target
-    # Below what the weakest right answers score, so texts of a known language stay. Texts of a language
-    # left out of training mostly score in the lower half between guessing and that.
-    lowest = float(np.quantile(scores.max(axis=1)[right], 0.01)) if right.any() else 0.0
-    floor = 1 / len(model.languages)
-    return LanguageModel(model.languages, model.weights, model.bias, best, floor + _STRICTNESS * (min(lowest, 0.9) - floor))
+    # Texts of a language left out of training mostly have less than half of the usual strength.
+    usual = float(np.median([model.strength(text) for text in texts]))
+    return LanguageModel(model.languages, model.weights, model.bias, best, _LEAST_STRENGTH * usual)
 
 
 def fit(labelled: DataFrame, rows: int = 3000, chars: int = 500, text_col: str = "text", label_col: str = "lang", id_col: str = "doc_id") -> LanguageModel:
@@ -157,7 +163,7 @@ def identify(docs: DataFrame, model: LanguageModel, text_col: str = "text") -> D
     """Add ``language``, a struct of ``label``, ``score`` and ``rejected``, from every whole text.
 
     ``label`` is the likeliest language and ``score`` its calibrated probability. A null text, or one
-    without any letter, gets the label ``und``, score 0, and is rejected; so is a text whose score
+    without any letter, gets the label ``und``, score 0, and is rejected; so is a text whose strength
     lies below the model's threshold, which keeps its label. A model without languages rejects all as
     ``und``. A column already called ``language`` is
     replaced; other columns and repeated rows stay.
@@ -168,17 +174,18 @@ def identify(docs: DataFrame, model: LanguageModel, text_col: str = "text") -> D
     def label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = shared.value
         for batch in batches:
-            labels, scores = [], []
+            labels, scores, rejected = [], [], []
             for text in batch.column(0):
                 text = text.as_py()
                 if text is None or not known.languages or not has_letter(text):
                     labels.append(UNKNOWN)
                     scores.append(0.0)
+                    rejected.append(True)
                     continue
                 found = known.scores(text)
                 labels.append(known.languages[int(found.argmax())])
                 scores.append(float(found.max()))
-            rejected = [name == UNKNOWN or score < known.threshold for name, score in zip(labels, scores)]
+                rejected.append(known.strength(text) < known.threshold)
             language = pa.StructArray.from_arrays(
                 [pa.array(labels, pa.string()), pa.array(scores, pa.float64()), pa.array(rejected, pa.bool_())],
                 ["label", "score", "rejected"],

@@ -32,6 +32,14 @@ def test_languages_left_out_of_training_are_rejected(spark, data_root, left_out)
     assert rejected[True] >= 0.5 and rejected[False] <= 0.02
 
 
+def test_texts_in_two_known_languages_stay(spark, data_root):
+    docs = spark.read.parquet(f"{data_root}/sf0.1/documents.parquet").where("length(text) > 600 AND lang IS NOT NULL")
+    model = language.fit(docs)
+    halves = [[row.text[:600] for row in docs.where(F.col("lang") == lang).limit(60).collect()] for lang in ("en", "de", "fr", "es")]
+    mixed = spark.createDataFrame([(f"{a} {b}",) for k in range(4) for a, b in zip(halves[k], halves[k - 1])], "text string")
+    assert language.identify(mixed, model).where("language.rejected").count() <= 1
+
+
 def test_only_letters_make_a_text(spark, documents):
     model = language.train(["the cat"] * 20 + ["le chat"] * 20, ["en"] * 20 + ["fr"] * 20, epochs=1)
     got = language.identify(documents(["½ ² Ⅷ _", "", None, "é", "9a"]), model).orderBy("doc_id").collect()
