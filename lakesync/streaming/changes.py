@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from lakesync.functions import day_partition, is_soft_deleted, ntz_epoch_micros, ntz_hour
+from lakesync.functions import day_partition, is_soft_deleted, ntz_epoch_micros, ntz_hour, ntz_literal
 from lakesync.operators.keys import in_ranges, key_ranges
 from lakesync.operators.versions import (
     base_versions,
@@ -205,7 +205,7 @@ def stalled_orders(spark: SparkSession, log_path: str, paths: StreamPaths, hours
         "order_id", F.col("commit_time").alias("paid_since"), left.alias("left_at"),
         (F.col("paid") & ~F.coalesce(F.lag("paid").over(by_place), F.lit(False))).alias("starts"),
     ).where("starts")
-    until = F.coalesce("left_at", F.lit(now).cast("timestamp_ntz"))
+    until = F.col("left_at") if now is None else F.coalesce("left_at", ntz_literal(now))
     return spells.where(until > F.col("paid_since") + F.make_dt_interval(hours=F.lit(hours))).drop("starts")
 
 
