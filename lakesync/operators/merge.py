@@ -1,9 +1,9 @@
 """Batch preparation and the keyed merge of change rows into stored rows.
 
-A merge touches work in proportion to the batch, not the table: stored rows whose key is not in
-the batch pass through untouched (``left_anti``), and only the colliding stored rows are ranked
-together with the batch (``left_semi`` + top-1 per key). When the batch's keys are small, adaptive
-execution broadcasts them and the stored rows are never shuffled.
+Only the change rows are ranked. Stored rows are compared with the newest change time of their key:
+those it replaces go (``left_anti``), and changes older than the stored row go likewise. When the
+batch's keys are small they are broadcast and the stored rows are never shuffled; when they are many,
+whole stored rows are shuffled once, and their keys and change times once more.
 """
 
 from __future__ import annotations
@@ -16,7 +16,6 @@ from pyspark.sql import types as T
 
 from lakesync.functions import day_partition, is_soft_deleted
 from lakesync.operators.versions import (
-    base_versions,
     change_versions,
     drop_deleted,
     newest_per_key,
@@ -80,12 +79,15 @@ def merge_into(stored: DataFrame, incoming: DataFrame, spec: TableSpec = ORDERS)
     an older one does nothing. Output has the lake columns.
     """
     columns, carried = _stored_columns(spec)
-    keys = incoming.select(spec.key).distinct()
-    untouched = drop_deleted(stored.join(keys, spec.key, "left_anti").select(*columns), spec)
-    colliding = stored.join(keys, spec.key, "left_semi")
-    history = base_versions(colliding, carried, spec).unionByName(change_versions(incoming, carried, spec))
-    winners = drop_deleted(newest_versions(history, spec), spec).select(*columns)
-    return untouched.unionByName(winners)
+    time = F.col(spec.change_time)
+    changes = newest_versions(change_versions(incoming, carried, spec), spec)
+    times = incoming.groupBy(F.col(spec.key).alias("_key")).agg(F.max(time).alias("_newest"))
+    same_key = F.col(spec.key) == F.col("_key")
+    replaced = F.coalesce(time <= F.col("_newest"), time.isNull())
+    kept = stored.join(times, same_key & replaced, "left_anti")
+    newer_stored = stored.select(spec.key, time).join(times, same_key & ~replaced, "left_semi").select(spec.key)
+    winners = changes.join(newer_stored, spec.key, "left_anti")
+    return drop_deleted(kept.select(*columns).unionByName(winners.select(*columns)), spec)
 
 
 def deleted_marker(df: DataFrame, spec: TableSpec = ORDERS) -> DataFrame:

@@ -3,6 +3,7 @@
 ``root/versions``             one small row per published change; the newest says what the lake holds now
 ``root/base/part=<id>/...``   rows of one load or merge, partitioned by day, deletes applied
 ``root/pending/<id>``         change batches not yet folded into the base, delete flags kept
+``root/merged/<id>``          keys whose pending rows before a run are in the base already
 ``root/ledger``               one row per committed run (append only)
 ``root/validations``          validation result of each run (append only)
 ``root/loads``                key ranges that an unfinished full load has written (append only)
@@ -35,7 +36,8 @@ from lakesync.sinks.partitions import write_partitioned
 from lakesync.spec import BASE_BATCH, LEDGER_SCHEMA, ORDERS, TableSpec
 
 VERSION_SCHEMA = (
-    "number long, folded_run long, adopted string, parts array<struct<name: string, days: array<string>>>, pending array<string>"
+    "number long, folded_run long, adopted string, parts array<struct<name: string, days: array<string>>>, pending array<string>, "
+    "merged string"
 )
 LOAD_SCHEMA = (
     "load string, upper timestamp_ntz, bounds array<long>, range int, part string, rows long, deletes long, finished boolean"
@@ -54,6 +56,7 @@ class Version:
     ``parts`` are the base's folders, oldest first, each with the days that it took over from those
     before it; a full load took over none. ``adopted`` is the path of a base table that was not written
     here; it comes before all parts. ``folded_run`` is the greatest run whose changes are in the base.
+    ``merged`` is the folder of keys whose pending rows are in the base too and no longer count as pending.
     """
 
     number: int = 0
@@ -61,6 +64,11 @@ class Version:
     adopted: str | None = None
     parts: tuple[tuple[str, list[str] | None], ...] = ()
     pending: tuple[str, ...] = ()
+    merged: str | None = None
+
+    def with_pending(self, *folders: str) -> Version:
+        """The version whose pending rows are all those of ``folders``."""
+        return dataclasses.replace(self, pending=folders, merged=None)
 
     def with_days(self, part: str, days: set[str]) -> Version:
         """The version in which ``part`` holds ``days``; parts left without any day are dropped."""
@@ -88,7 +96,8 @@ class Lake:
         row = rows.orderBy(F.desc("number")).first()
         if row is None:
             raise MissingLake(f"no version of {self.root} without changes after run {last_run}")
-        return Version(row.number, row.folded_run, row.adopted, tuple((p.name, p.days) for p in row.parts), tuple(row.pending))
+        return Version(row.number, row.folded_run, row.adopted, tuple((p.name, p.days) for p in row.parts), tuple(row.pending),
+                       row.merged)
 
     def publish(self, spark: SparkSession, new: Version) -> Version:
         """Let readers see ``new`` from now on, by appending one small file."""
@@ -108,7 +117,7 @@ class Lake:
     def former_folders(self, spark: SparkSession, keep: int = 1) -> list[str]:
         """Folders that only versions before the newest ``keep`` ones use; remove them when nobody reads those."""
         rows = self._read(spark, [f"{self.root}/versions"], VERSION_SCHEMA).orderBy(F.desc("number")).collect()
-        held = [{f"{self.root}/base/part={p.name}" for p in row.parts} | set(row.pending) for row in rows]
+        held = [{f"{self.root}/base/part={p.name}" for p in row.parts} | {*row.pending, row.merged} - {None} for row in rows]
         return sorted(set().union(*held[keep:]) - set().union(*held[:keep]))
 
     # -- reads ----------------------------------------------------------------------------------
@@ -155,7 +164,14 @@ class Lake:
         at = at or self.version(spark)
         if not at.pending:
             return spark.createDataFrame([], self.spec.pending_schema)
-        return self._read(spark, list(at.pending), self.spec.pending_schema)
+        rows = self._read(spark, list(at.pending), self.spec.pending_schema)
+        if at.merged is None:
+            return rows
+        merged = self._read_merged(spark, at).select(F.col(self.spec.key).alias("_key"), "before_run")
+        return rows.join(merged, (F.col(self.spec.key) == F.col("_key")) & (F.col(self.spec.batch) < F.col("before_run")), "left_anti")
+
+    def _read_merged(self, spark: SparkSession, at: Version) -> DataFrame:
+        return self._read(spark, [at.merged], T.StructType([self.spec.lake_schema[self.spec.key], T.StructField("before_run", T.LongType())]))
 
     def read_ledger(self, spark: SparkSession) -> DataFrame:
         """Ledger rows; runs validated after their commit carry the validation status."""
@@ -170,9 +186,7 @@ class Lake:
     def snapshot(self, spark: SparkSession, at: Version | None = None) -> DataFrame:
         """Kept rows: the base merged with every pending batch of the same version, deletes applied.
 
-        Base rows whose key has no pending row pass through and only the colliding keys are ranked;
-        when the pending keys are small, adaptive execution broadcasts them and the base is not
-        shuffled. A stored row flagged deleted is dropped, whatever is pending.
+        When the pending keys are small they are broadcast and the base is not shuffled. A stored row flagged deleted is dropped, whatever is pending.
         """
         at = at or self.version(spark)
         return merge_into(self.read_base(spark, at), self.read_pending(spark, at), self.spec)
@@ -264,6 +278,19 @@ class Lake:
         rows.select(*self.spec.pending_schema.fieldNames()).write.option("compression", self.compression).parquet(path)
         return path
 
+    def settle_pending(self, at: Version, keys: DataFrame, run_id: int) -> Version:
+        """The version in which pending rows of ``keys`` from before a run count as merged into the base.
+
+        Only keys are written, however many rows are pending; the next compaction drops them.
+        """
+        path = f"{self.root}/merged/{uuid.uuid4().hex[:12]}"
+        rows = keys.select(self.spec.key, F.lit(run_id).cast("long").alias("before_run"))
+        if at.merged is not None:
+            rows = rows.unionByName(self._read_merged(keys.sparkSession, at))
+        rows = rows.groupBy(self.spec.key).agg(F.max("before_run").alias("before_run"))
+        rows.write.option("compression", self.compression).parquet(path)
+        return dataclasses.replace(at, merged=path)
+
     def replace_base(self, rows: DataFrame, run_id: int = BASE_BATCH) -> None:
         """Replace the whole lake, pending batches included, by ``rows``, which hold all changes up to a run."""
         self.publish(rows.sparkSession, Version(folded_run=run_id, parts=((self.write_part(rows), None),)))

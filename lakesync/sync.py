@@ -305,11 +305,16 @@ def apply_window(spark: SparkSession, lake: Lake, at: Version, run: PlannedRun,
     incoming = lake.stage(prepared.select(*lake.spec.pending_schema.fieldNames()), run.run_id)
     if at.pending:
         # A key's pending versions go into the base with the window's, or they would outlive its delete there.
-        pending, keys = lake.read_pending(spark, at), incoming.select(lake.spec.key)
-        same_keys = lake.stage(pending.join(keys, lake.spec.key, "left_semi"), run.run_id)
+        key, time = lake.spec.key, lake.spec.change_time
+        pending = lake.read_pending(spark, at)
+        window = incoming.select(F.col(key).alias("_key"), F.col(time).alias("_time"))
+        found = pending.select(key, time).join(window, F.col(key) == F.col("_key"))
+        same_keys = lake.stage(found.groupBy(key).agg(F.max(F.col(time) > F.col("_time")).alias("newer")), run.run_id)
         if not same_keys.isEmpty():
-            incoming = incoming.unionByName(same_keys)
-            at = replace(at, pending=(lake.write_pending(pending.join(keys, lake.spec.key, "left_anti")),))
+            # Versions that the window replaces need not be merged, so few whole rows are looked up.
+            newer = pending.join(same_keys.where("newer").select(key), key, "left_semi")
+            incoming = incoming.unionByName(lake.stage(newer, run.run_id))
+            at = lake.settle_pending(at, same_keys, run.run_id)
     return fold(spark, lake, at, incoming, run.run_id), counts.get
 
 
@@ -323,7 +328,7 @@ def compact(spark: SparkSession, lake: Lake) -> set[int]:
     pending = lake.read_pending(spark, at)
     batch_ids = _collect_values(pending, lake.spec.batch)
     if batch_ids:
-        lake.publish(spark, replace(fold(spark, lake, at, pending, max(batch_ids)), pending=()))
+        lake.publish(spark, fold(spark, lake, at, pending, max(batch_ids)).with_pending())
     return batch_ids
 
 
@@ -344,7 +349,7 @@ def compact_busiest(spark: SparkSession, lake: Lake, most_share: float = 0.25) -
         new = fold(spark, lake, at, pending.where(due), at.folded_run)
         last = pending.where(due).agg(F.max(spec.batch)).first()[0]
         rest = lake.write_pending(pending.where(~due))
-        lake.publish(spark, replace(new, pending=(rest,), folded_run=max(new.folded_run, last)))
+        lake.publish(spark, replace(new.with_pending(rest), folded_run=max(new.folded_run, last)))
     return spark.createDataFrame(rows, choice.schema)
 
 
@@ -364,7 +369,7 @@ def restore_to_run(spark: SparkSession, lake: Lake, run_id: int) -> dt.datetime:
     now, at = lake.version(spark), lake.version(spark, last_run=run_id)
     restore_id = next_run_id(ledger, lake.read_pending(spark, now).select(lake.spec.batch))
     kept = lake.read_pending(spark, at).where(F.col(lake.spec.batch) <= run_id)
-    lake.publish(spark, replace(at, pending=(lake.write_pending(kept),)))
+    lake.publish(spark, at.with_pending(lake.write_pending(kept)))
     lake.commit_run(spark, restore_id, "restore", started, bookmark.watermark, overlap_minutes=bookmark.overlap_minutes)
     return bookmark.watermark
 
@@ -406,7 +411,7 @@ def repair_from_source(spark: SparkSession, lake: Lake, source: DataFrame,
         kept = base.where(F.col(spec.partition).isin(sorted(touched))).join(keys, spec.key, "left_anti")
         at = at.with_days(lake.write_part(kept.unionByName(replacement)), touched)
     if not pending.join(keys, spec.key, "left_semi").isEmpty():
-        at = replace(at, pending=(lake.write_pending(pending.join(keys, spec.key, "left_anti")),))
+        at = at.with_pending(lake.write_pending(pending.join(keys, spec.key, "left_anti")))
     lake.publish(spark, at)
     lake.commit_run(spark, run_id, "repair", started, bookmark.watermark)
     return run_id, issues.select(spec.key, "issue")

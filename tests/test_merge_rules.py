@@ -349,6 +349,56 @@ def test_merge_on_write_leaves_other_days_and_other_pending_keys(spark):
     assert set(got) == {2} and got[2].amount == Decimal("20.00")
 
 
+def test_merge_on_write_keeps_the_pending_rows_of_other_keys_where_they_lie(spark):
+    first = [order(k, 1, amount=str(k)) for k in range(1, 6)]
+    lake, _ = _lake_with(spark, first)
+    second = [order(k, 30, amount=str(10 * k)) for k in range(1, 6)]
+    sync.incremental_run(spark, lake, TableSource(source_df(spark, second)), mode=sync.MERGE_ON_READ, compact_every=0)
+    folders = lake.version(spark).pending
+    gone = [order(1, 60, amount="10", is_deleted=1)]
+    sync.incremental_run(spark, lake, TableSource(source_df(spark, gone)), mode=sync.MERGE_ON_WRITE)
+    assert lake.version(spark).pending == folders and set(by_key(lake.read_pending(spark))) == {2, 3, 4, 5}
+    sync.incremental_run(spark, lake, TableSource(source_df(spark, [order(2, 90, amount="21")])), mode=sync.MERGE_ON_WRITE)
+    assert lake.version(spark).pending == folders and set(by_key(lake.read_pending(spark))) == {3, 4, 5}
+    # A later change of a key whose older versions are merged is pending again.
+    back = [order(1, 120, amount="11")]
+    sync.incremental_run(spark, lake, TableSource(source_df(spark, back)), mode=sync.MERGE_ON_READ, compact_every=0)
+    want = {1: 11, 2: 21, 3: 30, 4: 40, 5: 50}
+    assert {key: row.amount for key, row in by_key(lake.read_snapshot(spark)).items()} == want
+    sync.compact(spark, lake)
+    assert {key: row.amount for key, row in by_key(lake.read_base(spark)).items()} == want
+    assert lake.version(spark).merged is None
+
+
+def bytes_shuffled(df):
+    df.collect()
+    plan, size = [df._jdf.queryExecution().executedPlan()], 0
+    while plan:
+        node = plan.pop()
+        if node.nodeName() == "Exchange":
+            size += node.metrics().get("dataSize").get().value()
+        plan += [node.children().apply(k) for k in range(node.children().size())]
+    return size
+
+
+def test_merge_of_many_keys_shuffles_whole_stored_rows_once(spark):
+    stored = lake_rows(spark, [order(k, 5, amount="1", city="a long city name " * 20) for k in range(2000)])
+    incoming = pending_rows(spark, [order(k, k % 10, amount="2") for k in range(0, 2000, 2)], 2)
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}
+    before = {name: spark.conf.get(name) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        once = bytes_shuffled(stored.repartition(4, "order_id"))
+        merged = merge_into(stored, incoming)
+        assert bytes_shuffled(merged) < 1.5 * once
+        amounts = {key: row.amount for key, row in by_key(merged).items()}
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+    assert amounts == {k: 2 if k % 2 == 0 and k % 10 >= 5 else 1 for k in range(2000)}
+
+
 def test_hudi_gets_the_column_roles_of_a_table():
     assert table_options(BERTHS) == {
         "hoodie.table.name": "port_berths",
